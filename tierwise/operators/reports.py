@@ -26,11 +26,11 @@ def segment_activity(snapshot: DataFrame) -> DataFrame:
 
 
 def segment_quantiles(
-    scored: DataFrame, config: ScoringConfig, levels: Sequence[float] = QUARTILE_LEVELS
+    customers: DataFrame, config: ScoringConfig, levels: Sequence[float] = QUARTILE_LEVELS
 ) -> DataFrame:
     """Interpolated quantiles of recency, frequency and spend over each
     segment's active customers, one row per segment and level."""
-    active = scored.where(F.col("active_in_window"))
+    active = customers.where(F.col("active_in_window"))
     r = exact_quantiles(active, ["segment"], "R_days", levels).select(
         "segment", "level", F.col("value").alias("r_days")
     )

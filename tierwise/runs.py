@@ -340,7 +340,7 @@ def segment_activity(spark: SparkSession, source_dir: str, params: RunParameters
 
 def segment_quantiles(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Quartiles, median and 90th percentile per segment."""
-    return rep.segment_quantiles(_run(spark, source_dir, params).scored, params.config)
+    return rep.segment_quantiles(_run(spark, source_dir, params).filled, params.config)
 
 
 def segment_flag_shares(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
