@@ -147,7 +147,8 @@ def consecutive_gaps(
     is paired with the last order of the account's previous non-empty slice,
     found from one summary row per slice.
     """
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
     rows = facts.select(
         F.col(key).alias("_k"),
         micros.alias("_t"),

@@ -308,3 +308,10 @@ ORDER_BY_COUNT_SQL = (
     "CAST(row_number() OVER (ORDER BY count(*) DESC, segment ASC NULLS LAST) AS INTEGER) AS position "
     "FROM segment_roster GROUP BY segment"
 )
+PURCHASE_CYCLE_SQL = _with(
+    "SELECT segment, 0.9::DOUBLE AS q, CAST(count(*) AS BIGINT) AS n_gaps, "
+    "quantile_cont(gap_us, 0.9::DOUBLE) / 86400000000.0::DOUBLE AS gap_days FROM ("
+    "SELECT f.segment, epoch_us(f.order_date) - epoch_us(lag(f.order_date) OVER ("
+    "PARTITION BY f.partner_id ORDER BY f.order_date, f.order_id)) AS gap_us "
+    "FROM facts f JOIN rules r ON r.segment = f.segment) WHERE gap_us IS NOT NULL GROUP BY segment"
+)
