@@ -1,0 +1,7 @@
+"""No streaming jobs.
+
+Each scoring run rereads its whole lookback from the exports and publishes a
+dated snapshot; late orders simply appear in the next run. There is no
+event-time state, watermark or incremental aggregate to maintain, so the
+package is batch-only.
+"""
