@@ -120,3 +120,14 @@ def test_empty_orders_make_everyone_inactive(spark):
     ex = exports(spark, [], [company(1)], [(1, "A", "S")])
     rows = score_run(ex, AS_OF).snapshot.collect()
     assert [(r["tier"], r["R_days"], r["F"], r["M_gtq"]) for r in rows] == [("inactivo", 180, 0, 0.0)]
+
+
+def test_several_dates_in_one_plan_equal_separate_runs(spark):
+    from tierwise.plans.snapshot import score_runs
+
+    ex = six_customers(spark)
+    days = [date(2026, 10, 15), date(2026, 11, 1), AS_OF]
+    together = sorted(tuple(r) for r in score_runs(ex, days).snapshot.collect())
+    separate = sorted(tuple(r) for d in days for r in score_run(ex, d).snapshot.collect())
+    assert together == separate
+    assert {r[0] for r in together} == set(days)

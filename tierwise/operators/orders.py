@@ -216,3 +216,88 @@ def distinct_keys(
         .distinct()
     )
     return employees.unionByName(partners)
+
+
+def run_dates_column(dates) -> F.Column:
+    """The run dates as an array literal, oldest first."""
+    return F.array(*[F.lit(d) for d in sorted(set(dates))])
+
+
+def dated_extract(confirmed: DataFrame, dates, lookback_days: int) -> DataFrame:
+    """Tag each extracted order with every run date whose extract covers it
+    (``run - lookback_days`` midnight to the end of the run date).
+
+    Each order is repeated at most once per run date, a bounded list, so several
+    run dates share one scan and one set of shuffles.
+    """
+    order_time = F.col("date_order")
+
+    def covers(day):
+        start = F.date_sub(day, lookback_days).cast("timestamp_ntz")
+        end = F.date_add(day, 1).cast("timestamp_ntz")
+        return (order_time >= start) & (order_time < end)
+
+    return confirmed.withColumn(
+        "snapshot_date", F.explode(F.filter(run_dates_column(dates), covers))
+    )
+
+
+def latest_rates_by_date(rates: DataFrame, dates, config: ScoringConfig) -> DataFrame:
+    """:func:`latest_rates` for every run date at once, keyed by ``snapshot_date``."""
+    scoped = rates.where(F.col("company_id").isin(list(config.order_companies))).withColumn(
+        "snapshot_date",
+        F.explode(F.filter(run_dates_column(dates), lambda d: F.col("rate_date") <= d)),
+    )
+    top = scoped.groupBy("snapshot_date", "currency_id").agg(
+        F.max_by(
+            F.struct("rate_id", "rate_date", "rate"), F.struct("rate_date", "rate_id")
+        ).alias("top")
+    )
+    return top.select(
+        "snapshot_date",
+        "currency_id",
+        F.col("top.rate_id").alias("rate_id"),
+        F.col("top.rate_date").alias("rate_date"),
+        F.coalesce(F.nullif(F.col("top.rate"), F.lit(0.0)), F.lit(1.0)).alias("rate"),
+    )
+
+
+def base_rates_by_date(
+    currencies: DataFrame, latest: DataFrame, dates, config: ScoringConfig
+) -> DataFrame:
+    """One row per run date: the reporting currency's latest rate, 1.0 when the
+    currency or its rate is missing."""
+    spark = currencies.sparkSession
+    days = spark.range(1).select(F.explode(run_dates_column(dates)).alias("snapshot_date"))
+    reporting_id = (
+        currencies.where(F.col("code") == F.lit(config.reporting_currency))
+        .agg(F.min("currency_id"))
+        .scalar()
+    )
+    rate = latest.where(F.col("currency_id") == reporting_id).select(
+        F.col("snapshot_date").alias("_rate_date"), "rate"
+    )
+    return days.join(rate, F.col("snapshot_date") == F.col("_rate_date"), "left").select(
+        "snapshot_date", F.coalesce(F.col("rate"), F.lit(1.0)).alias("base_rate")
+    )
+
+
+def convert_currency_by_date(orders: DataFrame, latest: DataFrame, base: DataFrame) -> DataFrame:
+    """:func:`convert_currency` for date-tagged orders: the rates of the order's
+    run date. Both rate tables hold one row per run date and currency at most,
+    so they are broadcast."""
+    source = latest.select(
+        F.col("snapshot_date").alias("_src_date"),
+        F.col("currency_id").alias("_src_currency"),
+        F.col("rate").alias("_source_rate"),
+    )
+    bases = base.select(F.col("snapshot_date").alias("_base_date"), "base_rate")
+    joined = orders.join(
+        F.broadcast(source),
+        (F.col("snapshot_date") == F.col("_src_date")) & (F.col("currency_id") == F.col("_src_currency")),
+        "left",
+    ).join(F.broadcast(bases), F.col("snapshot_date") == F.col("_base_date"), "left")
+    amount = F.col("amount_untaxed") * F.col("base_rate") / F.coalesce(F.col("_source_rate"), F.lit(1.0))
+    return joined.withColumn("amount_gtq", amount).drop(
+        "_src_date", "_src_currency", "_source_rate", "_base_date", "base_rate"
+    )

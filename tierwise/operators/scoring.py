@@ -59,18 +59,20 @@ def account_orders(rolled_converted: DataFrame, customers: DataFrame, rules: Dat
     )
 
 
-def account_activity(orders: DataFrame, as_of: date, config: ScoringConfig) -> DataFrame:
+def account_activity(orders: DataFrame, config: ScoringConfig) -> DataFrame:
     """One pass over an account's orders for everything scoring needs from them.
 
-    Per account: the seller on the latest order of the whole extract (equal
-    times go to the lowest order id, a NULL seller is kept), and within the
-    segment's own lookback the last order time, order count and spend in whole
-    1/money_scale units. A single partially aggregated ``groupBy`` serves both,
-    so an account holding a third of all orders is reduced map-side.
+    Per run date and account: the seller on the latest order of the whole
+    extract (equal times go to the lowest order id, a NULL seller is kept), and
+    within the segment's own lookback before the run date the last order time,
+    order count and spend in whole 1/money_scale units. A single partially
+    aggregated ``groupBy`` serves both, so an account holding a third of all
+    orders is reduced map-side.
     """
-    cutoff = F.date_sub(F.lit(as_of), F.col("window_days")).cast("timestamp_ntz")
+    run_day = F.col("snapshot_date")
+    cutoff = F.date_sub(run_day, F.col("window_days")).cast("timestamp_ntz")
     in_window = F.col("window_days").isNotNull() & (F.col("date_order") >= cutoff)
-    grouped = orders.groupBy("account_id").agg(
+    grouped = orders.groupBy("snapshot_date", "account_id").agg(
         F.max_by(
             F.struct("order_id", "date_order", "seller_name"),
             F.struct(F.col("date_order"), -F.col("order_id")),
@@ -81,12 +83,13 @@ def account_activity(orders: DataFrame, as_of: date, config: ScoringConfig) -> D
     )
     scale = float(config.money_scale)
     return grouped.select(
+        "snapshot_date",
         "account_id",
         F.col("last.order_id").alias("last_order_id"),
         F.col("last.date_order").alias("last_order_time"),
         F.col("last.seller_name").alias("seller_name"),
         "last_order",
-        F.when(F.col("F") > 0, recency_days(as_of, "last_order")).alias("R_days"),
+        F.when(F.col("F") > 0, recency_days(run_day, "last_order")).alias("R_days"),
         F.col("F").cast("bigint").alias("F"),
         (F.col("M_units").cast("double") / F.lit(scale)).alias("M_gtq"),
         F.col("M_units").cast("bigint").alias("M_units"),
@@ -144,10 +147,14 @@ def fill_inactive(customers: DataFrame, rules: DataFrame, rfm: DataFrame) -> Dat
 def customer_base(
     customers: DataFrame, rules: DataFrame, activity: DataFrame, assigned: DataFrame
 ) -> DataFrame:
-    """:func:`fill_inactive` plus the resolved manager, from one read of the
-    per-account activity: assigned manager, else the seller of the account's
-    latest order, else ``Sin asignar`` (empty names count as missing)."""
+    """:func:`fill_inactive` per run date plus the resolved manager, from one
+    read of the per-account activity: assigned manager, else the seller of the
+    account's latest order, else ``Sin asignar`` (empty names count as missing).
+
+    ``customers`` carries one row per run date and roster customer.
+    """
     metrics = activity.select(
+        F.col("snapshot_date").alias("_metric_date"),
         F.col("account_id").alias("_metric_partner_id"),
         F.col("last_order").alias("_last_order"),
         F.col("R_days").alias("_r_days"),
@@ -161,7 +168,12 @@ def customer_base(
     )
     joined = (
         customers.join(F.broadcast(rules.select(*_RULE_COLUMNS)), "segment")
-        .join(metrics, F.col("partner_id") == F.col("_metric_partner_id"), "left")
+        .join(
+            metrics,
+            (F.col("snapshot_date") == F.col("_metric_date"))
+            & (F.col("partner_id") == F.col("_metric_partner_id")),
+            "left",
+        )
         .join(own, F.col("partner_id") == F.col("_assigned_partner_id"), "left")
     )
     active = F.coalesce(F.col("_f"), F.lit(0)) > 0
@@ -170,13 +182,15 @@ def customer_base(
         F.nullif(F.col("_seller"), F.lit("")),
         F.lit(UNASSIGNED_MANAGER),
     )
-    return joined.select(*_filled_columns(active), am_name.alias("am_name"))
+    return joined.select("snapshot_date", *_filled_columns(active), am_name.alias("am_name"))
 
 
-def percentile_ranks(filled: DataFrame) -> DataFrame:
+def percentile_ranks(filled: DataFrame, keys: tuple[str, ...] = ("segment",)) -> DataFrame:
     """Add R_pct, F_pct and M_pct: tie-averaged ranks among the segment's active
     customers (R inverted as 1 - rank). Inactive customers, and everyone in a
-    segment with fewer than two active customers, get 0."""
+    segment with fewer than two active customers, get 0. ``keys`` name the
+    group (the segment, led by the run date when several dates are scored)."""
+    keys = list(keys)
     active = F.col("active_in_window")
     base = filled.select(
         "*",
@@ -184,12 +198,12 @@ def percentile_ranks(filled: DataFrame) -> DataFrame:
         F.when(active, F.col("F")).alias("_f_key"),
         F.when(active, F.col("M_units")).alias("_m_key"),
     )
-    r_ranks = rank_table(base, ["segment"], "_r_key", "_r_rank", min_group=2)
-    f_ranks = rank_table(base, ["segment"], "_f_key", "F_pct", min_group=2)
-    m_ranks = rank_table(base, ["segment"], "_m_key", "M_pct", min_group=2)
-    df = join_rank(base, r_ranks, ["segment"], "_r_key", "_r_rank")
-    df = join_rank(df, f_ranks, ["segment"], "_f_key", "F_pct")
-    df = join_rank(df, m_ranks, ["segment"], "_m_key", "M_pct")
+    r_ranks = rank_table(base, keys, "_r_key", "_r_rank", min_group=2)
+    f_ranks = rank_table(base, keys, "_f_key", "F_pct", min_group=2)
+    m_ranks = rank_table(base, keys, "_m_key", "M_pct", min_group=2)
+    df = join_rank(base, r_ranks, keys, "_r_key", "_r_rank")
+    df = join_rank(df, f_ranks, keys, "_f_key", "F_pct")
+    df = join_rank(df, m_ranks, keys, "_m_key", "M_pct")
     return df.select(
         *filled.columns,
         F.coalesce(F.lit(1.0) - F.col("_r_rank"), F.lit(0.0)).alias("R_pct"),
@@ -208,49 +222,57 @@ def quintile_score(
     return ranked.withColumn("p", p).withColumn("score", score_bucket("p")).drop("_p")
 
 
-def manager_thresholds(with_managers: DataFrame, config: ScoringConfig) -> DataFrame:
+def manager_thresholds(
+    with_managers: DataFrame, config: ScoringConfig, keys: tuple[str, ...] = ("segment", "am_name")
+) -> DataFrame:
     """Per segment and manager with an active customer: the interpolated
     high-value quantile of active customers' spend (``Sin asignar`` included)."""
     active = with_managers.where(F.col("active_in_window"))
     q = exact_quantiles(
-        active,
-        ["segment", "am_name"],
-        "M_units",
-        [config.high_value_quantile],
-        scale=config.money_scale,
+        active, list(keys), "M_units", [config.high_value_quantile], scale=config.money_scale
     )
-    return q.select("segment", "am_name", F.col("value").alias("m_threshold_gtq"))
+    return q.select(*keys, F.col("value").alias("m_threshold_gtq"))
 
 
-def flag_high_value(with_managers: DataFrame, thresholds: DataFrame) -> DataFrame:
+def flag_high_value(
+    with_managers: DataFrame, thresholds: DataFrame, keys: tuple[str, ...] = ("segment", "am_name")
+) -> DataFrame:
     """Add ``m_threshold`` and ``high_M``: active with spend at or above the
     threshold of the customer's segment and manager; no threshold means false."""
     t = thresholds.select(
-        F.col("segment").alias("_t_segment"),
-        F.col("am_name").alias("_t_am"),
+        *[F.col(k).alias(f"_t_{k}") for k in keys],
         F.col("m_threshold_gtq").alias("m_threshold"),
     )
-    joined = with_managers.join(
-        t,
-        (F.col("segment") == F.col("_t_segment")) & (F.col("am_name") == F.col("_t_am")),
-        "left",
-    ).drop("_t_segment", "_t_am")
+    cond = None
+    for k in keys:
+        c = F.col(k) == F.col(f"_t_{k}")
+        cond = c if cond is None else cond & c
+    joined = with_managers.join(t, cond, "left").drop(*[f"_t_{k}" for k in keys])
     high = F.col("active_in_window") & (F.col("M_gtq") >= F.col("m_threshold"))
     return joined.withColumn("high_M", F.coalesce(high, F.lit(False)))
 
 
-def threshold_audit(flagged: DataFrame, thresholds: DataFrame, as_of: date) -> DataFrame:
-    """Per threshold: its value, active customers and those at or above it."""
+def threshold_audit(
+    flagged: DataFrame,
+    thresholds: DataFrame,
+    as_of: date | None = None,
+    keys: tuple[str, ...] = ("segment", "am_name"),
+) -> DataFrame:
+    """Per threshold: its value, active customers and those at or above it.
+    The run date comes from ``as_of`` or, when scoring several dates, from the
+    ``snapshot_date`` key."""
+    keys = list(keys)
     counts = (
         flagged.where(F.col("active_in_window"))
-        .groupBy("segment", "am_name")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_active_clients"),
             F.count_if(F.col("high_M")).alias("n_above_threshold"),
         )
     )
-    return thresholds.join(counts, ["segment", "am_name"], "left").select(
-        F.lit(as_of).alias("snapshot_date"),
+    day = F.col("snapshot_date") if "snapshot_date" in keys else F.lit(as_of)
+    return thresholds.join(counts, keys, "left").select(
+        day.alias("snapshot_date"),
         "am_name",
         "segment",
         F.col("m_threshold_gtq").cast("double").alias("m_threshold_gtq"),
@@ -260,15 +282,16 @@ def threshold_audit(flagged: DataFrame, thresholds: DataFrame, as_of: date) -> D
 
 
 def tier_customers(flagged: DataFrame) -> DataFrame:
-    """Add the three flags' remaining two (recent, frequent), the 1-5 scores and
-    the tier. The scores play no part in the tier."""
-    return (
-        flagged.withColumn(
-            "high_R", is_recent("active_in_window", "R_days", "recent_days")
-        )
-        .withColumn("high_F", is_frequent("F_pct", "frequency_cut"))
-        .withColumn("R_score", score_bucket("R_pct"))
-        .withColumn("F_score", score_bucket("F_pct"))
-        .withColumn("M_score", score_bucket("M_pct"))
-        .withColumn("tier", assign_tier("active_in_window", "high_R", "high_F", "high_M"))
+    """Add the recent and frequent flags, the 1-5 scores and the tier. The
+    scores play no part in the tier."""
+    high_r = is_recent("active_in_window", "R_days", "recent_days")
+    high_f = is_frequent("F_pct", "frequency_cut")
+    return flagged.select(
+        "*",
+        high_r.alias("high_R"),
+        high_f.alias("high_F"),
+        score_bucket("R_pct").alias("R_score"),
+        score_bucket("F_pct").alias("F_score"),
+        score_bucket("M_pct").alias("M_score"),
+        assign_tier("active_in_window", high_r, high_f, "high_M").alias("tier"),
     )

@@ -1,8 +1,9 @@
 """Rebuilding the snapshot series for past run dates from the current exports.
 
 The orders every date needs are extracted once (the union of the dates'
-lookbacks), materialized, and re-scoped per date; each date is then scored
-independently, so the dates can run in any order or together.
+lookbacks) and materialized; all dates are then scored together in one plan
+keyed by ``snapshot_date``. A date's rows depend only on its own orders and
+rates, never on another date.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tierwise.config import ScoringConfig
 from tierwise.operators import orders as ords
-from tierwise.plans.snapshot import score_run
+from tierwise.plans.snapshot import score_runs
 from tierwise.sources.exports import Exports
 from tierwise.sources.storage import materialize
 
@@ -38,8 +39,4 @@ def snapshot_backfill(
     first, last = min(dates), max(dates)
     span = lookback + (last - first).days
     extract = materialize(ords.confirmed_orders(exports.orders, last, span, config))
-    runs = [score_run(exports, d, config, lookback, confirmed=extract).snapshot for d in dates]
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r)
-    return out
+    return score_runs(exports, dates, config, lookback, confirmed=extract).snapshot

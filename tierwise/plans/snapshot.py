@@ -8,7 +8,7 @@ exchanges when several stages end up in one query.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +55,13 @@ class ScoredRun:
     snapshot: DataFrame
 
 
-def snapshot_rows(scored: DataFrame, as_of: date) -> DataFrame:
+def snapshot_rows(scored: DataFrame, as_of: date | None = None) -> DataFrame:
     """The 15 stored snapshot columns in order and type; missing counts, days
-    and scores are stored as 0."""
+    and scores are stored as 0. The date is ``as_of`` or the rows' own
+    ``snapshot_date``."""
+    day = F.lit(as_of) if as_of is not None else F.col("snapshot_date")
     return scored.select(
-        F.lit(as_of).alias("snapshot_date"),
+        day.cast("date").alias("snapshot_date"),
         F.col("partner_id").cast("bigint"),
         F.col("partner_name").cast("string"),
         F.col("am_name").cast("string"),
@@ -77,51 +79,54 @@ def snapshot_rows(scored: DataFrame, as_of: date) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
-def score_run(
+def score_runs(
     exports: Exports,
-    as_of: date,
+    dates,
     config: ScoringConfig | None = None,
     lookback_days: int | None = None,
     confirmed: DataFrame | None = None,
 ) -> ScoredRun:
-    """Score and tier every configured roster customer at ``as_of``.
+    """Score and tier every configured roster customer at each run date.
 
-    ``lookback_days`` defaults to the longest configured window. ``confirmed``
-    lets a caller pass an already extracted order set (for example one shared by
-    several run dates); it is re-scoped to this run's dates.
+    All dates share one plan: orders are extracted once over the union of the
+    dates' lookbacks and tagged with each run date they fall under, and every
+    later grouping is keyed by ``snapshot_date``. ``lookback_days`` defaults to
+    the longest configured window. ``confirmed`` lets a caller pass an already
+    extracted order set covering all dates.
     """
     config = config or ScoringConfig()
+    dates = sorted(set(dates))
     if lookback_days is None:
         lookback_days = ords.extract_lookback(exports.rules)
+    first, last = dates[0], dates[-1]
     roster = load_segments(exports.roster)
     customers = roster.customers
     if confirmed is None:
-        confirmed = ords.confirmed_orders(exports.orders, as_of, lookback_days, config)
-    else:
-        confirmed = confirmed.where(
-            (F.col("date_order") >= F.lit(as_of - timedelta(days=lookback_days)).cast("timestamp_ntz"))
-            & (F.col("date_order") < F.lit(as_of + timedelta(days=1)).cast("timestamp_ntz"))
-        )
+        span = lookback_days + (last - first).days
+        confirmed = ords.confirmed_orders(exports.orders, last, span, config)
+    dated = ords.dated_extract(confirmed, dates, lookback_days)
     decoded = ords.decode_relations(exports.partners)
-    rolled = ords.roll_up_accounts(confirmed, decoded)
-    latest = ords.latest_rates(exports.rates, as_of, config)
-    base = ords.base_rate(exports.currencies, latest, config)
-    converted = ords.convert_currency(rolled, latest, base)
+    rolled = ords.roll_up_accounts(dated, decoded)
+    latest = ords.latest_rates_by_date(exports.rates, dates, config)
+    base = ords.base_rates_by_date(exports.currencies, latest, dates, config)
+    converted = ords.convert_currency_by_date(rolled, latest, base)
     facts = ords.attach_segment(converted, customers).select(
+        "snapshot_date",
         "order_id",
         F.col("account_id").alias("partner_id"),
         F.col("date_order").alias("order_date"),
         "amount_gtq",
         "segment",
     )
-    window_orders = ords.segment_window_orders(facts, exports.rules, as_of)
-    activity = sc.account_activity(
-        sc.account_orders(converted, customers, exports.rules), as_of, config
-    )
+    windows = exports.rules.select("segment", "window_days")
+    cutoff = F.date_sub(F.col("snapshot_date"), F.col("window_days")).cast("timestamp_ntz")
+    window_orders = facts.join(F.broadcast(windows), "segment").where(F.col("order_date") >= cutoff)
+    activity = sc.account_activity(sc.account_orders(converted, customers, exports.rules), config)
     rfm = (
         activity.where(F.col("F") > 0)
         .join(customers.select(F.col("partner_id").alias("account_id"), "segment"), "account_id")
         .select(
+            "snapshot_date",
             F.col("account_id").alias("partner_id"),
             "segment",
             "last_order",
@@ -134,6 +139,7 @@ def score_run(
     active = mgr.active_managers(exports.employees, exports.contracts, config)
     assigned = mgr.assigned_managers(customers, decoded)
     last_seller = activity.select(
+        "snapshot_date",
         "account_id",
         F.col("last_order_id").alias("order_id"),
         F.col("last_order_time").alias("date_order"),
@@ -144,18 +150,21 @@ def score_run(
     # Every later stage reads the per-customer base several times (three rank
     # tables, thresholds, flags, audit); keep it instead of re-running the
     # order pipeline per branch. Lost blocks are recomputed from lineage.
-    with_managers = sc.customer_base(customers, exports.rules, activity, assigned).persist(
+    per_date = customers.withColumn("snapshot_date", F.explode(ords.run_dates_column(dates)))
+    with_managers = sc.customer_base(per_date, exports.rules, activity, assigned).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    keys = ("snapshot_date", "segment")
+    manager_keys = ("snapshot_date", "segment", "am_name")
     filled = with_managers.drop("am_name")
-    ranked = sc.percentile_ranks(with_managers)
-    thresholds = sc.manager_thresholds(with_managers, config)
-    flagged = sc.flag_high_value(ranked, thresholds)
+    ranked = sc.percentile_ranks(with_managers, keys)
+    thresholds = sc.manager_thresholds(with_managers, config, manager_keys)
+    flagged = sc.flag_high_value(ranked, thresholds, manager_keys)
     tiered = sc.tier_customers(flagged)
     scored = mgr.flag_active_manager(tiered, active)
-    audit = sc.threshold_audit(flagged, thresholds, as_of)
+    audit = sc.threshold_audit(flagged, thresholds, keys=manager_keys)
     return ScoredRun(
-        as_of=as_of,
+        as_of=last,
         config=config,
         rules=exports.rules,
         customers=customers,
@@ -179,10 +188,21 @@ def score_run(
         flagged=flagged,
         scored=scored,
         audit=audit,
-        snapshot=snapshot_rows(scored, as_of),
+        snapshot=snapshot_rows(scored),
     )
 
 
+def score_run(
+    exports: Exports,
+    as_of: date,
+    config: ScoringConfig | None = None,
+    lookback_days: int | None = None,
+    confirmed: DataFrame | None = None,
+) -> ScoredRun:
+    """Score and tier every configured roster customer at ``as_of``."""
+    return score_runs(exports, [as_of], config, lookback_days, confirmed)
+
+
 def build_order_facts(
     exports: Exports, as_of: date, config: ScoringConfig | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ score a different date, period or manager.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from tierwise.functions.formatting import share_pct as share_pct_expr
 from tierwise.functions.formatting import with_default as with_default_expr
 from tierwise.functions.scoring import assign_tier as assign_tier_expr
 from tierwise.functions.scoring import score_bucket as score_bucket_expr
-from tierwise.functions.temporal import recency_days as recency_days_expr
 from tierwise.operators import history as hist
 from tierwise.operators import managers as mgr
 from tierwise.operators import orders as ords
@@ -33,7 +32,7 @@ from tierwise.plans.publish import run_counts as run_counts_plan
 from tierwise.plans.snapshot import ScoredRun, score_run
 from tierwise.sources.exports import Exports, export_path, load_exports, load_history, scan_source
 from tierwise.sources.roster import load_segments as load_segments_op
-from tierwise.sources.schemas import ERP_RATES
+from tierwise.sources.schemas import ERP_RATES, ORDER_FACT_COLUMNS
 
 DEFAULT = RunParameters()
 
@@ -46,6 +45,10 @@ def _run(spark: SparkSession, source_dir: str, params: RunParameters) -> ScoredR
     return score_run(_exports(spark, source_dir), params.as_of, params.config)
 
 
+def _facts(run: ScoredRun) -> DataFrame:
+    return run.facts.select(*ORDER_FACT_COLUMNS)
+
+
 def _portfolio(
     spark: SparkSession, source_dir: str, params: RunParameters, filtered: bool = True
 ) -> PortfolioRun:
@@ -138,7 +141,7 @@ def attach_segment(spark: SparkSession, source_dir: str, params: RunParameters =
 
 def order_facts(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """The order fact table of the run."""
-    return _run(spark, source_dir, params).facts
+    return _facts(_run(spark, source_dir, params))
 
 
 def segment_window_orders(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
@@ -278,7 +281,7 @@ def assign_tier(spark: SparkSession, source_dir: str, params: RunParameters = DE
 
 def manager_thresholds(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Spend threshold per segment and manager."""
-    return _run(spark, source_dir, params).thresholds
+    return _run(spark, source_dir, params).thresholds.select("segment", "am_name", "m_threshold_gtq")
 
 
 def flag_high_value(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
@@ -366,13 +369,13 @@ def global_tier_mix(spark: SparkSession, source_dir: str, params: RunParameters
 def all_segments(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Roster, scored and order counts of every segment value."""
     run = _run(spark, source_dir, params)
-    return rep.all_segments(run.customers, run.rules, run.snapshot, run.facts)
+    return rep.all_segments(run.customers, run.rules, run.snapshot, _facts(run))
 
 
 def purchase_cycle(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT, q: float = 0.9) -> DataFrame:
     """The q quantile of days between consecutive orders per segment."""
     run = _run(spark, source_dir, params)
-    return rep.purchase_cycle(run.facts, run.rules, q)
+    return rep.purchase_cycle(_facts(run), run.rules, q)
 
 
 def run_counts(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
@@ -462,19 +465,19 @@ def order_by_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def period_orders(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Order facts within the chosen period."""
-    facts = _run(spark, source_dir, params).facts
+    facts = _facts(_run(spark, source_dir, params))
     return pf.period_orders(facts, params.period_from, params.period_to)
 
 
 def period_metrics(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Spend, orders and recency per customer over the chosen period."""
-    facts = _run(spark, source_dir, params).facts
+    facts = _facts(_run(spark, source_dir, params))
     return pf.period_metrics(pf.period_orders(facts, params.period_from, params.period_to), params.period_to)
 
 
 def order_date_bounds(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Order date range and default analysis period."""
-    facts = _run(spark, source_dir, params).facts
+    facts = _facts(_run(spark, source_dir, params))
     return pf.order_date_bounds(facts, params.as_of, params.config)
 
 
