@@ -2,14 +2,17 @@
 window runs over a whole segment of customers."""
 
 import re
+from datetime import date
 
 from plans import has_python_udf, plan_text
 from tierwise import runs
+from tierwise.plans.snapshot import score_run
+from tierwise.sources.exports import load_exports
 
 
-def test_snapshot_plan(spark, sf001):
-    plan = plan_text(runs.rfm_snapshot(spark, sf001))
-    assert not has_python_udf(plan)
+def test_order_filters_reach_the_scan(spark, sf001):
+    run = score_run(load_exports(spark, sf001), date(2026, 12, 1))
+    plan = plan_text(run.activity)
     pushed = re.findall(r"PushedFilters: \[(.*)\]$", plan, flags=re.M)
     orders = [p for p in pushed if "date_order" in p]
     assert orders, "order filters are not pushed into the scan"
@@ -18,9 +21,15 @@ def test_snapshot_plan(spark, sf001):
         and "In(state" in p and "In(company_id" in p
         for p in orders
     )
+    assert not has_python_udf(plan)
+
+
+def test_no_window_over_a_whole_segment(spark, sf001):
+    plan = plan_text(runs.rfm_snapshot(spark, sf001))
+    assert not has_python_udf(plan)
     for spec in re.findall(r"Window \[[^\n]*\], \[([^\]]*)\]", plan):
         keys = [k.strip() for k in spec.split(",") if k.strip()]
-        if keys and all(re.match(r"segment#", k) for k in keys):
+        if keys and all(re.match(r"(segment|snapshot_date)#", k) for k in keys):
             raise AssertionError(f"window partitioned by segment alone: {spec}")
 
 

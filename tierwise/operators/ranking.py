@@ -134,15 +134,16 @@ def exact_quantiles(
     keys: Sequence[str],
     units: str,
     levels: Sequence[float],
-    scale: int | float = 1,
+    scale: int | float | str = 1,
 ) -> DataFrame:
     """Linearly interpolated quantiles of an integer-valued column per group.
 
     For level q with the group's values sorted as x0..x(n-1) and h = q (n - 1),
     the quantile is x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]).
     ``units`` holds integers (days, counts, money in 1/scale units); the result
-    is divided by ``scale``. h is formed from q as an exact fraction, so
-    0.6 over 100..500 gives exactly 340.
+    is divided by ``scale`` (a number, or the name of a column that is constant
+    within each group). h is formed from q as an exact fraction and the result
+    is a single rounded division, so 0.6 over 100..500 gives exactly 340.
 
     Returns one row per group and level: the keys, ``level`` (double), ``value``
     (double) and ``n``.
@@ -164,14 +165,20 @@ def exact_quantiles(
             F.max(F.when((start <= k1) & (k1 < stop), x)).alias(f"_x1_{i}"),
         ]
         parts.append((i, float(level), q))
-    picked = hist.groupBy(*keys).agg(F.max("n").alias("n"), *picks)
+    if isinstance(scale, str):
+        scales = df.groupBy(*keys).agg(F.max(scale).cast("double").alias("_scale"))
+        hist = hist.join(scales, keys)
+        scale_value = F.max("_scale")
+    else:
+        scale_value = F.lit(float(scale))
+    picked = hist.groupBy(*keys).agg(F.max("n").alias("n"), scale_value.alias("_scale"), *picks)
     rows = []
     for i, level, q in parts:
         rem = (F.lit(q.numerator) * (F.col("n") - F.lit(1))) % F.lit(q.denominator)
         x0 = F.col(f"_x0_{i}")
         x1 = F.coalesce(F.col(f"_x1_{i}"), x0)
         numerator = x0 * F.lit(q.denominator) + rem * (x1 - x0)
-        value = numerator.cast("double") / F.lit(float(q.denominator) * float(scale))
+        value = numerator.cast("double") / (F.lit(float(q.denominator)) * F.col("_scale"))
         rows.append(F.struct(F.lit(level).alias("level"), value.alias("value")))
     return picked.select(*keys, "n", F.explode(F.array(*rows)).alias("_q")).select(
         *keys, F.col("_q.level").alias("level"), F.col("_q.value").alias("value"), "n"

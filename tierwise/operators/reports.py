@@ -29,18 +29,32 @@ def segment_quantiles(
     customers: DataFrame, config: ScoringConfig, levels: Sequence[float] = QUARTILE_LEVELS
 ) -> DataFrame:
     """Interpolated quantiles of recency, frequency and spend over each
-    segment's active customers, one row per segment and level."""
-    active = customers.where(F.col("active_in_window"))
-    r = exact_quantiles(active, ["segment"], "R_days", levels).select(
-        "segment", "level", F.col("value").alias("r_days")
-    )
-    f = exact_quantiles(active, ["segment"], "F", levels).select(
-        "segment", "level", F.col("value").alias("f")
-    )
-    m = exact_quantiles(active, ["segment"], "M_units", levels, scale=config.money_scale).select(
-        "segment", "level", F.col("value").alias("m_gtq")
-    )
-    return r.join(f, ["segment", "level"]).join(m, ["segment", "level"])
+    segment's active customers, one row per segment and level.
+
+    The three metrics are stacked (spend in whole 1/money_scale units) so one
+    histogram serves all of them; the result is pivoted back per level.
+    """
+    metrics = (("r_days", "R_days", 1), ("f", "F", 1), ("m_gtq", "M_units", config.money_scale))
+    stacked = customers.where(F.col("active_in_window")).select(
+        "segment",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("metric"),
+                        F.col(column).cast("bigint").alias("units"),
+                        F.lit(float(scale)).alias("scale"),
+                    )
+                    for name, column, scale in metrics
+                ]
+            )
+        ).alias("_m"),
+    ).select("segment", "_m.metric", "_m.units", "_m.scale")
+    q = exact_quantiles(stacked, ["segment", "metric"], "units", levels, scale="scale")
+    pivoted = q.groupBy("segment", "level").agg(
+        *[F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name, _, _ in metrics]
+    )
+    return pivoted.select("segment", "level", "r_days", "f", "m_gtq")
 
 
 def segment_flag_shares(scored: DataFrame) -> DataFrame:

@@ -185,30 +185,49 @@ def customer_base(
     return joined.select("snapshot_date", *_filled_columns(active), am_name.alias("am_name"))
 
 
+_RANKED_METRICS = (("R", "R_days"), ("F", "F"), ("M", "M_units"))
+
+
 def percentile_ranks(filled: DataFrame, keys: tuple[str, ...] = ("segment",)) -> DataFrame:
     """Add R_pct, F_pct and M_pct: tie-averaged ranks among the segment's active
     customers (R inverted as 1 - rank). Inactive customers, and everyone in a
     segment with fewer than two active customers, get 0. ``keys`` name the
-    group (the segment, led by the run date when several dates are scored)."""
+    group (the segment, led by the run date when several dates are scored).
+
+    The three metrics are stacked into one column with a ``metric`` key, so a
+    single histogram, one join and one pivot serve all three ranks.
+    """
     keys = list(keys)
-    active = F.col("active_in_window")
-    base = filled.select(
-        "*",
-        F.when(active, F.col("R_days")).alias("_r_key"),
-        F.when(active, F.col("F")).alias("_f_key"),
-        F.when(active, F.col("M_units")).alias("_m_key"),
+    row_keys = [k for k in keys if k != "segment"] + ["partner_id"]
+    stacked = filled.where(F.col("active_in_window")).select(
+        *keys,
+        "partner_id",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("metric"), F.col(column).cast("bigint").alias("value"))
+                    for name, column in _RANKED_METRICS
+                ]
+            )
+        ).alias("_m"),
+    ).select(*keys, "partner_id", "_m.metric", "_m.value")
+    groups = [*keys, "metric"]
+    ranks = rank_table(stacked, groups, "value", "pct", min_group=2)
+    ranked = join_rank(stacked, ranks, groups, "value", "pct")
+    wide = ranked.groupBy(*row_keys).agg(
+        *[F.max(F.when(F.col("metric") == name, F.col("pct"))).alias(f"_{name}_pct") for name, _ in _RANKED_METRICS]
     )
-    r_ranks = rank_table(base, keys, "_r_key", "_r_rank", min_group=2)
-    f_ranks = rank_table(base, keys, "_f_key", "F_pct", min_group=2)
-    m_ranks = rank_table(base, keys, "_m_key", "M_pct", min_group=2)
-    df = join_rank(base, r_ranks, keys, "_r_key", "_r_rank")
-    df = join_rank(df, f_ranks, keys, "_f_key", "F_pct")
-    df = join_rank(df, m_ranks, keys, "_m_key", "M_pct")
-    return df.select(
+    wide = wide.select(*[F.col(k).alias(f"_w_{k}") for k in row_keys], "_R_pct", "_F_pct", "_M_pct")
+    cond = None
+    for k in row_keys:
+        c = F.col(k) == F.col(f"_w_{k}")
+        cond = c if cond is None else cond & c
+    joined = filled.join(wide, cond, "left")
+    return joined.select(
         *filled.columns,
-        F.coalesce(F.lit(1.0) - F.col("_r_rank"), F.lit(0.0)).alias("R_pct"),
-        F.coalesce(F.col("F_pct"), F.lit(0.0)).alias("F_pct"),
-        F.coalesce(F.col("M_pct"), F.lit(0.0)).alias("M_pct"),
+        F.coalesce(F.lit(1.0) - F.col("_R_pct"), F.lit(0.0)).alias("R_pct"),
+        F.coalesce(F.col("_F_pct"), F.lit(0.0)).alias("F_pct"),
+        F.coalesce(F.col("_M_pct"), F.lit(0.0)).alias("M_pct"),
     )
 
 

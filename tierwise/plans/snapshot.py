@@ -7,12 +7,11 @@ exchanges when several stages end up in one query.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tierwise.config import ScoringConfig
 from tierwise.functions.formatting import with_default
@@ -22,37 +21,58 @@ from tierwise.operators import scoring as sc
 from tierwise.sources.exports import Exports
 from tierwise.sources.roster import load_segments
 from tierwise.sources.schemas import SNAPSHOT_COLUMNS
+from tierwise.sources.storage import materialize
 
 
-@dataclass(frozen=True)
 class ScoredRun:
-    """Every stage of one scoring run, as lazy DataFrames."""
-
-    as_of: date
-    config: ScoringConfig
-    rules: DataFrame
-    customers: DataFrame
-    quarantine: DataFrame
-    confirmed: DataFrame
-    decoded_partners: DataFrame
-    rolled: DataFrame
-    latest_rates: DataFrame
-    base_rate: DataFrame
-    converted: DataFrame
-    facts: DataFrame
-    window_orders: DataFrame
-    rfm: DataFrame
-    filled: DataFrame
-    active_managers: DataFrame
-    assigned: DataFrame
-    last_seller: DataFrame
-    managers: DataFrame
-    ranked: DataFrame
-    thresholds: DataFrame
-    flagged: DataFrame
-    scored: DataFrame
-    audit: DataFrame
-    snapshot: DataFrame
+    """Every stage of one scoring plan, as DataFrames.
+
+    The upstream stages (orders, rates, roster, managers) are built at once and
+    stay lazy. The per-customer base and everything computed from it are built
+    on first use: the base is materialized once (checkpointed to the session's
+    checkpoint folder when one is set, cached otherwise), which cuts the long
+    lineage that its many consumers would otherwise re-plan and re-run.
+    """
+
+    def __init__(self, **stages):
+        self._keys = ("snapshot_date", "segment")
+        self._manager_keys = ("snapshot_date", "segment", "am_name")
+        for name, value in stages.items():
+            setattr(self, name, value)
+
+    @cached_property
+    def with_managers(self) -> DataFrame:
+        return materialize(
+            sc.customer_base(self.per_date_customers, self.rules, self.activity, self.assigned)
+        )
+
+    @cached_property
+    def filled(self) -> DataFrame:
+        return self.with_managers.drop("am_name")
+
+    @cached_property
+    def ranked(self) -> DataFrame:
+        return sc.percentile_ranks(self.with_managers, self._keys)
+
+    @cached_property
+    def thresholds(self) -> DataFrame:
+        return sc.manager_thresholds(self.with_managers, self.config, self._manager_keys)
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return sc.flag_high_value(self.ranked, self.thresholds, self._manager_keys)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return mgr.flag_active_manager(sc.tier_customers(self.flagged), self.active_managers)
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return sc.threshold_audit(self.flagged, self.thresholds, keys=self._manager_keys)
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return snapshot_rows(self.scored)
 
 
 def snapshot_rows(scored: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -147,27 +167,14 @@ def score_runs(
     )
     managers = mgr.resolve_managers(customers, assigned, last_seller)
 
-    # Every later stage reads the per-customer base several times (three rank
-    # tables, thresholds, flags, audit); keep it instead of re-running the
-    # order pipeline per branch. Lost blocks are recomputed from lineage.
     per_date = customers.withColumn("snapshot_date", F.explode(ords.run_dates_column(dates)))
-    with_managers = sc.customer_base(per_date, exports.rules, activity, assigned).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    keys = ("snapshot_date", "segment")
-    manager_keys = ("snapshot_date", "segment", "am_name")
-    filled = with_managers.drop("am_name")
-    ranked = sc.percentile_ranks(with_managers, keys)
-    thresholds = sc.manager_thresholds(with_managers, config, manager_keys)
-    flagged = sc.flag_high_value(ranked, thresholds, manager_keys)
-    tiered = sc.tier_customers(flagged)
-    scored = mgr.flag_active_manager(tiered, active)
-    audit = sc.threshold_audit(flagged, thresholds, keys=manager_keys)
     return ScoredRun(
         as_of=last,
+        dates=dates,
         config=config,
         rules=exports.rules,
         customers=customers,
+        per_date_customers=per_date,
         quarantine=roster.quarantine,
         confirmed=confirmed,
         decoded_partners=decoded,
@@ -177,18 +184,12 @@ def score_runs(
         converted=converted,
         facts=facts,
         window_orders=window_orders,
+        activity=activity,
         rfm=rfm,
-        filled=filled,
         active_managers=active,
         assigned=assigned,
         last_seller=last_seller,
         managers=managers,
-        ranked=ranked,
-        thresholds=thresholds,
-        flagged=flagged,
-        scored=scored,
-        audit=audit,
-        snapshot=snapshot_rows(scored),
     )
 
 

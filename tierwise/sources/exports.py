@@ -9,6 +9,7 @@ instead of being cast silently.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,10 +92,25 @@ class Exports:
 
 
 def load_exports(spark: SparkSession, base: str, check: bool = True) -> Exports:
-    """Scan the eight ERP exports stored as ``<base>/<name>.parquet``."""
+    """Scan the eight ERP exports stored as ``<base>/<name>.parquet``.
+
+    The footer checks are independent small jobs, so they run concurrently.
+    """
+    names = [
+        "erp_orders", "erp_partners", "segment_roster", "segment_config",
+        "erp_employees", "erp_contracts", "erp_currencies", "erp_rates",
+    ]
+    if check:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            checks = [
+                pool.submit(check_schema, spark, export_path(base, n), schemas.EXPORTS[n])
+                for n in names
+            ]
+            for done in checks:
+                done.result()
 
     def read(name: str) -> DataFrame:
-        return read_export(spark, export_path(base, name), schemas.EXPORTS[name], check)
+        return spark.read.schema(schemas.EXPORTS[name]).parquet(export_path(base, name))
 
     return Exports(
         orders=read("erp_orders"),
