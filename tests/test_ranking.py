@@ -76,13 +76,12 @@ def test_consecutive_gaps_match_brute_force(spark):
 
 def test_ordered_positions_match_sorting(spark):
     rng = random.Random(4)
-    rows = [(i, rng.choice([1, 3, 6, 7]), float(rng.choice([0, 0, 5, 10.5, 1e6, rng.random() * 1e4]))) for i in range(300)]
+    rows = [
+        (i, rng.choice([1, 3, 6, 7]), float(rng.choice([0, 0, 0, 5, 10.5, 1e6, -3.25, rng.random() * 1e4])))
+        for i in range(300)
+    ]
     df = spark.createDataFrame(rows, "id long, rank long, m double")
-    from tierwise.operators.ranking import value_bucket
-
-    out = ordered_positions(
-        df, [-F.col("rank"), -value_bucket(F.col("m"))], [F.col("rank").desc(), F.col("m").desc(), F.col("id")]
-    )
+    out = ordered_positions(df, [("rank", False), ("m", False), ("id", True)])
     got = {r["id"]: r["position"] for r in out.collect()}
     expected = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
     assert [got[r[0]] for r in expected] == list(range(1, len(rows) + 1))

@@ -18,7 +18,7 @@ from tierwise.config import MOVE_UP, ScoringConfig
 from tierwise.functions.formatting import format_amount, share_pct
 from tierwise.functions.temporal import day_start, next_day_start, recency_days
 from tierwise.operators.history import order_by_count, order_tiers
-from tierwise.operators.ranking import ordered_positions, value_bucket
+from tierwise.operators.ranking import ordered_positions
 
 # Exact sums of double amounts, independent of the order of addition.
 _EXACT_SUM_TYPE = "decimal(38,18)"
@@ -200,12 +200,11 @@ def portfolio_table(view: DataFrame, manager: str | None) -> DataFrame:
     column is shown only when no manager is selected.
 
     Positions come from :func:`ordered_positions`, so the list is numbered
-    without pulling every row into one task.
+    without pulling every row, or every customer with equal spend, into one
+    task.
     """
     positioned = ordered_positions(
-        view,
-        coarse=[-F.col("tier_rank"), -value_bucket(F.col("M_periodo"))],
-        order=[F.col("tier_rank").desc(), F.col("M_periodo").desc(), F.col("partner_id").asc()],
+        view, [("tier_rank", False), ("M_periodo", False), ("partner_id", True)]
     )
     columns = ["position", "partner_id", "partner_name"]
     if manager is None:

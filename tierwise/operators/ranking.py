@@ -186,30 +186,42 @@ def exact_quantiles(
 
 
 def ordered_positions(
-    df: DataFrame,
-    coarse: Sequence[Column],
-    order: Sequence[Column],
-    out: str = "position",
+    df: DataFrame, order: Sequence[tuple[str, bool]], out: str = "position"
 ) -> DataFrame:
-    """1-based positions of all rows under a total order, without a global window.
-
-    ``order`` is the full sort order (it must break every tie). ``coarse`` is a
-    list of ascending sort keys that is monotone in that order: rows with a
-    smaller coarse tuple come first. Rows are numbered inside each coarse group
-    and shifted by the number of rows in all earlier groups; only the small
-    table of group sizes is ordered as a whole.
+    """1-based positions of all rows under a lexicographic order of numeric,
+    non-NULL columns, given as ``(column, ascending)`` pairs that break every tie.
+
+    A row's position is one plus, for each sort column, the number of rows that
+    tie with it on the earlier columns and come before it on this one. Each term
+    is the ``below`` count of a :func:`value_histogram` keyed by the earlier
+    columns, so no window ever holds a whole tie group (for example every
+    customer with zero spend).
     """
-    names = [f"_coarse_{i}" for i in range(len(coarse))]
-    keyed = df.select("*", *[c.alias(n) for c, n in zip(coarse, names)])
-    inner = Window.partitionBy(*names).orderBy(*order)
-    keyed = keyed.withColumn("_pos_in_group", F.row_number().over(inner))
-    sizes = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_group_n"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *names, F.coalesce(F.sum("_group_n").over(before), F.lit(0)).alias("_group_offset")
-    )
-    joined = keyed.join(offsets, names)
-    return joined.select(
-        *df.columns,
-        (F.col("_group_offset") + F.col("_pos_in_group")).cast("int").alias(out),
+    work = df.select(
+        "*",
+        *[
+            (F.col(c) if ascending else -F.col(c)).alias(f"_pos_key_{i}")
+            for i, (c, ascending) in enumerate(order)
+        ],
     )
+    keyed = work
+    terms = []
+    for i in range(len(order)):
+        prefix = [f"_pos_key_{j}" for j in range(i)]
+        value = f"_pos_key_{i}"
+        hist = value_histogram(work, prefix, value).select(
+            *[F.col(k).alias(f"_h{i}_{k}") for k in prefix],
+            F.col(value).alias(f"_h{i}_value"),
+            F.col("below").alias(f"_below_{i}"),
+        )
+        cond = [F.col(k) == F.col(f"_h{i}_{k}") for k in prefix]
+        cond.append(F.col(value) == F.col(f"_h{i}_value"))
+        joined_cond = cond[0]
+        for c in cond[1:]:
+            joined_cond = joined_cond & c
+        keyed = keyed.join(hist, joined_cond, "left")
+        terms.append(F.coalesce(F.col(f"_below_{i}"), F.lit(0)))
+    position = F.lit(1)
+    for t in terms:
+        position = position + t
+    return keyed.select(*df.columns, position.cast("int").alias(out))

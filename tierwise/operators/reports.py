@@ -150,16 +150,17 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def consecutive_gaps(
-    facts: DataFrame, key: str, ts: str, tiebreak: str, bucket_seconds: int = 3600
+    facts: DataFrame, key: str, ts: str, tiebreak: str, bucket_seconds: int = 60
 ) -> DataFrame:
     """Gaps between each account's consecutive orders, in microseconds.
 
     Orders are ordered by ``ts`` then ``tiebreak``; each consecutive pair gives
     one gap (equal times give 0). A plain ``lag`` over the account would put a
     distributor's whole order book into one task, so the work is split by time:
-    ``lag`` runs inside (account, hour) slices, and the first order of a slice
-    is paired with the last order of the account's previous non-empty slice,
-    found from one summary row per slice.
+    ``lag`` runs inside (account, minute) slices, and the first order of a
+    slice is paired with the last order of the account's previous non-empty
+    slice, found from one summary row per slice (at most one per minute of the
+    extract for any account).
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
