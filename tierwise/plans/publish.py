@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tierwise.config import ScoringConfig
 from tierwise.operators import orders as ords
@@ -95,17 +96,24 @@ def publish_run(
         raw, F.count(F.lit(1)).alias("n")
     )
     run = score_run(exports, as_of, config, lookback, confirmed=confirmed)
+    # The writes are separate actions: keep the converted orders (read by the
+    # order facts and by the customer base) and the flagged customers (read by
+    # the snapshot and by the threshold audit) instead of recomputing them.
+    kept = [run.converted.persist(StorageLevel.MEMORY_AND_DISK)]
     written = Observation("order_rows")
     storage.replace_order_facts(
         spark, database, run.facts.observe(written, F.count(F.lit(1)).alias("n"))
     )
     order_rows = int(written.get["n"])
     raw_orders = int(raw.get["n"])
+    kept.append(run.flagged.persist(StorageLevel.MEMORY_AND_DISK))
     storage.write_snapshot(spark, database, run.snapshot, as_of)
     storage.write_thresholds(spark, database, run.audit, as_of)
     storage.write_quarantine(
         spark, database, run.quarantine.select(F.lit(as_of).alias("snapshot_date"), "partner_id", "n_rows"), as_of
     )
+    for df in kept:
+        df.unpersist()
     snapshots = storage.load_snapshots(spark, database).where(F.col("snapshot_date") == F.lit(as_of))
     thresholds = storage.load_thresholds(spark, database).where(F.col("snapshot_date") == F.lit(as_of))
     counts = _funnel(
