@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.config import TIER_ORDER
+from tierwise.config import MOVE_DOWN, MOVE_NEW, MOVE_STABLE, MOVE_UP, TIER_ORDER
 from tierwise.functions.formatting import share_pct
 from tierwise.functions.scoring import movement, tier_position, tier_rank
 from tierwise.sources.schemas import SNAPSHOT_COLUMNS
@@ -70,6 +70,19 @@ def compare_snapshots(history: DataFrame) -> DataFrame:
     )
 
 
+def manager_tier_movement(compared: DataFrame) -> DataFrame:
+    """Per manager of the latest snapshot: customers, and how many moved up,
+    down, stayed or are new since the previous stored date."""
+    label = F.col("movimiento")
+    return compared.groupBy("am_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_customers"),
+        F.count_if(label == F.lit(MOVE_UP)).cast("bigint").alias("n_up"),
+        F.count_if(label == F.lit(MOVE_DOWN)).cast("bigint").alias("n_down"),
+        F.count_if(label == F.lit(MOVE_STABLE)).cast("bigint").alias("n_stable"),
+        F.count_if(label == F.lit(MOVE_NEW)).cast("bigint").alias("n_new"),
+    )
+
+
 def tier_ranks(history: DataFrame) -> DataFrame:
     """Each distinct stored tier label with its ordinal rank."""
     return history.select("tier").distinct().select("tier", tier_rank("tier").alias("tier_rank"))

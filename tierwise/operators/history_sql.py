@@ -83,3 +83,11 @@ FILTER_OPTIONS_SQL = _with(
     "['RFM','RF','RM','FM','R','F','M','otros','inactivo'], tier), 10), tier) AS INTEGER) "
     "FROM (SELECT DISTINCT tier FROM compared)"
 )
+MANAGER_TIER_MOVEMENT_SQL = _with(
+    "SELECT am_name, CAST(count(*) AS BIGINT) AS n_customers, "
+    "CAST(count(*) FILTER (WHERE movimiento = '↑ subió') AS BIGINT) AS n_up, "
+    "CAST(count(*) FILTER (WHERE movimiento = '↓ bajó') AS BIGINT) AS n_down, "
+    "CAST(count(*) FILTER (WHERE movimiento = '= estable') AS BIGINT) AS n_stable, "
+    "CAST(count(*) FILTER (WHERE movimiento = 'nuevo') AS BIGINT) AS n_new "
+    "FROM compared GROUP BY am_name"
+)

@@ -315,3 +315,7 @@ PURCHASE_CYCLE_SQL = _with(
     "PARTITION BY f.partner_id ORDER BY f.order_date, f.order_id)) AS gap_us "
     "FROM facts f JOIN rules r ON r.segment = f.segment) WHERE gap_us IS NOT NULL GROUP BY segment"
 )
+ROSTER_QUARANTINE_SQL = (
+    "SELECT partner_id, CAST(count(*) AS BIGINT) AS n_rows FROM segment_roster GROUP BY partner_id "
+    "HAVING count(DISTINCT (coalesce(partner_name, chr(0)), coalesce(segment, chr(0)), partner_name IS NULL, segment IS NULL)) > 1"
+)

@@ -423,6 +423,12 @@ def tier_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.tier_transition_matrix(hist.compare_snapshots(load_history(spark, source_dir)))
 
 
+def manager_tier_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per manager: customers moving up, down, staying or new between the two
+    latest stored dates."""
+    return hist.manager_tier_movement(hist.compare_snapshots(load_history(spark, source_dir)))
+
+
 def snapshot_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers and share per tier on every stored date."""
     return hist.snapshot_trend(load_history(spark, source_dir))
