@@ -48,15 +48,12 @@ def customer_rfm(window_orders: DataFrame, as_of: date, config: ScoringConfig) -
     )
 
 
-def account_orders(rolled_converted: DataFrame, customers: DataFrame, rules: DataFrame) -> DataFrame:
-    """Orders of roster accounts with the account's segment and, for configured
-    segments, its lookback (NULL otherwise). Orders of accounts outside the
-    roster cannot affect any scored customer and are dropped here."""
-    segments = customers.select(F.col("partner_id").alias("account_id"), "segment")
+def account_orders(roster_orders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Orders of roster accounts (carrying the account's segment) with the
+    segment's lookback, NULL for unconfigured or missing segments. The rules
+    table has one row per configured segment, so it is broadcast."""
     windows = rules.select("segment", "window_days")
-    return rolled_converted.join(segments, "account_id", "inner").join(
-        F.broadcast(windows), "segment", "left"
-    )
+    return roster_orders.join(F.broadcast(windows), "segment", "left")
 
 
 def account_activity(orders: DataFrame, config: ScoringConfig) -> DataFrame:

@@ -96,10 +96,11 @@ def publish_run(
         raw, F.count(F.lit(1)).alias("n")
     )
     run = score_run(exports, as_of, config, lookback, confirmed=confirmed)
-    # The writes are separate actions: keep the converted orders (read by the
-    # order facts and by the customer base) and the flagged customers (read by
-    # the snapshot and by the threshold audit) instead of recomputing them.
-    kept = [run.converted.persist(StorageLevel.MEMORY_AND_DISK)]
+    # The writes are separate actions: keep the roster accounts' converted
+    # orders (read by the order facts and by the customer base) and the flagged
+    # customers (read by the snapshot and by the threshold audit) instead of
+    # recomputing them.
+    kept = [run.scoring_orders.persist(StorageLevel.MEMORY_AND_DISK)]
     written = Observation("order_rows")
     storage.replace_order_facts(
         spark, database, run.facts.observe(written, F.count(F.lit(1)).alias("n"))

@@ -124,13 +124,19 @@ def score_runs(
     if confirmed is None:
         span = lookback_days + (last - first).days
         confirmed = ords.confirmed_orders(exports.orders, last, span, config)
-    dated = ords.dated_extract(confirmed, dates, lookback_days)
     decoded = ords.decode_relations(exports.partners)
-    rolled = ords.roll_up_accounts(dated, decoded)
     latest = ords.latest_rates_by_date(exports.rates, dates, config)
     base = ords.base_rates_by_date(exports.currencies, latest, dates, config)
-    converted = ords.convert_currency_by_date(rolled, latest, base)
-    facts = ords.attach_segment(converted, customers).select(
+    # Date-independent work first: roll each order up to its account and keep
+    # the roster's accounts, once per order; only then tag the run dates and
+    # convert with each date's rates.
+    rolled_once = ords.roll_up_accounts(confirmed, decoded)
+    segments = customers.select(F.col("partner_id").alias("account_id"), "segment")
+    roster_orders = rolled_once.join(segments, "account_id", "inner")
+    scoring_orders = ords.convert_currency_by_date(
+        ords.dated_extract(roster_orders, dates, lookback_days), latest, base
+    )
+    facts = scoring_orders.where(F.col("segment").isNotNull()).select(
         "snapshot_date",
         "order_id",
         F.col("account_id").alias("partner_id"),
@@ -141,7 +147,10 @@ def score_runs(
     windows = exports.rules.select("segment", "window_days")
     cutoff = F.date_sub(F.col("snapshot_date"), F.col("window_days")).cast("timestamp_ntz")
     window_orders = facts.join(F.broadcast(windows), "segment").where(F.col("order_date") >= cutoff)
-    activity = sc.account_activity(sc.account_orders(converted, customers, exports.rules), config)
+    activity = sc.account_activity(sc.account_orders(scoring_orders, exports.rules), config)
+    # Every in-scope order with a partner, for the roll-up and conversion reports.
+    rolled = ords.dated_extract(rolled_once, dates, lookback_days)
+    converted = ords.convert_currency_by_date(rolled, latest, base)
     rfm = (
         activity.where(F.col("F") > 0)
         .join(customers.select(F.col("partner_id").alias("account_id"), "segment"), "account_id")
@@ -182,6 +191,7 @@ def score_runs(
         latest_rates=latest,
         base_rate=base,
         converted=converted,
+        scoring_orders=scoring_orders,
         facts=facts,
         window_orders=window_orders,
         activity=activity,
