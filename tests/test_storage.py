@@ -1,6 +1,7 @@
 """Sinks: reruns are idempotent, other dates survive, an empty rerun clears
 its date, and exports with drifted types are rejected."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -80,3 +81,11 @@ def test_drifted_export_types_are_rejected(spark, scratch):
     pq.write_table(good, path)
     check_schema(spark, path, ERP_RATES)
     assert spark.read.schema(ERP_RATES).parquet(path).where(F.col("rate_id") == 1).count() == 1
+
+    # One good file and one drifted file in the same export folder.
+    folder = f"{scratch}/mixed"
+    os.makedirs(folder)
+    pq.write_table(good, f"{folder}/part-0.parquet")
+    pq.write_table(table, f"{folder}/part-1.parquet")
+    with pytest.raises(SchemaMismatch):
+        check_schema(spark, folder, ERP_RATES)

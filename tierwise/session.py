@@ -2,8 +2,11 @@
 
 On a cluster the session comes from the platform; :func:`tune` only sets what
 the plans rely on for speed and robustness and never touches correctness:
-AQE (runtime re-planning, partition coalescing, skew-join splitting) and UTC as
-the session zone so date literals render the same everywhere.
+AQE (runtime re-planning, partition coalescing by size, skew-join splitting),
+UTC as the session zone so date literals render the same everywhere, and enough
+shuffle partitions for the cluster. AQE can merge small shuffle partitions but
+cannot split evenly large ones, so the initial count is sized to the cluster
+(three per core) and coalesced down to the advisory size at run time.
 """
 
 from __future__ import annotations
@@ -15,14 +18,24 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+DEFAULT_SHUFFLE_PARTITIONS = "200"
+
+
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SETTINGS` to a running session."""
+    """Apply :data:`SETTINGS` to a running session, and raise the shuffle
+    partition count from Spark's default to three per core of the cluster.
+    A count set explicitly by the platform is left alone."""
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
+    current = spark.conf.get("spark.sql.shuffle.partitions", DEFAULT_SHUFFLE_PARTITIONS)
+    if current == DEFAULT_SHUFFLE_PARTITIONS:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(200, 3 * cores)))
     return spark
 
 

@@ -30,7 +30,12 @@ def export_path(base: str, name: str) -> str:
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Raise :class:`SchemaMismatch` unless every declared column is stored with
     exactly the declared type in every file under ``path``."""
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "CANNOT_MERGE" in str(error) or "merge" in str(error).lower():
+            raise SchemaMismatch(f"{path}: files disagree on column types") from error
+        raise
     found = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:
