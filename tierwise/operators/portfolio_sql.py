@@ -12,7 +12,7 @@ period AS (
   WHERE order_date >= TIMESTAMP '2026-06-01 00:00:00' AND order_date < TIMESTAMP '2026-12-01 00:00:00'
 ),
 period_metrics AS (
-  SELECT partner_id, sum(amount_gtq) AS M_periodo, CAST(count(DISTINCT order_id) AS BIGINT) AS F_periodo,
+  SELECT partner_id, CAST(CAST(sum(CAST(CAST(amount_gtq AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) AS M_periodo, CAST(count(DISTINCT order_id) AS BIGINT) AS F_periodo,
     CAST(floor((epoch_us(TIMESTAMP '2026-11-30 00:00:00') - epoch_us(max(order_date))) / 86400000000.0) AS BIGINT)
       AS R_periodo
   FROM period GROUP BY partner_id
@@ -51,7 +51,7 @@ PORTFOLIO_KPIS_SQL = _with(
     "CAST(count(*) FILTER (WHERE tier = 'RFM') AS BIGINT) AS n_rfm, "
     "CASE WHEN count(*) = 0 THEN NULL ELSE 100.0::DOUBLE * count(*) FILTER (WHERE tier = 'RFM') / count(*) END AS rfm_pct, "
     "CAST(count(*) FILTER (WHERE movimiento = '↑ subió') AS BIGINT) AS n_up, "
-    "coalesce(sum(M_periodo), 0.0::DOUBLE) AS volume_gtq FROM view"
+    "coalesce(CAST(CAST(sum(CAST(CAST(M_periodo AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE), 0.0::DOUBLE) AS volume_gtq FROM view"
 )
 TIER_DISTRIBUTION_SQL = _with(
     "SELECT tier, CAST(row_number() OVER (ORDER BY coalesce(list_position("
@@ -76,7 +76,7 @@ MANAGER_PERIOD_SUMMARY_SQL = _with(
     "CAST(count(*) FILTER (WHERE F_periodo > 0) AS BIGINT) AS n_buyers, "
     "CAST(count(*) FILTER (WHERE tier = 'RFM') AS BIGINT) AS n_rfm, "
     "CAST(count(*) FILTER (WHERE movimiento = '↑ subió') AS BIGINT) AS n_up, "
-    "coalesce(sum(M_periodo), 0.0::DOUBLE) AS volume_gtq FROM attached GROUP BY am_name"
+    "coalesce(CAST(CAST(sum(CAST(CAST(M_periodo AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE), 0.0::DOUBLE) AS volume_gtq FROM attached GROUP BY am_name"
 )
 ORDER_DATE_BOUNDS_SQL = _with(
     "SELECT coalesce(CAST(min(order_date) AS DATE), DATE '2026-12-01' - 720) AS min_date, "

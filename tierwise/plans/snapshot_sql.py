@@ -2,9 +2,39 @@
 2026-12-01 over the export tables (registered as views under their names).
 
 The statements are written independently of the DataFrame code, with plain
-windows and ``quantile_cont``, and serve as a cross-check of it.
+windows over whole groups, and serve as a cross-check of it.
 """
 
+from fractions import Fraction
+
+
+def exact_quantile_sql(source: str, groups: str, value: str, level: str, scale: str) -> str:
+    """A query over ``source`` returning ``groups`` and ``value_q``: the linearly
+    interpolated ``level`` quantile of integer ``value`` divided by ``scale``.
+
+    With the values sorted as x0..x(n-1) and h = level (n - 1), the quantile is
+    x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]); h is formed from
+    ``level`` as an exact fraction and the only rounding is the final division.
+    """
+    q = Fraction(level)
+    num, den = q.numerator, q.denominator
+    return f"""SELECT {groups}, n,
+    CAST(x0 * {den} + r * (coalesce(x1, x0) - x0) AS DOUBLE) / ({den}.0 * {scale}) AS value_q
+  FROM (
+    SELECT {groups}, max(n) AS n, max(v) FILTER (WHERE k = h) AS x0,
+      max(v) FILTER (WHERE k = h + 1) AS x1, max(r) AS r
+    FROM (
+      SELECT {groups}, v, k, n, ({num} * (n - 1)) // {den} AS h, ({num} * (n - 1)) % {den} AS r
+      FROM (
+        SELECT {groups}, CAST({value} AS BIGINT) AS v,
+          row_number() OVER (PARTITION BY {groups} ORDER BY {value}) - 1 AS k,
+          count(*) OVER (PARTITION BY {groups}) AS n
+        FROM {source}
+      )
+    ) GROUP BY {groups}
+  )"""
+
+
 # Relation text -> id / name, per the ERP's JSON shapes.
 _ID = """CASE WHEN json_type({c}) = 'ARRAY' THEN
       CASE WHEN json_type({c}, '$[0]') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract({c}, '$[0]') AS BIGINT) END
@@ -127,9 +157,10 @@ pcts AS (
     CASE WHEN active_in_window AND n_act >= 2 THEN m_avg / n_act ELSE 0.0::DOUBLE END AS M_pct
   FROM ranked
 ),
+active_spend AS (SELECT segment, am_name, m_units FROM pcts WHERE active_in_window),
 thresholds AS (
-  SELECT segment, am_name, quantile_cont(m_units, 0.6::DOUBLE) / 10000.0::DOUBLE AS m_threshold_gtq
-  FROM pcts WHERE active_in_window GROUP BY segment, am_name
+  SELECT segment, am_name, value_q AS m_threshold_gtq
+  FROM ({exact_quantile_sql("active_spend", "segment, am_name", "m_units", "0.6", "10000.0")})
 ),
 flagged AS (
   SELECT p.*, t.m_threshold_gtq AS m_threshold,
@@ -258,13 +289,21 @@ MANAGER_COVERAGE_SQL = _with(
     "CAST(count(*) FILTER (WHERE am_name <> 'Sin asignar') AS BIGINT) AS n_with_manager, "
     "CAST(count(*) AS BIGINT) AS n_customers FROM managers"
 )
-SEGMENT_QUANTILES_SQL = _with(
-    "\nUNION ALL\n".join(
-        f"SELECT segment, {q}::DOUBLE AS level, quantile_cont(R_days, {q}::DOUBLE) AS r_days, "
-        f"quantile_cont(F, {q}::DOUBLE) AS f, quantile_cont(m_units, {q}::DOUBLE) / 10000.0::DOUBLE AS m_gtq "
-        f"FROM scored WHERE active_in_window GROUP BY segment"
-        for q in ("0.25", "0.5", "0.75", "0.9")
+def _segment_quantile(level: str) -> str:
+    parts = {
+        name: exact_quantile_sql("active_scored", "segment", column, level, scale)
+        for name, column, scale in (("r", "R_days", "1.0"), ("f", "F", "1.0"), ("m", "m_units", "10000.0"))
+    }
+    return (
+        f"SELECT r.segment, {level}::DOUBLE AS level, r.value_q AS r_days, f.value_q AS f, m.value_q AS m_gtq "
+        f"FROM ({parts['r']}) r JOIN ({parts['f']}) f ON f.segment = r.segment "
+        f"JOIN ({parts['m']}) m ON m.segment = r.segment"
     )
+
+
+SEGMENT_QUANTILES_SQL = (
+    "WITH " + SCORING_CTES + ",\nactive_scored AS (SELECT * FROM scored WHERE active_in_window)\n"
+    + "\nUNION ALL\n".join(_segment_quantile(q) for q in ("0.25", "0.5", "0.75", "0.9"))
 )
 ALL_SEGMENTS_SQL = _with(
     "SELECT v.segment, v.segment IN (SELECT segment FROM rules) AS configured, "
@@ -308,14 +347,13 @@ ORDER_BY_COUNT_SQL = (
     "CAST(row_number() OVER (ORDER BY count(*) DESC, segment ASC NULLS LAST) AS INTEGER) AS position "
     "FROM segment_roster GROUP BY segment"
 )
-PURCHASE_CYCLE_SQL = _with(
-    "SELECT segment, 0.9::DOUBLE AS q, CAST(count(*) AS BIGINT) AS n_gaps, "
-    "quantile_cont(gap_us, 0.9::DOUBLE) / 86400000000.0::DOUBLE AS gap_days FROM ("
+PURCHASE_CYCLE_SQL = (
+    "WITH " + SCORING_CTES + ",\ngaps AS ("
+    "SELECT segment, gap_us FROM ("
     "SELECT f.segment, epoch_us(f.order_date) - epoch_us(lag(f.order_date) OVER ("
     "PARTITION BY f.partner_id ORDER BY f.order_date, f.order_id)) AS gap_us "
-    "FROM facts f JOIN rules r ON r.segment = f.segment) WHERE gap_us IS NOT NULL GROUP BY segment"
-)
-ROSTER_QUARANTINE_SQL = (
-    "SELECT partner_id, CAST(count(*) AS BIGINT) AS n_rows FROM segment_roster GROUP BY partner_id "
-    "HAVING count(DISTINCT (coalesce(partner_name, chr(0)), coalesce(segment, chr(0)), partner_name IS NULL, segment IS NULL)) > 1"
+    "FROM facts f JOIN rules r ON r.segment = f.segment) WHERE gap_us IS NOT NULL)\n"
+    "SELECT segment, 0.9::DOUBLE AS q, CAST(n AS BIGINT) AS n_gaps, value_q AS gap_days FROM ("
+    + exact_quantile_sql("gaps", "segment", "gap_us", "0.9", "86400000000.0")
+    + ")"
 )
