@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontamination, line_dedup, mixture, rule_ledger, token_store
+from tierwise.llm import decontamination, line_dedup, mixture, rule_ledger, token_store, toxicity
 from tierwise.llm.common import stored, work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -90,3 +90,22 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     store.add(docs.where(~early))
     kept = line_dedup.drop_shared_lines(docs, store)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a classifier that learns from four fifths of the
+    labelled documents; the others, marked ``held_out``, show how good it is."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    learned = labels.select(F.col("doc_id").alias("id"), "toxic").where(F.col("toxic").isNotNull())
+    model = toxicity.fit_toxicity(docs.where(~held_out).join(learned, F.col("doc_id") == F.col("id")))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model, docs).alias("score"), "lang"
+    )
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        toxicity.over_threshold(F.col("score"), F.col("lang"), model).alias("flagged"),
+    )
