@@ -8,7 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontamination, line_dedup, mixture, rule_ledger, token_store, toxicity
+from tierwise.llm import (
+    decontamination,
+    license_scan,
+    line_dedup,
+    mixture,
+    ngram_join,
+    rule_ledger,
+    token_store,
+    toxicity,
+)
 from tierwise.llm.common import stored, work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -109,3 +118,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         toxicity.over_threshold(F.col("score"), F.col("lang"), model).alias("flagged"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose five-word runs are similar at 0.8 or more."""
+    return ngram_join.similar_texts(table(spark, folder, "documents"), threshold=0.8, recall=0.999)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licence notices that documents carry."""
+    return license_scan.license_matches(table(spark, folder, "documents"), license_scan.notices(spark))

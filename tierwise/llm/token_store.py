@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 21
 MIN_PAIRS = 8
 #: Pair replacement goes on while a round removes this share of the symbols.
-MIN_GAIN = 0.02
+MIN_GAIN = 0.05
 CACHED_WORDS = 1_000_000
 BLOCK = pa.schema(
     [
@@ -69,12 +69,21 @@ class WordEncoder:
         self.codes: dict[str | None, int] = {self.END: 0}
         self.ids = np.array([self.end_id], np.int32)
         self.ends = np.array([0, 1], np.int64)
+        self.uses = np.zeros(1, np.int64)
+
+    def forget(self) -> None:
+        """Drop the words that were seen only once since they were learned."""
+        kept = self.uses > 1
+        kept[0] = True
+        sizes = np.diff(self.ends)
+        self.codes = dict(zip((w for w, k in zip(self.codes, kept, strict=True) if k), range(kept.sum()), strict=True))
+        self.ids = self.ids[np.repeat(kept, sizes)]
+        self.ends = np.concatenate(([0], np.cumsum(sizes[kept])))
+        self.uses = np.zeros(len(self.codes), np.int64)
 
     def learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0] + [len(w) + 1 for w in words])
-        at = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
-        sizes = np.bincount(np.searchsorted(starts, at, side="right") - 1, minlength=len(words))
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words)), strict=True))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
         self.ids = np.concatenate((self.ids, np.array(encoded.ids, np.int32)))
@@ -88,12 +97,16 @@ class WordEncoder:
             words.append(self.END)
             n_words.append(len(words))
         if len(self.codes) > CACHED_WORDS:
-            self.clear()
+            self.forget()
+            if len(self.codes) > CACHED_WORDS // 2:
+                self.clear()
         codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
         if len(unknown := np.flatnonzero(codes < 0)):
             missing = [words[k] for k in unknown]
             self.learn(list(set(missing)))
             codes[unknown] = [self.codes[w] for w in missing]
+            self.uses = np.concatenate((self.uses, np.zeros(len(self.codes) - len(self.uses), np.int64)))
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         sizes = self.ends[codes + 1] - self.ends[codes]
         after = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.ends[codes] - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
