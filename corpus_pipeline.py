@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontamination, jobs, mixture, rule_ledger, token_store
+from tierwise.llm import decontamination, jobs, mixture, ngram_join, rule_ledger, token_store
 from tierwise.llm.common import stored, work_folder
 
 
@@ -18,6 +18,11 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return rule_ledger.keep_passing(docs, jobs.POLICY)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of similar ones."""
+    return ngram_join.one_of_each(docs)
+
+
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     return decontamination.drop_contaminated(docs, jobs.table(spark, sf_dir, "benchmark"))
@@ -37,6 +42,7 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 STAGES = [
     ("quality rules", pass_quality_rules),
+    ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", remove_benchmark_text),
     ("source mixture", mix_sources),
     ("token ids", write_token_ids),
