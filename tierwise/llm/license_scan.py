@@ -89,8 +89,11 @@ def license_matches(
     seen = band_values(rows.select("doc_id", words(F.col("text")).alias("words")), "doc_id", STEP)
     candidates = seen.join(wanted, "value").select("doc_id", "template_id").distinct()
     found = candidates.join(F.broadcast(named.select("template_id", shingle_texts("words").alias("wanted"))), "template_id")
-    held = rows.join(found.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"))
-    held = held.withColumn("words", words(F.col("text")))
-    share = F.size(F.array_intersect("wanted", shingle_texts("words"))) / F.size("wanted")
+    # The plain text is built before the join: inside the filter it would be built anew
+    # for every shingle.
+    plain = F.concat(F.lit(" "), F.array_join(words(F.col("text")), " "), F.lit(" "))
+    held = rows.select("doc_id", plain.alias("plain")).join(found.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"))
+    present = F.filter("wanted", lambda shingle: F.contains(F.col("plain"), F.concat(F.lit(" "), shingle, F.lit(" "))))
+    share = F.size(present) / F.size("wanted")
     matches = held.select("doc_id", "template_id", share.alias("containment")).where(F.col("containment") >= containment)
     return matches.groupBy("doc_id", "template_id").agg(F.max("containment").alias("containment"))

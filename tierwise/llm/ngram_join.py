@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
@@ -24,10 +24,10 @@ from tierwise.llm.common import stored, text_bytes
 
 WORDS = 5
 ROWS = 6
-SKETCHES = 4
-#: Of 64 * SKETCHES sketch bits, 1 in 10 differs at a similarity of 0.8; a pair with
-#: more than this is less similar, but for 1 in 50,000.
-MOST_APART = 46
+SKETCHES = 16
+#: A sketch has four bits of 256 MinHash values. At a similarity of 0.8, 48 of them
+#: differ on average; only 1 pair in 30,000 that is as similar differs in more than this.
+MOST_APART = 73
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _DRAW = np.random.default_rng(5)
 _BYTE = _DRAW.integers(1, 2**63, 256, dtype=np.uint64)
@@ -82,15 +82,16 @@ def multipliers(count: int) -> np.ndarray:
 
 
 def signature(grams: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per band, and SKETCHES longs with one bit per MinHash value."""
-    factors = multipliers(max(bands * ROWS, SKETCHES * 64))
+    """One hash per band, and SKETCHES longs with four bits per MinHash value."""
+    factors = multipliers(max(bands * ROWS, SKETCHES * 16))
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(grams), 1024):
         least = np.minimum(least, (factors * grams[None, at : at + 1024]).min(1))
     least = mixed(least)
     rows = least[: bands * ROWS].reshape(bands, ROWS)
     hashes = mixed((rows * multipliers(len(factors))[:ROWS, 0]).sum(1, dtype=np.uint64))
-    bits = np.packbits((least[: SKETCHES * 64] & np.uint64(1)).astype(np.uint8)).view(np.int64)
+    nibbles = (least[: SKETCHES * 16] & np.uint64(15)).astype(np.uint8)
+    bits = (nibbles[::2] << 4 | nibbles[1::2]).view(np.int64)
     return hashes.view(np.int64), bits
 
 
@@ -133,17 +134,13 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def verified(pairs: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
     """The (a, b) pairs whose full n-gram sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    grams = stored(
-        texts.join(nodes, F.col("id") == F.col("node"), "left_semi").select("id", packed_ngrams("text").alias("grams")),
-        "ngram-sets",
-    )
-    left = grams.select(F.col("id").alias("a"), F.col("grams").alias("left"))
-    right = grams.select(F.col("id").alias("b"), F.col("grams").alias("right"))
+    left = grams.select(F.col("node").alias("a"), F.col("grams").alias("left"))
+    right = grams.select(F.col("node").alias("b"), F.col("grams").alias("right"))
     both = pairs.join(left, "a").join(right, "b")
-    return both.select("a", "b", jaccard("left", "right").alias("similarity")).where(F.col("similarity") >= threshold)
+    alike = both.select("a", "b", jaccard("left", "right").alias("similarity")).where(F.col("similarity") >= threshold)
+    return stored(alike, "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -191,25 +188,52 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
     hubs = stored(hubs.select(F.col("band").alias("n"), F.col("hash").alias("h"), "hub"), "buckets")
     shared = stored(rows.join(hubs, (F.col("band") == F.col("n")) & (F.col("hash") == F.col("h"))).drop("n", "h"), "bucket-rows")
 
+    nodes = shared.select("node").distinct()
+    grams = texts.join(nodes, F.col("id") == F.col("node")).select("node", packed_ngrams("text").alias("grams"))
+    grams = stored(grams, "ngram-sets")
+
     pairs = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(verified(pairs, texts, threshold), "links")
+    links = verified(pairs, grams, threshold)
     groups = components(links)
-    more = stored(verified(cross_pairs(shared, groups), texts, threshold), "links")
-    groups = components(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more.select("a", "b")))
-    return classes(marked, members, groups, links.union(more))
+    for further in (other_hub_pairs, cross_pairs):
+        more = verified(further(open_rows(shared, groups)), grams, threshold)
+        links = links.union(more)
+        groups = components(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more.select("a", "b")))
+    return classes(marked, members, groups, links.select("a", "b").distinct())
 
 
-def cross_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one bucket that belong to different groups, if their sketches do not
-    rule out that they are similar. Pairs with the hub were compared before."""
+def open_rows(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the buckets that still hold nodes of different groups."""
     named = shared.join(groups.withColumnRenamed("node", "g"), F.col("node") == F.col("g"), "left")
     named = named.select("band", "hash", "node", "hub", "sketch", F.coalesce("root", "node").alias("root"))
-    open_ = named.groupBy("band", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_ = stored(open_.select(F.col("band").alias("n"), F.col("hash").alias("h")), "open-buckets")
-    rest = named.join(open_, (F.col("band") == F.col("n")) & (F.col("hash") == F.col("h")), "left_semi").where("node != hub")
-    rest = stored(rest, "open-rows")
+    open_ = named.groupBy("band", "hash").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("node", F.xxhash64("node", "band")).alias("other")
+    )
+    open_ = stored(open_.where("low != high").select(F.col("band").alias("n"), F.col("hash").alias("h"), "other"), "open-buckets")
+    return stored(named.join(open_, (F.col("band") == F.col("n")) & (F.col("hash") == F.col("h"))).drop("n", "h"), "open-rows")
+
+
+def other_hub_pairs(rows: DataFrame) -> DataFrame:
+    """Every node with a second hub, which differs from bucket to bucket, so that one
+    node has several chances to join a large group."""
+    pair = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
+    return rows.where("node != other and node != hub and other != hub").select(*pair).distinct()
+
+
+def differing_nibbles(x: Column) -> Column:
+    """Groups of four bits that are not all zero."""
+    pairs = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+    return F.bit_count(pairs.bitwiseOR(F.shiftrightunsigned(pairs, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
+
+def cross_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of one bucket that belong to different groups, if their sketches do not
+    rule out that they are similar. Pairs with the first hub were compared before."""
+    rest = rows.where("node != hub")
     left, right = rest.alias("l"), rest.alias("r")
-    apart = sum(F.bit_count(F.col("l.sketch")[n].bitwiseXOR(F.col("r.sketch")[n])) for n in range(SKETCHES))
+    apart = F.aggregate(
+        F.zip_with("l.sketch", "r.sketch", lambda a, b: a.bitwiseXOR(b)), F.lit(0), lambda n, x: n + differing_nibbles(x)
+    )
     near = F.expr("l.band = r.band and l.hash = r.hash and l.node < r.node and l.root != r.root")
     return left.join(right, near & (apart <= MOST_APART)).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
 
