@@ -6,7 +6,7 @@ from datetime import date
 
 from plans import has_python_udf, plan_text
 from tierwise import runs
-from tierwise.plans.snapshot import score_run
+from tierwise.plans.snapshot import build_order_facts, score_run
 from tierwise.sources.exports import load_exports
 
 
@@ -27,7 +27,9 @@ def test_order_filters_reach_the_scan(spark, sf001):
 def test_no_window_over_a_whole_segment(spark, sf001):
     plan = plan_text(runs.rfm_snapshot(spark, sf001))
     assert not has_python_udf(plan)
-    for spec in re.findall(r"Window \[[^\n]*\], \[([^\]]*)\]", plan):
+    specs = re.findall(r"\) Window\n(?:Input.*\n)?Arguments: .*\], \[([^\]]*)\], \[[^\]]*\]$", plan, flags=re.M)
+    assert specs, "no window found in the plan"
+    for spec in specs:
         keys = [k.strip() for k in spec.split(",") if k.strip()]
         if keys and all(re.match(r"(segment|snapshot_date)#", k) for k in keys):
             raise AssertionError(f"window partitioned by segment alone: {spec}")
@@ -36,3 +38,26 @@ def test_no_window_over_a_whole_segment(spark, sf001):
 def test_portfolio_plan_has_no_python(spark, sf001):
     plan = plan_text(runs.portfolio_table(spark, sf001))
     assert not has_python_udf(plan)
+
+
+def test_a_partner_with_very_many_orders_is_split(spark, data_root):
+    """With broadcasts off and low limits for skew, the join that credits orders to
+    accounts must be dealt over several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        facts = build_order_facts(load_exports(spark, f"{data_root}/sf0.1"), date(2026, 12, 1))
+        facts.collect()
+        assert "skew=true" in plan_text(facts, "simple")
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

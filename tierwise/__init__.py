@@ -10,7 +10,6 @@ Layout
 ``operators``  DataFrame-to-DataFrame stages: orders, managers, scoring, ranking, history,
                portfolio and reports.
 ``plans``      End-to-end jobs: scoring a run, publishing it, the portfolio view, backfills.
-``streaming``  Notes on why the jobs are batch-only.
 """
 
 from tierwise.config import RunParameters, ScoringConfig

@@ -3,25 +3,24 @@
 
 HISTORY_CTES = """
 dates AS (
-  SELECT max(snapshot_date) AS latest,
-         (SELECT max(snapshot_date) FROM score_history
-          WHERE snapshot_date < (SELECT max(snapshot_date) FROM score_history)) AS previous
-  FROM score_history
+  SELECT days[1] AS latest, days[2] AS previous
+  FROM (SELECT list(DISTINCT snapshot_date ORDER BY snapshot_date DESC) AS days FROM score_history)
 ),
-cur AS (
-  SELECT DISTINCT * FROM score_history WHERE snapshot_date = (SELECT latest FROM dates)
+ranks(label, place) AS (
+  VALUES ('RFM', 7), ('RF', 6), ('RM', 6), ('FM', 6), ('R', 4), ('F', 3), ('M', 3), ('otros', 2), ('inactivo', 1)
 ),
-prv AS (
-  SELECT DISTINCT partner_id, tier AS tier_prev FROM score_history
-  WHERE snapshot_date = (SELECT previous FROM dates)
+two_latest AS (
+  SELECT h.*, CAST(coalesce(place, 0) AS BIGINT) AS tier_rank, h.snapshot_date = latest AS is_latest
+  FROM (SELECT DISTINCT * FROM score_history) h CROSS JOIN dates LEFT JOIN ranks ON label = h.tier
+  WHERE h.snapshot_date IN (latest, previous)
 ),
 history_ranked AS (
-  SELECT c.*, p.tier_prev,
-    CAST(CASE c.tier WHEN 'RFM' THEN 7 WHEN 'RF' THEN 6 WHEN 'RM' THEN 6 WHEN 'FM' THEN 6 WHEN 'R' THEN 4
-      WHEN 'F' THEN 3 WHEN 'M' THEN 3 WHEN 'otros' THEN 2 WHEN 'inactivo' THEN 1 ELSE 0 END AS BIGINT) AS tier_rank,
-    CAST(CASE p.tier_prev WHEN 'RFM' THEN 7 WHEN 'RF' THEN 6 WHEN 'RM' THEN 6 WHEN 'FM' THEN 6 WHEN 'R' THEN 4
-      WHEN 'F' THEN 3 WHEN 'M' THEN 3 WHEN 'otros' THEN 2 WHEN 'inactivo' THEN 1 ELSE 0 END AS BIGINT) AS tier_rank_prev
-  FROM cur c LEFT JOIN prv p ON p.partner_id = c.partner_id
+  SELECT *, coalesce(earlier.tier_rank, 0) AS tier_rank_prev, earlier.tier AS tier_prev
+  FROM (
+    SELECT *, max(CASE WHEN NOT is_latest THEN {'tier': tier, 'tier_rank': tier_rank} END)
+      OVER (PARTITION BY partner_id) AS earlier
+    FROM two_latest
+  ) WHERE is_latest
 ),
 compared AS (
   SELECT *, CASE WHEN tier_prev IS NULL THEN 'nuevo'
@@ -60,19 +59,19 @@ SNAPSHOT_TREND_SQL = (
     "FROM (SELECT DISTINCT snapshot_date, partner_id, tier FROM score_history) GROUP BY snapshot_date, tier"
 )
 FORMAT_AMOUNT_SQL = _with(
-    "SELECT partner_id, M_gtq, 'Q' || format('{:,}', CAST(round_even(M_gtq, 0) AS BIGINT)) AS m_text FROM cur"
+    "SELECT partner_id, M_gtq, 'Q' || format('{:,}', CAST(round_even(M_gtq, 0) AS BIGINT)) AS m_text FROM history_ranked"
 )
 ORDER_TIERS_SQL = _with(
     "SELECT tier, CAST(count(*) AS BIGINT) AS n, CAST(row_number() OVER (ORDER BY "
     "coalesce(list_position(['RFM','RF','RM','FM','R','F','M','otros','inactivo'], tier), 10), tier) AS INTEGER) "
-    "AS position FROM cur GROUP BY tier"
+    "AS position FROM history_ranked GROUP BY tier"
 )
 QUINTILE_SCORE_SQL = _with(
     "SELECT partner_id, segment, p, CAST(CASE WHEN p <= 0.2 THEN 1 WHEN p <= 0.4 THEN 2 WHEN p <= 0.6 THEN 3 "
     "WHEN p <= 0.8 THEN 4 ELSE 5 END AS BIGINT) AS score FROM ("
     "SELECT partner_id, segment, (rank() OVER (PARTITION BY segment ORDER BY M_gtq) "
     "+ (count(*) OVER (PARTITION BY segment, M_gtq) - 1) / 2.0::DOUBLE) / count(*) OVER (PARTITION BY segment) AS p "
-    "FROM cur)"
+    "FROM history_ranked)"
 )
 FILTER_OPTIONS_SQL = _with(
     "SELECT 'manager' AS facet, am_name AS value, CAST(row_number() OVER (ORDER BY am_name) AS INTEGER) AS position "

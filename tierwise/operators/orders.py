@@ -135,6 +135,21 @@ def convert_currency(orders: DataFrame, latest: DataFrame, base: DataFrame) -> D
     )
 
 
+def roster_accounts(decoded_partners: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per ordering partner the account that its orders count for, and the account's
+    segment; only accounts with a segment. Roster ids that are no known partner
+    stand for themselves.
+
+    Orders join this small table once, on their own partner. Both sides of that join
+    are shuffled for it, so AQE can split a partner with very many orders.
+    """
+    known = decoded_partners.select("partner_id", F.coalesce("account_id", "partner_id").alias("account_id"))
+    unknown = customers.join(known, "partner_id", "left_anti")
+    accounts = known.unionByName(unknown.select("partner_id", F.col("partner_id").alias("account_id")))
+    segments = customers.where(F.col("segment").isNotNull())
+    return accounts.join(segments.select(F.col("partner_id").alias("account_id"), "segment"), "account_id")
+
+
 def attach_segment(rolled: DataFrame, customers: DataFrame) -> DataFrame:
     """Tag orders with the account's roster segment; drop orders whose account
     has no roster row or a NULL segment. Unconfigured segments stay."""
@@ -150,10 +165,8 @@ def order_facts(
     customers: DataFrame,
 ) -> DataFrame:
     """One row per in-scope order: account, time, GTQ amount and segment."""
-    rolled = roll_up_accounts(confirmed, decoded_partners)
-    converted = convert_currency(rolled, latest, base)
-    tagged = attach_segment(converted, customers)
-    return tagged.select(
+    tagged = confirmed.join(roster_accounts(decoded_partners, customers), "partner_id")
+    return convert_currency(tagged, latest, base).select(
         "order_id",
         F.col("account_id").alias("partner_id"),
         F.col("date_order").alias("order_date"),

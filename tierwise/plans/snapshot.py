@@ -127,12 +127,10 @@ def score_runs(
     decoded = ords.decode_relations(exports.partners)
     latest = ords.latest_rates_by_date(exports.rates, dates, config)
     base = ords.base_rates_by_date(exports.currencies, latest, dates, config)
-    # Date-independent work first: roll each order up to its account and keep
-    # the roster's accounts, once per order; only then tag the run dates and
-    # convert with each date's rates.
+    # Date-independent work first: credit each order to its account and segment in
+    # one join; only then tag the run dates and convert with each date's rates.
     rolled_once = ords.roll_up_accounts(confirmed, decoded)
-    segments = customers.select(F.col("partner_id").alias("account_id"), "segment")
-    roster_orders = rolled_once.join(segments, "account_id", "inner")
+    roster_orders = confirmed.join(ords.roster_accounts(decoded, customers), "partner_id")
     scoring_orders = ords.convert_currency_by_date(
         ords.dated_extract(roster_orders, dates, lookback_days), latest, base
     )

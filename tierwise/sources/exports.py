@@ -1,9 +1,9 @@
 """Schema-checked reads of the ERP exports.
 
-Every export is read with its declared schema. Before that, the footers of all
-of its files are merged and compared with the declaration, so a file whose
-column types drifted (an id exported as int, an amount as string) stops the run
-instead of being cast silently.
+Every export is read with its declared schema. Before that, the footer of each of
+its files is compared with the declaration, so a file that lacks a column, or
+whose column types drifted (an id exported as int, an amount as string), stops the
+run instead of being filled with nulls or cast silently.
 """
 
 from __future__ import annotations
@@ -29,14 +29,16 @@ def export_path(base: str, name: str) -> str:
 
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Raise :class:`SchemaMismatch` unless every declared column is stored with
-    exactly the declared type in every file under ``path``."""
-    try:
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception as error:
-        if "CANNOT_MERGE" in str(error) or "merge" in str(error).lower():
-            raise SchemaMismatch(f"{path}: files disagree on column types") from error
-        raise
-    found = {f.name: f.dataType for f in stored.fields}
+    exactly the declared type in every file under ``path``. One footer is read per
+    file, several at a time."""
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for _ in pool.map(lambda file: check_file(spark, file, declared), files):
+            pass
+
+
+def check_file(spark: SparkSession, path: str, declared: StructType) -> None:
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in found:

@@ -50,11 +50,17 @@ def table_name(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def init_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the database and the four published tables when missing.
 
     ``location`` is a shared folder every executor can write; each table lives
-    in its own subfolder.
+    in its own subfolder. A table created over files of earlier runs, as after a
+    restart with a new catalog, takes up the dates that are stored there.
     """
     root = location.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quote(root)}")
@@ -66,10 +72,13 @@ def init_tables(spark: SparkSession, database: str, location: str) -> None:
     ]
     for name, schema, partition in tables:
         partitioned = f" PARTITIONED BY (`{partition}`)" if partition else ""
+        known = spark.catalog.tableExists(f"{database}.{name}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table_name(database, name)} ({_ddl(schema, partition)}) "
             f"USING parquet{partitioned} LOCATION {_quote(root + '/' + name)}"
         )
+        if partition and not known and _exists(spark, f"{root}/{name}"):
+            spark.sql(f"ALTER TABLE {table_name(database, name)} RECOVER PARTITIONS")
 
 
 def _overwrite_date(
