@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import operator
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -206,10 +207,13 @@ def open_rows(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of the buckets that still hold nodes of different groups."""
     named = shared.join(groups.withColumnRenamed("node", "g"), F.col("node") == F.col("g"), "left")
     named = named.select("band", "hash", "node", "hub", "sketch", F.coalesce("root", "node").alias("root"))
-    open_ = named.groupBy("band", "hash").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("node", F.xxhash64("node", "band")).alias("other")
+    held = named.groupBy("band", "hash", "root").agg(
+        F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "band"), "node")).alias("drawn")
     )
-    open_ = stored(open_.where("low != high").select(F.col("band").alias("n"), F.col("hash").alias("h"), "other"), "open-buckets")
+    open_ = held.groupBy("band", "hash").agg(
+        F.count("*").alias("roots"), F.min("drawn")["node"].alias("other"), F.max_by("root", F.struct("size", "root")).alias("main")
+    )
+    open_ = stored(open_.where("roots > 1").select(F.col("band").alias("n"), F.col("hash").alias("h"), "other", "main"), "open-buckets")
     return stored(named.join(open_, (F.col("band") == F.col("n")) & (F.col("hash") == F.col("h"))).drop("n", "h"), "open-rows")
 
 
@@ -228,14 +232,18 @@ def differing_nibbles(x: Column) -> Column:
 
 def cross_pairs(rows: DataFrame) -> DataFrame:
     """Pairs of one bucket that belong to different groups, if their sketches do not
-    rule out that they are similar. Pairs with the first hub were compared before."""
+    rule out that they are similar. Pairs with the first hub were compared before.
+    One side is always outside the bucket's largest group, whose own nodes never meet."""
     rest = rows.where("node != hub")
-    left, right = rest.alias("l"), rest.alias("r")
-    apart = F.aggregate(
-        F.zip_with("l.sketch", "r.sketch", lambda a, b: a.bitwiseXOR(b)), F.lit(0), lambda n, x: n + differing_nibbles(x)
+    left, right = rest.where("root != main").alias("l"), rest.alias("r")
+    # A plain sum, since Spark compiles it, while functions over arrays are interpreted.
+    apart = reduce(
+        operator.add,
+        (differing_nibbles(F.get("l.sketch", F.lit(n)).bitwiseXOR(F.get("r.sketch", F.lit(n)))) for n in range(SKETCHES)),
     )
-    near = F.expr("l.band = r.band and l.hash = r.hash and l.node < r.node and l.root != r.root")
-    return left.join(right, near & (apart <= MOST_APART)).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
+    near = F.expr("l.band = r.band and l.hash = r.hash and l.root != r.root and (r.root = r.main or l.node < r.node)")
+    pair = F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")
+    return left.join(right, near & (apart <= MOST_APART)).select(*pair).distinct()
 
 
 def classes(marked: DataFrame, members: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
