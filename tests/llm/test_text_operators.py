@@ -103,6 +103,13 @@ def test_similar_texts_share_a_class(docs):
     assert found == {0: (0, 1), 1: (1, 0), 2: (0, 1), 3: (3, 0), 4: (0, 1), 5: (5, 0), 6: (6, 0), 7: (7, 0), 8: (7, 0)}
 
 
+def test_linked_nodes_find_the_smallest(spark):
+    """A long chain, a star with a large centre, and a pair."""
+    links = [(n, n + 1) for n in range(10, 40)] + [(99, n) for n in range(50, 60)] + [(3, 2)]
+    roots = {r.node: r.root for r in ngram_join.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert roots == {**dict.fromkeys(range(11, 41), 10), **dict.fromkeys([*range(51, 60), 99], 50), 3: 2}
+
+
 def test_license_notices(spark, docs):
     rows = docs(prose(1, 60) + "\nReleased under the MIT License.\n" + prose(2, 9), "Released under the licence", None, "Licensed under CC-BY-NC 4.0")
     found = license_scan.license_matches(rows, license_scan.notices(spark)).collect()

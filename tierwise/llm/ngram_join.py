@@ -144,11 +144,18 @@ def verified(pairs: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
     return stored(alike, "links")
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge down, to a node that has none itself."""
+    ends = edges.selectExpr("u as node", "1 as down", "0 as up").union(edges.selectExpr("v", "0", "1"))
+    counts = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return counts.where("down > 1 or (down = 1 and up = 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the roots: the smallest node of each
     connected group. Alternates the large-star and small-star steps, which halve the
-    depth of a group, until nothing changes. All rows of a step lie in files, so
-    that a node with very many links can be split."""
+    depth of a group, until every node points at its root. All rows of a step lie in
+    files, so that a node with very many links can be split."""
 
     def star(rows: DataFrame, larger: bool) -> DataFrame:
         least = stored(rows.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).withColumnRenamed("u", "w"), "least")
@@ -158,14 +165,10 @@ def components(links: DataFrame) -> DataFrame:
         return (moved if larger else moved.union(own)).where("u != v").distinct()
 
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = state
+    while not settled(edges):
         both = edges.union(edges.select("v", "u"))
         edges = stored(star(stored(star(both, True), "edges"), False), "edges")
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, key: str = "doc_id", text: str = "text") -> DataFrame:
