@@ -103,6 +103,16 @@ def test_similar_texts_share_a_class(docs):
     assert found == {0: (0, 1), 1: (1, 0), 2: (0, 1), 3: (3, 0), 4: (0, 1), 5: (5, 0), 6: (6, 0), 7: (7, 0), 8: (7, 0)}
 
 
+def test_every_link_of_a_group_counts(docs, monkeypatch):
+    """Texts that each change one word of the same text, in one block and in several."""
+    base = prose(1, 300).split()
+    texts = [" ".join([*base[: 7 * n], "changed", *base[7 * n + 1 :]]) for n in range(40)]
+    for block in (ngram_join.BLOCK, 600):
+        monkeypatch.setattr(ngram_join, "BLOCK", block)
+        found = ngram_join.similar_texts(docs(*texts, texts[3], prose(2, 300))).collect()
+        assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {**dict.fromkeys(range(41), (0, 39)), 41: (41, 0)}
+
+
 def test_linked_nodes_find_the_smallest(spark):
     """A long chain, a star with a large centre, and a pair."""
     links = [(n, n + 1) for n in range(10, 40)] + [(99, n) for n in range(50, 60)] + [(3, 2)]

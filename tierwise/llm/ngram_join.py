@@ -5,6 +5,9 @@ values are candidates. In each such bucket all nodes are compared with one of th
 the hub, so that a group of n near copies costs n comparisons and not n squared. Only
 where a bucket still holds nodes of different groups are those compared with each
 other, after a look at short sketches. Every link is verified on the full n-gram sets.
+
+That finds the groups, not all links inside them. To count these, every two nodes of a
+group are compared, in blocks, and only the counts leave a task.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ SKETCHES = 16
 #: A sketch has four bits of 256 MinHash values. At a similarity of 0.8, 48 of them
 #: differ on average; only 1 pair in 30,000 that is as similar differs in more than this.
 MOST_APART = 73
+#: N-grams in a block of texts whose links are counted together.
+BLOCK = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _DRAW = np.random.default_rng(5)
 _BYTE = _DRAW.integers(1, 2**63, 256, dtype=np.uint64)
@@ -173,13 +178,22 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its group)
-    and ``n_links``, the verified links that tie its text to different ones.
+    and ``n_links``, the number of different texts that are similar to its own.
 
     Texts that are similar at ``threshold`` or more get the same class: directly, or
     through others. Documents with equal n-gram sets share class and links without
     being compared. A text without words is a class of its own, and so is every row
     without an id. An empty table gives no rows.
     """
+    members, groups, grams = grouped(docs, threshold, recall, key, text)
+    counts = link_counts(groups, grams, threshold).withColumnRenamed("node", "c")
+    linked = members.join(counts, F.col("node") == F.col("c"), "left")
+    return linked.select(F.col("id").alias("doc_id"), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def grouped(docs: DataFrame, threshold: float, recall: float, key: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows as (id, node, class_id), the (node, root) rows of linked nodes without
+    the roots, and the n-gram sets of all nodes that may have links."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     marked = stored(signed(texts, bands_for(threshold, recall)), "signatures")
     known = marked.where("grams_key is not null and id is not null")
@@ -197,13 +211,60 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
     grams = stored(grams, "ngram-sets")
 
     pairs = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = verified(pairs, grams, threshold)
-    groups = components(links)
+    groups = components(verified(pairs, grams, threshold))
     for further in (other_hub_pairs, cross_pairs):
         more = verified(further(open_rows(shared, groups)), grams, threshold)
-        links = links.union(more)
         groups = components(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more.select("a", "b")))
-    return classes(marked, members, groups, links.select("a", "b").distinct())
+
+    roots = groups.withColumnRenamed("node", "g")
+    named = members.select("id", "node").join(roots, F.col("node") == F.col("g"), "left")
+    named = named.select("id", "node", F.coalesce("root", "node").alias("class_id"))
+    alone = marked.where("grams_key is null or id is null").select("id", F.lit(None).cast("long").alias("node"), F.col("id").alias("class_id"))
+    return named.union(alone), groups, grams
+
+
+def link_counts(groups: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """(node, n_links): with how many nodes of its group a node is similar.
+
+    The nodes of a group are dealt into blocks of about BLOCK n-grams, and each task
+    compares the nodes of two blocks, or of one, with each other."""
+    nodes = groups.union(groups.select("root", "root").distinct()).withColumnRenamed("node", "g")
+    sized = grams.join(nodes, F.col("node") == F.col("g")).select("root", "node", "grams")
+    groups = sized.groupBy("root").agg(F.count("*").alias("n"), F.ceil(F.sum(F.length("grams")) / (8 * BLOCK)).alias("blocks"))
+    groups = stored(groups.withColumnRenamed("root", "r"), "group-sizes")
+    dealt = sized.join(groups, F.col("root") == F.col("r")).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    # Two nodes are a group only if they are linked.
+    pairs = dealt.where("n = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    met = dealt.where("n > 2").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "grams")
+    counted = met.groupBy("root", "i", "j").applyInArrow(lambda rows: links_within(rows, threshold), "node long, n_links long")
+    return pairs.union(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
+def links_within(rows: pa.Table, threshold: float) -> pa.Table:
+    """Links of each node to the other block ``j``, or inside the block if it is ``i``
+    itself. A block may be empty."""
+    rows = rows.sort_by("block")
+    sets = [np.frombuffer(g, np.uint64) for g in rows.column("grams").to_pylist()]
+    apart = rows.column("i")[0] != rows.column("j")[0]
+    second = int(np.count_nonzero(rows.column("block").to_numpy() == rows.column("i")[0].as_py()))
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    held = np.zeros(len(codes), np.int32)
+    links = np.zeros(len(sets), np.int64)
+    for n in range(second):
+        after = second if apart else n + 1
+        if after == len(sets):
+            break
+        own = codes[starts[n] : starts[n] + sizes[n]]
+        held[own] = 1
+        both = np.add.reduceat(held[codes[starts[after] :]], starts[after:] - starts[after])
+        held[own] = 0
+        alike = both / (sizes[n] + sizes[after:] - both) >= threshold
+        links[n] += np.count_nonzero(alike)
+        links[after:] += alike
+    return pa.table({"node": rows.column("node"), "n_links": links})
 
 
 def open_rows(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -249,17 +310,9 @@ def cross_pairs(rows: DataFrame) -> DataFrame:
     return left.join(right, near & (apart <= MOST_APART)).select(*pair).distinct()
 
 
-def classes(marked: DataFrame, members: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
-    counts = links.select(F.explode(F.array("a", "b")).alias("c")).groupBy("c").agg(F.count("*").alias("n_links"))
-    roots = groups.withColumnRenamed("node", "g")
-    named = members.select("id", "node").join(roots, F.col("node") == F.col("g"), "left").join(counts, F.col("node") == F.col("c"), "left")
-    named = named.select("id", F.coalesce("root", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    alone = marked.where("grams_key is null or id is null").select("id", F.col("id").alias("class_id"), F.lit(0).alias("n_links"))
-    return named.union(alone).withColumnRenamed("id", "doc_id")
-
-
 def one_of_each(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that are similar to one with a smaller id, with all
     columns. Of repeated rows all stay or all go; rows without an id stay."""
-    spare = similar_texts(docs, threshold, key=key, text=text).where("doc_id != class_id").select(F.col("doc_id").alias("spare"))
+    members, _, _ = grouped(docs, threshold, 0.999, key, text)
+    spare = members.where("id != class_id").select(F.col("id").alias("spare"))
     return docs.join(spare, docs[key] == spare["spare"], "left_anti")
