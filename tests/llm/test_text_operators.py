@@ -83,6 +83,14 @@ def test_mixture_meets_targets(spark, docs):
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
 
 
+def test_mixture_passes_over_documents_that_do_not_fit(spark, docs):
+    """Five documents are longer than the target; short ones fill it."""
+    rows = docs(*("w " * (10 + n % 40) for n in range(1000)), *["w " * 30_000] * 5)
+    plan = mixture.mixture_plan(rows, spark.createDataFrame([("a", 1)], "source string, weight int"), share=0.14)
+    taken = mixture.mixed(rows, plan).agg(F.sum(mixture.word_count("text"))).first()[0]
+    assert 0.99 <= taken / plan.first().target <= 1
+
+
 def test_removed_documents_give_lines_back(spark, docs):
     rows = docs("A shared line here\nown one", "  a SHARED line here\t\nother text", "short\nshort", None)
     store = line_dedup.LineStore(spark, work_folder(spark, "lines"), shards=4)

@@ -77,7 +77,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size")).join(
         plan.withColumnRenamed("source", "plan_source"), F.col("source").eqNullSafe(F.col("plan_source"))
     )
-    taken = (F.col("size") * mixture.copies(F.col("doc_id"), plan)).alias("taken")
+    taken = (F.col("size") * mixture.copies(F.col("doc_id"), F.col("size"), plan)).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken)
 
 

@@ -3,7 +3,8 @@
 Every source gets a target in words. A document is first taken as many whole
 times as its expected copies allow; the rest of the target is a sample. For it,
 documents are ranked by their random odds divided by their inclusion odds, and
-the lowest ranks are taken until the source's words reach the target.
+the lowest ranks are taken until the source's words reach the target. A document that
+is too long for the words still missing is left out, and the next ranks go on.
 
 The outcome is a plan with one row per source, which decides about a document
 from its source and id alone, so that no list of documents is ever joined.
@@ -11,6 +12,8 @@ from its source and id alone, so that no list of documents is ever joined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +23,9 @@ from tierwise.llm.common import stored, text_bytes
 
 #: Ranks are summed in so many bins per source; only one bin is ordered row by row.
 BINS = 1 << 16
-#: Documents after the cut that may fill the words still missing.
+#: Documents after a cut that are tried one by one before ranks are summed again.
 FILLERS = 64
+STEPS = "array<struct<first: double, last: double, most: double>>"
 
 
 @F.arrow_udf(LongType())
@@ -65,8 +69,8 @@ def mixture_plan(
     key: str = "doc_id", source: str = "source", text: str = "text",
 ) -> DataFrame:
     """How to mix ``docs``: per source its ``source_size``, ``target``, ``whole``
-    copies of every document, the ``chance`` of one more, and which ranks get it:
-    those up to ``cut``, and the ``fillers``.
+    copies of every document, the ``chance`` of one more, and the ``steps`` that say who
+    gets it: ranks from ``first`` to ``last`` with at most ``most`` words.
 
     ``weights`` has one row per source (source, weight > 0); null is a source of its
     own. A null text has no words. Rows that share a key share their draw. An empty
@@ -87,52 +91,79 @@ def mixture_plan(
         F.col("source").alias("s"), "chance", (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest")
     )
     ranked = rows.where("size > 0").join(drawn, F.col("source").eqNullSafe(F.col("s"))).select(
-        "source", "size", "rest", pareto_rank(F.col("id"), F.col("chance"), seed).alias("rank")
-    ).withColumn("bin", F.floor(F.col("rank") * BINS))
+        "source", "size", pareto_rank(F.col("id"), F.col("chance"), seed).alias("rank")
+    )
+    ranked = stored(ranked.withColumn("bin", F.floor(F.col("rank") * BINS)), "mixture-ranks")
+    state = drawn.select("s", F.col("rest").alias("gap"), F.lit(0.0).alias("after"), F.array().cast(STEPS).alias("steps"))
+    state, done = stored(state, "mixture-steps"), []
+    while not state.isEmpty():
+        state = stored(next_steps(ranked, state), "mixture-steps")
+        done.append(state.where("after is null or gap < 1").select("s", "steps"))
+        state = state.where("after is not null and gap >= 1")
+    steps = reduce(DataFrame.union, done, state.select("s", "steps"))
+    plan = targets.join(steps, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+    return stored(plan, "mixture-plan")
+
+
+def next_steps(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """Fill the ``gap`` of every source from the ranks behind ``after``: in one step up
+    to the first document that does not fit, then by single ones of those that follow.
+    ``after`` is null where no document is left to try."""
+    fitting = ranked.join(F.broadcast(state.drop("steps")), F.col("source").eqNullSafe(F.col("s")))
+    fitting = fitting.where((F.col("rank") > F.col("after")) & (F.col("size") <= F.col("gap"))).select("source", "size", "rank", "bin", "gap")
     by_bin = Window.partitionBy("source").orderBy("bin")
-    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.count("*").alias("n"), F.first("rest").alias("rest"))
-    bins = bins.withColumn("after", F.sum("words").over(by_bin)).withColumn("open", F.col("after") > F.col("rest"))
+    bins = fitting.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.count("*").alias("n"), F.first("gap").alias("gap"))
+    bins = bins.withColumn("total", F.sum("words").over(by_bin)).withColumn("open", F.col("total") > F.col("gap"))
     passed = F.sum(F.when(F.col("open"), F.col("n")).otherwise(0)).over(by_bin) - F.col("n")
-    # From the bin in which the target is reached on, as many bins as hold the fillers.
-    edge = bins.withColumn("passed", passed).withColumn("first", F.min(F.when(F.col("open"), F.col("bin"))).over(Window.partitionBy("source")))
+    # From the bin in which the gap is filled on, as many bins as hold the fillers.
+    edge = bins.withColumn("passed", passed).withColumn("start", F.min(F.when(F.col("open"), F.col("bin"))).over(Window.partitionBy("source")))
     edge = edge.where(F.col("open") & (F.col("passed") < FILLERS))
-    edge = edge.select(F.col("source").alias("s"), F.col("bin").alias("b"), (F.col("after") - F.col("words")).alias("below"), "first")
-    near = ranked.join(edge, F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") == F.col("b")))
+    edge = edge.select(F.col("source").alias("e"), F.col("bin").alias("b"), (F.col("total") - F.col("words")).alias("below"), "start")
+    near = fitting.join(edge, F.col("source").eqNullSafe(F.col("e")) & (F.col("bin") == F.col("b")))
+    # Rows of equal rank are taken together.
+    near = near.groupBy("source", "rank").agg(
+        F.sum("size").alias("size"), F.first("gap").alias("gap"), F.first("below").alias("below"), F.first("start").alias("start")
+    )
     by_rank = Window.partitionBy("source").orderBy("rank")
-    start = F.min("below").over(Window.partitionBy("source"))
-    near = near.withColumn("total", start + F.sum("size").over(by_rank)).withColumn("fits", F.col("total") <= F.col("rest"))
+    below = F.min("below").over(Window.partitionBy("source"))
+    near = near.withColumn("below", below).withColumn("total", F.col("below") + F.sum("size").over(by_rank))
+    near = near.withColumn("fits", F.col("total") <= F.col("gap"))
     near = near.withColumn("place", F.sum(F.when(F.col("fits"), 0).otherwise(1)).over(by_rank))
     ends = near.where(F.col("fits") | (F.col("place") <= FILLERS)).groupBy("source").agg(
-        F.max(F.when(F.col("fits"), F.col("rank"))).alias("in_bin"),
-        F.min("first").alias("first"),
-        F.first("rest").alias("rest"),
-        F.coalesce(F.max(F.when(F.col("fits"), F.col("total"))), F.min("below")).alias("reached"),
+        F.greatest(F.max(F.when(F.col("fits"), F.col("rank"))), F.min("start") / BINS).alias("cut"),
+        F.max("rank").alias("tried"),
+        (F.first("gap") - F.coalesce(F.max(F.when(F.col("fits"), F.col("total"))), F.min("below"))).alias("left"),
         F.array_sort(F.collect_list(F.when(~F.col("fits"), F.struct("rank", "size")))).alias("next"),
     )
     fill = F.aggregate(
         "next",
-        F.struct((F.col("rest") - F.col("reached")).alias("gap"), F.array().cast("array<double>").alias("ranks")),
+        F.struct(F.col("left").alias("gap"), F.array().cast("array<double>").alias("ranks")),
         lambda acc, doc: F.when(
             doc["size"] <= acc["gap"],
             F.struct((acc["gap"] - doc["size"]).alias("gap"), F.concat(acc["ranks"], F.array(doc["rank"])).alias("ranks")),
         ).otherwise(acc),
     )
-    cut = F.greatest(F.col("in_bin"), F.col("first") / BINS)
-    ends = ends.select(F.col("source").alias("s"), cut.alias("cut"), fill["ranks"].alias("fillers"))
-    plan = targets.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
-    return stored(plan, "mixture-plan")
+    ends = ends.select("source", "cut", "tried", fill.alias("fill"))
+    step = lambda first, last: F.struct(first.alias("first"), last.alias("last"), F.col("most"))
+    # Without a cut, all that is left fits.
+    bulk = F.array(step(F.col("after"), F.coalesce("cut", F.lit(1.0))))
+    single = F.coalesce(F.transform("fill.ranks", lambda rank: step(rank, rank)), F.array().cast(STEPS))
+    return state.withColumnRenamed("gap", "most").join(ends, F.col("s").eqNullSafe(F.col("source")), "left").select(
+        "s", F.coalesce("fill.gap", "most").alias("gap"), F.col("tried").alias("after"), F.concat("steps", bulk, single).cast(STEPS).alias("steps")
+    )
 
 
-def copies(key: Column, plan: DataFrame, seed: int = 7) -> Column:
-    """Copies of a document, given its key and its source's plan row. A source that
-    its sample exhausts has no cut: every document gets the extra copy."""
+def copies(key: Column, size: Column, plan: DataFrame, seed: int = 7) -> Column:
+    """Copies of a document, given its key, its words and its source's plan row."""
     rank = pareto_rank(key, plan["chance"], seed)
-    extra = plan["cut"].isNull() | (rank <= plan["cut"]) | F.array_contains(plan["fillers"], rank)
-    return plan["whole"] + F.when((plan["chance"] > 0) & extra, 1).otherwise(0)
+    own = F.filter(plan["steps"], lambda s: (rank > s["first"]) & (rank <= s["last"]) | (rank == s["last"]))
+    return plan["whole"] + F.when((plan["chance"] > 0) & (size <= F.get(own, F.lit(0))["most"]), 1).otherwise(0)
 
 
-def mixed(docs: DataFrame, plan: DataFrame, seed: int = 7, key: str = "doc_id", source: str = "source") -> DataFrame:
+def mixed(
+    docs: DataFrame, plan: DataFrame, seed: int = 7, key: str = "doc_id", source: str = "source", text: str = "text"
+) -> DataFrame:
     """``docs`` as the plan mixes them: each row as often as it is taken."""
     taken = docs.join(plan, docs[source].eqNullSafe(plan["source"]))
-    times = F.explode(F.sequence(F.lit(1), copies(docs[key], plan, seed).cast("int")))
-    return taken.where(copies(docs[key], plan, seed) > 0).select(*(docs[c] for c in docs.columns), times.alias("copy")).drop("copy")
+    times = copies(docs[key], word_count(docs[text]), plan, seed).cast("int")
+    return taken.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(1), times)).alias("copy")).drop("copy")
