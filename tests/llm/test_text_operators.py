@@ -134,6 +134,20 @@ def test_license_notices(spark, docs):
     assert {(r.doc_id, r.template_id) for r in found} == {(0, "MIT"), (3, "CC-BY-NC-4.0")}
 
 
+def test_license_headers_and_short_notices(spark, docs):
+    gpl = """This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU {}General Public License as published by
+        the Free Software Foundation, either version {} of the License, or
+        (at your option) any later version."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal"""
+    rows = docs(gpl.format("", 3), gpl.format("", 2), gpl.format("Lesser ", 3), mit, "(c) A. All rights reserved.", "all rights", "overall rights reserved")
+    found = license_scan.license_matches(rows, license_scan.notices(spark)).collect()
+    assert sorted((r.doc_id, r.template_id) for r in found) == [
+        (0, "GPL-3.0"), (1, "GPL-2.0"), (2, "LGPL-3.0"), (3, "MIT"), (4, "LicenseRef-All-Rights-Reserved"),
+    ]
+
+
 def test_toxicity_on_unseen_texts():
     bad = ["nastyword", "vileword"]
     texts = [(prose(n, 30) + (f" {bad[n % 2]} " if n % 4 == 0 else " ") + prose(-n, 9)).encode() for n in range(1, 1200)]

@@ -9,6 +9,9 @@ A window has at most 4 shingles. If one of them belongs to a template, each band
 agrees with probability 1/4 or more, so 16 bands miss it once in 100 times, and every
 shingle lies in two windows. A template of 8 words or more shares whole windows with
 its copies, which always agree.
+
+A template of fewer than SHINGLE words is one shingle of its own length. It is looked
+up in every text, without bands.
 """
 
 from __future__ import annotations
@@ -25,20 +28,63 @@ BANDS = 16
 #: Template windows go to every executor, so their number is checked.
 MAX_TEMPLATE_WORDS = 500_000
 
-#: Notices that put a text under a licence, by SPDX identifier.
-NOTICES: Mapping[str, str] = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+#: What texts under a licence hold, by SPDX identifier: short notices, the standard
+#: header of source files, and a passage that opens the licence itself, so that the
+#: whole licence is found, and also one that is cut off. Passages are short enough to
+#: tell versions and sister licences apart; only the whole text of GPL-3.0, which names
+#: the lesser licence, also counts as LGPL-3.0.
+NOTICES: Mapping[str, tuple[str, ...]] = {
+    "AGPL-3.0": (
+        "terms of the GNU Affero General Public License as published by the Free",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"),
+    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
+    "CC0-1.0": ("The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights",),
+    "GPL-2.0": (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3.",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License",
+        "The GNU General Public License is a free, copyleft license",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL-2.1": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    ),
+    "LGPL-3.0": (
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    ),
+    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
+    "MIT": (
+        "Released under the MIT License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0 1. Definitions",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "template_id string, text string")
+    rows = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    return spark.createDataFrame(rows, "template_id string, text string")
 
 
 def words(text: Column) -> Column:
@@ -77,11 +123,12 @@ def license_matches(
     docs: DataFrame, templates: DataFrame, containment: float = 0.8, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(doc_id, template_id, containment): the templates that a document holds, and
-    which part of their shingles. Texts and templates of fewer than five words, null
-    texts and rows without an id have no match. Rows that repeat an id count once,
-    with the best of them."""
-    named = templates.select("template_id", words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    size = named.agg(F.sum(F.size("words"))).first()[0] or 0
+    which part of their shingles. A template may have several texts; the best counts.
+    Templates without words, null texts and rows without an id have no match. Rows that
+    repeat an id count once, with the best of them."""
+    every = templates.select("template_id", words(F.col("text")).alias("words"))
+    named = every.where(F.size("words") >= SHINGLE)
+    size = every.agg(F.sum(F.size("words"))).first()[0] or 0
     if size > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates have {size} words; scan for at most {MAX_TEMPLATE_WORDS} at a time")
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
@@ -92,8 +139,13 @@ def license_matches(
     # The plain text is built before the join: inside the filter it would be built anew
     # for every shingle.
     plain = F.concat(F.lit(" "), F.array_join(words(F.col("text")), " "), F.lit(" "))
-    held = rows.select("doc_id", plain.alias("plain")).join(found.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"))
+    plain = rows.select("doc_id", plain.alias("plain"))
+    held = plain.join(found.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"))
     present = F.filter("wanted", lambda shingle: F.contains(F.col("plain"), F.concat(F.lit(" "), shingle, F.lit(" "))))
     share = F.size(present) / F.size("wanted")
     matches = held.select("doc_id", "template_id", share.alias("containment")).where(F.col("containment") >= containment)
+    brief = every.where(F.size("words").between(1, SHINGLE - 1))
+    brief = brief.select("template_id", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("phrase"))
+    whole = plain.join(F.broadcast(brief), F.contains("plain", "phrase")).select("doc_id", "template_id", F.lit(1.0).alias("containment"))
+    matches = matches.union(whole)
     return matches.groupBy("doc_id", "template_id").agg(F.max("containment").alias("containment"))
