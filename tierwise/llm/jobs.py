@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tierwise.llm import (
     decontamination,
+    hard_negatives,
     license_scan,
     line_dedup,
     mixture,
     ngram_join,
     rule_ledger,
+    secret_scan,
     token_store,
     toxicity,
+    whitening,
 )
 from tierwise.llm.common import stored, work_folder
 
@@ -128,3 +131,29 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Find the licence notices that documents carry."""
     return license_scan.license_matches(table(spark, folder, "documents"), license_scan.notices(spark))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, against all. A seventh of the labels
+    is moved on by one, as the classes of a retrieval set overlap at their edges."""
+    rows, moved = table(spark, folder, "embeddings"), F.col("vec_id") % 7 == 0
+    label = F.when(moved, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", label), is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the secrets in every document, and count those of the general kinds."""
+    docs = table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    general = ("assign", "access", "hex")
+    of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    return docs.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in general),
+        F.sha2(secret_scan.span_list(of(*general)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("found")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project every vector on the four leading components, at unit variance."""
+    return whitening.whitened_embeddings(table(spark, folder, "embeddings"), count=4)
