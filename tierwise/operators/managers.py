@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.config import UNASSIGNED_MANAGER, ScoringConfig
@@ -32,18 +32,21 @@ def assigned_managers(customers: DataFrame, decoded_partners: DataFrame) -> Data
     return customers.select("partner_id").join(own, "partner_id", "left")
 
 
-def last_order_seller(rolled: DataFrame) -> DataFrame:
-    """The seller on each account's latest order, NULL included.
+def latest_order() -> Column:
+    """Aggregate: id, time and seller of a group's latest order, a NULL seller included.
 
     Equal times go to the lowest order id. ``max_by`` aggregates partially, so
     an account holding a third of all orders still reduces map-side.
     """
-    latest = rolled.groupBy("account_id").agg(
-        F.max_by(
-            F.struct("order_id", "date_order", "seller_name"),
-            F.struct(F.col("date_order"), -F.col("order_id")),
-        ).alias("last")
+    return F.max_by(
+        F.struct("order_id", "date_order", "seller_name"),
+        F.struct(F.col("date_order"), -F.col("order_id")),
     )
+
+
+def last_order_seller(rolled: DataFrame) -> DataFrame:
+    """The seller on each account's latest order, NULL included."""
+    latest = rolled.groupBy("account_id").agg(latest_order().alias("last"))
     return latest.select(
         "account_id",
         F.col("last.order_id").alias("order_id"),
@@ -52,11 +55,18 @@ def last_order_seller(rolled: DataFrame) -> DataFrame:
     )
 
 
+def resolved_manager(assigned: Column, last_seller: Column) -> Column:
+    """Assigned manager, else the seller of the account's latest order, else
+    ``Sin asignar``. Empty names count as missing; others stay exactly as stored."""
+    return F.coalesce(
+        F.nullif(assigned, F.lit("")), F.nullif(last_seller, F.lit("")), F.lit(UNASSIGNED_MANAGER)
+    )
+
+
 def resolve_managers(
     customers: DataFrame, assigned: DataFrame, last_seller: DataFrame
 ) -> DataFrame:
-    """Assigned manager, else the seller of the account's latest order, else
-    ``Sin asignar``. Empty names count as missing; others stay exactly as stored."""
+    """The :func:`resolved_manager` of every roster customer."""
     sellers = last_seller.select(
         F.col("account_id").alias("partner_id"), F.col("seller_name").alias("_seller")
     )
@@ -64,14 +74,7 @@ def resolve_managers(
         customers.select("partner_id")
         .join(assigned, "partner_id", "left")
         .join(sellers, "partner_id", "left")
-        .select(
-            "partner_id",
-            F.coalesce(
-                F.nullif(F.col("am_name"), F.lit("")),
-                F.nullif(F.col("_seller"), F.lit("")),
-                F.lit(UNASSIGNED_MANAGER),
-            ).alias("am_name"),
-        )
+        .select("partner_id", resolved_manager(F.col("am_name"), F.col("_seller")).alias("am_name"))
     )
 
 

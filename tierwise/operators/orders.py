@@ -45,7 +45,9 @@ def confirmed_orders(
     (midnight) to the end of ``as_of``, one row per order.
 
     Export pages overlap, so the same order can arrive several times with equal
-    values; one copy is kept. Orders without a partner stay.
+    values; one copy is kept. Copies are equal in every column, so a plain distinct
+    finds them by hashing, and later filters on any column still reach the scan.
+    Orders without a partner stay.
     """
     in_scope = (
         F.col("state").isin(list(config.confirmed_states))
@@ -53,7 +55,7 @@ def confirmed_orders(
         & (F.col("date_order") >= day_start(as_of, -lookback_days))
         & (F.col("date_order") < next_day_start(as_of))
     )
-    return orders.where(in_scope).select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
+    return orders.where(in_scope).select(*ORDER_COLUMNS).distinct()
 
 
 def decode_relations(partners: DataFrame) -> DataFrame:
@@ -84,57 +86,6 @@ def roll_up_accounts(orders: DataFrame, decoded_partners: DataFrame) -> DataFram
     )
 
 
-def latest_rates(rates: DataFrame, as_of: date, config: ScoringConfig) -> DataFrame:
-    """The last rate per currency dated on or before ``as_of``, across the order
-    companies; same-date ties go to the highest ``rate_id``. A NULL or zero rate
-    becomes 1.0 with no fallback to an older one."""
-    scoped = rates.where(
-        F.col("company_id").isin(list(config.order_companies)) & (F.col("rate_date") <= F.lit(as_of))
-    )
-    top = scoped.groupBy("currency_id").agg(
-        F.max_by(
-            F.struct("rate_id", "rate_date", "rate"), F.struct("rate_date", "rate_id")
-        ).alias("top")
-    )
-    return top.select(
-        "currency_id",
-        F.col("top.rate_id").alias("rate_id"),
-        F.col("top.rate_date").alias("rate_date"),
-        F.coalesce(F.nullif(F.col("top.rate"), F.lit(0.0)), F.lit(1.0)).alias("rate"),
-    )
-
-
-def base_rate(currencies: DataFrame, latest: DataFrame, config: ScoringConfig) -> DataFrame:
-    """One row: the latest rate of the reporting currency (lowest id if the code
-    repeats), 1.0 when the currency or its rate is missing."""
-    reporting = currencies.where(F.col("code") == F.lit(config.reporting_currency)).agg(
-        F.min("currency_id").alias("currency_id")
-    )
-    return reporting.join(latest, "currency_id", "left").select(
-        F.coalesce(F.col("rate"), F.lit(1.0)).alias("base_rate")
-    )
-
-
-def convert_currency(orders: DataFrame, latest: DataFrame, base: DataFrame) -> DataFrame:
-    """Add ``amount_gtq = amount_untaxed * base_rate / source_rate``.
-
-    One latest rate prices all history; the order's date and company play no
-    part. A currency that is NULL or has no rate counts as 1.0. The rate table
-    has one row per currency, so it is broadcast; the base rate is a scalar
-    subquery evaluated once.
-    """
-    source = latest.select("currency_id", F.col("rate").alias("_source_rate"))
-    base_value = base.select("base_rate").scalar()
-    return (
-        orders.join(F.broadcast(source), "currency_id", "left")
-        .withColumn(
-            "amount_gtq",
-            F.col("amount_untaxed") * base_value / F.coalesce(F.col("_source_rate"), F.lit(1.0)),
-        )
-        .drop("_source_rate")
-    )
-
-
 def roster_accounts(decoded_partners: DataFrame, customers: DataFrame) -> DataFrame:
     """Per ordering partner the account that its orders count for, and the account's
     segment; only accounts with a segment. Roster ids that are no known partner
@@ -150,29 +101,16 @@ def roster_accounts(decoded_partners: DataFrame, customers: DataFrame) -> DataFr
     return accounts.join(segments.select(F.col("partner_id").alias("account_id"), "segment"), "account_id")
 
 
-def attach_segment(rolled: DataFrame, customers: DataFrame) -> DataFrame:
-    """Tag orders with the account's roster segment; drop orders whose account
-    has no roster row or a NULL segment. Unconfigured segments stay."""
-    segments = customers.select(F.col("partner_id").alias("account_id"), "segment")
-    return rolled.join(segments, "account_id", "inner").where(F.col("segment").isNotNull())
+def credit_orders(confirmed: DataFrame, decoded_partners: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every in-scope order with the roster account it counts for (``account_id``) and
+    that account's segment; both NULL where no account with a segment gets it."""
+    return confirmed.join(roster_accounts(decoded_partners, customers), "partner_id", "left")
 
 
-def order_facts(
-    confirmed: DataFrame,
-    decoded_partners: DataFrame,
-    latest: DataFrame,
-    base: DataFrame,
-    customers: DataFrame,
-) -> DataFrame:
-    """One row per in-scope order: account, time, GTQ amount and segment."""
-    tagged = confirmed.join(roster_accounts(decoded_partners, customers), "partner_id")
-    return convert_currency(tagged, latest, base).select(
-        "order_id",
-        F.col("account_id").alias("partner_id"),
-        F.col("date_order").alias("order_date"),
-        "amount_gtq",
-        "segment",
-    )
+def attach_segment(confirmed: DataFrame, decoded_partners: DataFrame, customers: DataFrame) -> DataFrame:
+    """In-scope orders tagged with their account and its roster segment; orders whose
+    account has no roster row or a NULL segment are dropped. Unconfigured segments stay."""
+    return credit_orders(confirmed, decoded_partners, customers).where(F.col("account_id").isNotNull())
 
 
 def segment_window_orders(facts: DataFrame, rules: DataFrame, as_of: date) -> DataFrame:
@@ -255,8 +193,10 @@ def dated_extract(confirmed: DataFrame, dates, lookback_days: int) -> DataFrame:
     )
 
 
-def latest_rates_by_date(rates: DataFrame, dates, config: ScoringConfig) -> DataFrame:
-    """:func:`latest_rates` for every run date at once, keyed by ``snapshot_date``."""
+def latest_rates(rates: DataFrame, dates, config: ScoringConfig) -> DataFrame:
+    """Per run date (``snapshot_date``) the last rate of each currency dated on or before
+    it, across the order companies; same-date ties go to the highest ``rate_id``. A NULL
+    or zero rate becomes 1.0 with no fallback to an older one."""
     scoped = rates.where(F.col("company_id").isin(list(config.order_companies))).withColumn(
         "snapshot_date",
         F.explode(F.filter(run_dates_column(dates), lambda d: F.col("rate_date") <= d)),
@@ -275,11 +215,9 @@ def latest_rates_by_date(rates: DataFrame, dates, config: ScoringConfig) -> Data
     )
 
 
-def base_rates_by_date(
-    currencies: DataFrame, latest: DataFrame, dates, config: ScoringConfig
-) -> DataFrame:
-    """One row per run date: the reporting currency's latest rate, 1.0 when the
-    currency or its rate is missing."""
+def base_rate(currencies: DataFrame, latest: DataFrame, dates, config: ScoringConfig) -> DataFrame:
+    """One row per run date: the reporting currency's latest rate (lowest id if the code
+    repeats), 1.0 when the currency or its rate is missing."""
     spark = currencies.sparkSession
     days = spark.range(1).select(F.explode(run_dates_column(dates)).alias("snapshot_date"))
     reporting_id = (
@@ -295,10 +233,12 @@ def base_rates_by_date(
     )
 
 
-def convert_currency_by_date(orders: DataFrame, latest: DataFrame, base: DataFrame) -> DataFrame:
-    """:func:`convert_currency` for date-tagged orders: the rates of the order's
-    run date. Both rate tables hold one row per run date and currency at most,
-    so they are broadcast."""
+def convert_currency(orders: DataFrame, latest: DataFrame, base: DataFrame) -> DataFrame:
+    """Add ``amount_gtq = amount_untaxed * base_rate / source_rate`` to date-tagged orders.
+
+    The rates of the order's run date price all history; the order's own date and company
+    play no part. A currency that is NULL or has no rate counts as 1.0. Both rate tables
+    hold one row per run date and currency at most, so they are broadcast."""
     source = latest.select(
         F.col("snapshot_date").alias("_src_date"),
         F.col("currency_id").alias("_src_currency"),

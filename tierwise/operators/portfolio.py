@@ -19,6 +19,7 @@ from tierwise.functions.formatting import format_amount, share_pct
 from tierwise.functions.temporal import day_start, next_day_start, recency_days
 from tierwise.operators.history import order_by_count, order_tiers
 from tierwise.operators.ranking import ordered_positions
+from tierwise.sources.storage import materialize
 
 # Exact sums of double amounts, independent of the order of addition.
 _EXACT_SUM_TYPE = "decimal(38,18)"
@@ -36,19 +37,22 @@ def period_orders(facts: DataFrame, date_from: date, date_to: date) -> DataFrame
     )
 
 
+def _period_totals(inside: F.Column | None = None) -> list[F.Column]:
+    """Aggregates of period orders; ``inside`` picks them where others are grouped too.
+    Order facts hold each order once, so counting rows counts orders."""
+    own = (lambda c: c) if inside is None else (lambda c: F.when(inside, c))
+    return [
+        F.sum(own(F.col("amount_gtq").cast(_EXACT_SUM_TYPE))).cast("double").alias("M_periodo"),
+        F.count(own(F.lit(1))).cast("bigint").alias("F_periodo"),
+        F.max(own(F.col("order_date"))).alias("last_order"),
+    ]
+
+
 def period_metrics(period: DataFrame, date_to: date) -> DataFrame:
     """Per account with a period order: spend, distinct orders and whole days
     from the last one to ``date_to`` midnight (floored)."""
-    grouped = period.groupBy("partner_id").agg(
-        exact_sum("amount_gtq").alias("M_periodo"),
-        F.count_distinct("order_id").alias("F_periodo"),
-        F.max("order_date").alias("_last"),
-    )
-    return grouped.select(
-        "partner_id",
-        "M_periodo",
-        F.col("F_periodo").cast("bigint").alias("F_periodo"),
-        recency_days(date_to, "_last").alias("R_periodo"),
+    return period.groupBy("partner_id").agg(*_period_totals()).select(
+        "partner_id", "M_periodo", "F_periodo", recency_days(date_to, "last_order").alias("R_periodo")
     )
 
 
@@ -63,26 +67,27 @@ def attach_period_metrics(
     """Add M_periodo, F_periodo and R_periodo to the compared snapshot.
 
     Customers without a period order get 0, 0 and the days from the earliest
-    order date of the whole fact table to ``date_to``.
+    order date of the whole fact table to ``date_to``. One pass over the orders gives
+    both: it leaves one row per account, which is kept for the join and the minimum.
     """
-    metrics = period_metrics(period_orders(facts, date_from, date_to), date_to).select(
-        F.col("partner_id").alias("_period_partner_id"),
-        F.col("M_periodo").alias("_m"),
-        F.col("F_periodo").alias("_f"),
-        F.col("R_periodo").alias("_r"),
+    inside = (F.col("order_date") >= day_start(date_from)) & (F.col("order_date") < next_day_start(date_to))
+    accounts = materialize(
+        facts.groupBy(F.col("partner_id").alias("_period_partner_id")).agg(
+            F.min("order_date").alias("first_order"), *_period_totals(inside)
+        )
     )
     first_day = F.coalesce(
-        facts.agg(F.to_date(F.min("order_date"))).scalar(),
+        accounts.agg(F.to_date(F.min("first_order"))).scalar(),
         F.lit(today - timedelta(days=config.empty_lookback_days)),
     )
-    joined = compared.join(metrics, F.col("partner_id") == F.col("_period_partner_id"), "left")
+    joined = compared.join(accounts, F.col("partner_id") == F.col("_period_partner_id"), "left")
     return joined.select(
         *compared.columns,
-        F.coalesce(F.col("_m"), F.lit(0.0)).alias("M_periodo"),
-        F.coalesce(F.col("_f"), F.lit(0).cast("bigint")).alias("F_periodo"),
-        F.coalesce(F.col("_r"), F.datediff(F.lit(date_to), first_day).cast("bigint")).alias(
-            "R_periodo"
-        ),
+        F.coalesce(F.col("M_periodo"), F.lit(0.0)).alias("M_periodo"),
+        F.coalesce(F.col("F_periodo"), F.lit(0).cast("bigint")).alias("F_periodo"),
+        F.coalesce(
+            recency_days(date_to, "last_order"), F.datediff(F.lit(date_to), first_day).cast("bigint")
+        ).alias("R_periodo"),
     )
 
 

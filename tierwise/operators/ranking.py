@@ -177,8 +177,12 @@ def exact_quantiles(
         rem = (F.lit(q.numerator) * (F.col("n") - F.lit(1))) % F.lit(q.denominator)
         x0 = F.col(f"_x0_{i}")
         x1 = F.coalesce(F.col(f"_x1_{i}"), x0)
-        numerator = x0 * F.lit(q.denominator) + rem * (x1 - x0)
-        value = numerator.cast("double") / (F.lit(float(q.denominator)) * F.col("_scale"))
+        step = rem * (x1 - x0)
+        numerator = x0 * F.lit(q.denominator) + step
+        # A quantile that is one of the values is divided as that value is.
+        value = F.when(step == 0, x0.cast("double") / F.col("_scale")).otherwise(
+            numerator.cast("double") / (F.lit(float(q.denominator)) * F.col("_scale"))
+        )
         rows.append(F.struct(F.lit(level).alias("level"), value.alias("value")))
     return picked.select(*keys, "n", F.explode(F.array(*rows)).alias("_q")).select(
         *keys, F.col("_q.level").alias("level"), F.col("_q.value").alias("value"), "n"

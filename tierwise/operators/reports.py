@@ -157,10 +157,10 @@ def consecutive_gaps(
     Orders are ordered by ``ts`` then ``tiebreak``; each consecutive pair gives
     one gap (equal times give 0). A plain ``lag`` over the account would put a
     distributor's whole order book into one task, so the work is split by time:
-    ``lag`` runs inside (account, minute) slices, and the first order of a
-    slice is paired with the last order of the account's previous non-empty
-    slice, found from one summary row per slice (at most one per minute of the
-    extract for any account).
+    ``lag`` runs inside (account, minute) slices. The gaps between slices, from the
+    last order of one to the first of the account's next, come from one summary row
+    per slice (at most one per minute of the extract for any account). An account has
+    one segment.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
@@ -171,25 +171,16 @@ def consecutive_gaps(
         F.col("segment"),
     ).withColumn("_slice", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
     inside = Window.partitionBy("_k", "_slice").orderBy("_t", "_tb")
-    with_prev = rows.withColumn("_prev_t", F.lag("_t").over(inside))
+    within = rows.select("_k", "segment", (F.col("_t") - F.lag("_t").over(inside)).alias("gap_us"))
     slices = rows.groupBy("_k", "_slice").agg(
-        F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t")
+        F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"), F.first("segment").alias("segment")
     )
     previous_slice = Window.partitionBy("_k").orderBy("_slice")
-    bridges = slices.select(
-        F.col("_k").alias("_bk"),
-        F.col("_slice").alias("_bslice"),
-        F.lag("_last_t").over(previous_slice).alias("_bridge_t"),
-    )
-    joined = with_prev.join(
-        bridges,
-        (F.col("_k") == F.col("_bk")) & (F.col("_slice") == F.col("_bslice")),
-        "left",
-    )
-    prev = F.coalesce(F.col("_prev_t"), F.col("_bridge_t"))
-    return joined.where(prev.isNotNull()).select(
-        F.col("_k").alias(key), "segment", (F.col("_t") - prev).alias("gap_us")
+    between = slices.select(
+        "_k", "segment", (F.col("_first_t") - F.lag("_last_t").over(previous_slice)).alias("gap_us")
     )
+    gaps = within.unionByName(between).where(F.col("gap_us").isNotNull())
+    return gaps.select(F.col("_k").alias(key), "segment", "gap_us")
 
 
 def purchase_cycle(facts: DataFrame, rules: DataFrame, q: float = 0.9) -> DataFrame:

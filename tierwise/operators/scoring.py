@@ -11,43 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.config import UNASSIGNED_MANAGER, ScoringConfig
+from tierwise.config import ScoringConfig
 from tierwise.functions.scoring import assign_tier, is_frequent, is_recent, score_bucket
 from tierwise.functions.temporal import recency_days
+from tierwise.operators.managers import latest_order, resolved_manager
 from tierwise.operators.ranking import exact_quantiles, join_rank, rank_table, tie_averaged_pct
 
 
 def money_units(amount: str, scale: int) -> F.Column:
-    """An amount in whole 1/scale units, halves rounded up."""
+    """An amount in whole 1/scale units, halves rounded up. Each order is rounded before
+    summing, so totals are exact and equal spends tie whatever the order of addition."""
     return F.floor(F.col(amount) * F.lit(float(scale)) + F.lit(0.5)).cast("bigint")
 
 
-def customer_rfm(window_orders: DataFrame, as_of: date, config: ScoringConfig) -> DataFrame:
-    """Per customer with a window order: last order, whole days since it, order
-    count and spend.
-
-    Each order's amount is rounded to 1/money_scale before summing, so totals
-    are exact integers (``M_units``) and equal spends tie whatever the order of
-    addition. Orders are unique per ``order_id`` upstream, so a plain count is
-    the distinct order count and stays fully map-side aggregable.
-    """
-    scale = config.money_scale
-    grouped = window_orders.groupBy("partner_id", "segment").agg(
-        F.max("order_date").alias("last_order"),
-        F.count(F.lit(1)).alias("F"),
-        F.sum(money_units("amount_gtq", scale)).alias("M_units"),
-    )
-    return grouped.select(
-        "partner_id",
-        "segment",
-        "last_order",
-        recency_days(as_of, "last_order").alias("R_days"),
-        F.col("F").cast("bigint").alias("F"),
-        (F.col("M_units").cast("double") / F.lit(float(scale))).alias("M_gtq"),
-        F.col("M_units").cast("bigint").alias("M_units"),
-    )
-
-
 def account_orders(roster_orders: DataFrame, rules: DataFrame) -> DataFrame:
     """Orders of roster accounts (carrying the account's segment) with the
     segment's lookback, NULL for unconfigured or missing segments. The rules
@@ -60,8 +36,7 @@ def account_activity(orders: DataFrame, config: ScoringConfig) -> DataFrame:
     """One pass over an account's orders for everything scoring needs from them.
 
     Per run date and account: the seller on the latest order of the whole
-    extract (equal times go to the lowest order id, a NULL seller is kept), and
-    within the segment's own lookback before the run date the last order time,
+    extract, and within the segment's own lookback before the run date the last order time,
     order count and spend in whole 1/money_scale units. A single partially
     aggregated ``groupBy`` serves both, so an account holding a third of all
     orders is reduced map-side.
@@ -70,10 +45,7 @@ def account_activity(orders: DataFrame, config: ScoringConfig) -> DataFrame:
     cutoff = F.date_sub(run_day, F.col("window_days")).cast("timestamp_ntz")
     in_window = F.col("window_days").isNotNull() & (F.col("date_order") >= cutoff)
     grouped = orders.groupBy("snapshot_date", "account_id").agg(
-        F.max_by(
-            F.struct("order_id", "date_order", "seller_name"),
-            F.struct(F.col("date_order"), -F.col("order_id")),
-        ).alias("last"),
+        latest_order().alias("last"),
         F.max(F.when(in_window, F.col("date_order"))).alias("last_order"),
         F.count_if(in_window).alias("F"),
         F.sum(F.when(in_window, money_units("amount_gtq", config.money_scale))).alias("M_units"),
@@ -174,11 +146,7 @@ def customer_base(
         .join(own, F.col("partner_id") == F.col("_assigned_partner_id"), "left")
     )
     active = F.coalesce(F.col("_f"), F.lit(0)) > 0
-    am_name = F.coalesce(
-        F.nullif(F.col("_assigned"), F.lit("")),
-        F.nullif(F.col("_seller"), F.lit("")),
-        F.lit(UNASSIGNED_MANAGER),
-    )
+    am_name = resolved_manager(F.col("_assigned"), F.col("_seller"))
     return joined.select("snapshot_date", *_filled_columns(active), am_name.alias("am_name"))
 
 

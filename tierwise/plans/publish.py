@@ -1,20 +1,19 @@
-"""Publishing a run: compute once, then replace the run's date in both
-histories and reload the order fact table."""
+"""Publishing a run: compute once, replace the run's date in the histories, reload the
+order fact table, and record how many rows every stage had."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tierwise.config import ScoringConfig
-from tierwise.operators import orders as ords
 from tierwise.plans.snapshot import ScoredRun, score_run
 from tierwise.sources import storage
 from tierwise.sources.exports import Exports
+from tierwise.sources.storage import materialize
 
 STAGES = (
     "roster",
@@ -27,50 +26,30 @@ STAGES = (
 )
 
 
-def _funnel(spark: SparkSession, counts: dict[str, DataFrame | int]) -> DataFrame:
-    rows = []
-    for pos, stage in enumerate(STAGES, start=1):
-        value = counts[stage]
-        if isinstance(value, DataFrame):
-            rows.append(
-                value.agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(stage).alias("stage"), F.lit(pos).alias("stage_pos"), F.col("n").cast("bigint")
-                )
-            )
-        else:
-            rows.append(
-                spark.createDataFrame([(stage, pos, int(value))], "stage string, stage_pos int, n bigint")
-            )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+def _funnel(run: ScoredRun, facts: DataFrame, snapshot: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """One row per stage. Every table is counted once; a stage without rows counts 0.
+    All segmented orders are written, so one count serves both stages."""
+    counted = [
+        (run.customers, ["roster"]),
+        (run.active_managers, ["active_managers"]),
+        (run.confirmed, ["raw_orders"]),
+        (facts, ["segmented_orders", "order_rows"]),
+        (snapshot, ["snapshot_rows"]),
+        (thresholds, ["threshold_rows"]),
+    ]
+
+    def rows(table: DataFrame, stages: list[str]) -> DataFrame:
+        places = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(STAGES.index(s) + 1).alias("stage_pos")) for s in stages])
+        total = table.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        return total.select(F.explode(places).alias("s"), "n").select("s.stage", "s.stage_pos", "n")
+
+    return reduce(DataFrame.unionByName, [rows(*c) for c in counted])
 
 
 def run_counts(run: ScoredRun) -> DataFrame:
     """Row funnel of an unpublished run: roster, active managers, in-scope
     orders, segmented orders, snapshot rows, order rows and threshold rows."""
-    spark = run.snapshot.sparkSession
-    return _funnel(
-        spark,
-        {
-            "roster": run.customers,
-            "active_managers": run.active_managers,
-            "raw_orders": run.confirmed,
-            "segmented_orders": run.facts,
-            "snapshot_rows": run.snapshot,
-            "order_rows": run.facts,
-            "threshold_rows": run.audit,
-        },
-    )
-
-
-@dataclass(frozen=True)
-class PublishedRun:
-    """The scored run and the funnel of what was written."""
-
-    run: ScoredRun
-    counts: DataFrame
+    return _funnel(run, run.facts, run.snapshot, run.audit)
 
 
 def publish_run(
@@ -80,53 +59,28 @@ def publish_run(
     database: str,
     location: str,
     config: ScoringConfig | None = None,
-) -> PublishedRun:
+) -> ScoredRun:
     """Score ``as_of`` and publish it.
 
-    Creates missing tables, reloads the order fact table, then replaces the run
-    date in the snapshot, threshold and quarantine histories. The in-scope and
-    segmented order counts are observed while the order facts are written, so
-    the funnel costs no extra pass over the orders.
+    Creates missing tables, reloads the order fact table, then replaces the run date in
+    the snapshot, threshold and quarantine histories, and at last in the funnel log,
+    which counts what the tables then hold. Every write replaces a whole date or table,
+    so a rerun, or a run after a stop part-way, leaves the tables as one clean run does.
     """
-    config = config or ScoringConfig()
     storage.init_tables(spark, database, location)
-    lookback = ords.extract_lookback(exports.rules)
-    raw = Observation("raw_orders")
-    confirmed = ords.confirmed_orders(exports.orders, as_of, lookback, config).observe(
-        raw, F.count(F.lit(1)).alias("n")
-    )
-    run = score_run(exports, as_of, config, lookback, confirmed=confirmed)
-    # The writes are separate actions: keep the roster accounts' converted
-    # orders (read by the order facts and by the customer base) and the flagged
-    # customers (read by the snapshot and by the threshold audit) instead of
-    # recomputing them.
-    kept = [run.scoring_orders.persist(StorageLevel.MEMORY_AND_DISK)]
-    written = Observation("order_rows")
-    storage.replace_order_facts(
-        spark, database, run.facts.observe(written, F.count(F.lit(1)).alias("n"))
-    )
-    order_rows = int(written.get["n"])
-    raw_orders = int(raw.get["n"])
-    kept.append(run.flagged.persist(StorageLevel.MEMORY_AND_DISK))
+    # The writes are separate jobs, so what they share is computed once and kept.
+    run = score_run(exports, as_of, config, keep_orders=True)
+    storage.replace_order_facts(spark, database, run.facts)
+    run.flagged = materialize(run.flagged)
     storage.write_snapshot(spark, database, run.snapshot, as_of)
     storage.write_thresholds(spark, database, run.audit, as_of)
-    storage.write_quarantine(
-        spark, database, run.quarantine.select(F.lit(as_of).alias("snapshot_date"), "partner_id", "n_rows"), as_of
-    )
-    for df in kept:
-        df.unpersist()
-    snapshots = storage.load_snapshots(spark, database).where(F.col("snapshot_date") == F.lit(as_of))
-    thresholds = storage.load_thresholds(spark, database).where(F.col("snapshot_date") == F.lit(as_of))
-    counts = _funnel(
-        spark,
-        {
-            "roster": run.customers,
-            "active_managers": run.active_managers,
-            "raw_orders": raw_orders,
-            "segmented_orders": order_rows,
-            "snapshot_rows": snapshots,
-            "order_rows": order_rows,
-            "threshold_rows": thresholds,
-        },
+    storage.write_quarantine(spark, database, run.quarantine, as_of)
+    own_date = F.col("snapshot_date") == F.lit(as_of)
+    funnel = _funnel(
+        run,
+        storage.load_order_facts(spark, database),
+        storage.load_snapshots(spark, database).where(own_date),
+        storage.load_thresholds(spark, database).where(own_date),
     )
-    return PublishedRun(run=run, counts=counts)
+    storage.write_funnel(spark, database, funnel, as_of)
+    return run

@@ -20,32 +20,104 @@ from tierwise.operators import orders as ords
 from tierwise.operators import scoring as sc
 from tierwise.sources.exports import Exports
 from tierwise.sources.roster import load_segments
-from tierwise.sources.schemas import SNAPSHOT_COLUMNS
+from tierwise.sources.schemas import ORDER_FACT_COLUMNS, SNAPSHOT_COLUMNS
 from tierwise.sources.storage import materialize
 
 
-class ScoredRun:
+class OrderStages:
+    """The order side of one or several runs, as lazy DataFrames: from the in-scope
+    orders to the order facts.
+
+    All run dates share one plan: orders are extracted once over the union of the
+    dates' lookbacks and credited to their account and segment in one join; only then
+    are they tagged with each run date they fall under and converted at its rates.
+    """
+
+    def __init__(self, exports: Exports, dates, config: ScoringConfig, keep_orders: bool = False):
+        self.exports, self.config, self.dates = exports, config, sorted(set(dates))
+        self.rules = exports.rules
+        self.lookback_days = ords.extract_lookback(exports.rules)
+        span = self.lookback_days + (self.dates[-1] - self.dates[0]).days
+        roster = load_segments(exports.roster)
+        self.customers, self.quarantine = roster.customers, roster.quarantine
+        self.confirmed = ords.confirmed_orders(exports.orders, self.dates[-1], span, config)
+        self.decoded_partners = ords.decode_relations(exports.partners)
+        credited = ords.credit_orders(self.confirmed, self.decoded_partners, self.customers)
+        if keep_orders:
+            # Several jobs read these orders: credit them once.
+            credited = self.confirmed = materialize(credited)
+        self.latest_rates = ords.latest_rates(exports.rates, self.dates, config)
+        self.base_rate = ords.base_rate(exports.currencies, self.latest_rates, self.dates, config)
+        self.scoring_orders = self.dated(credited.where(F.col("account_id").isNotNull()))
+
+    def dated(self, orders: DataFrame) -> DataFrame:
+        """Orders tagged with their run dates and converted at those dates' rates."""
+        tagged = ords.dated_extract(orders, self.dates, self.lookback_days)
+        return ords.convert_currency(tagged, self.latest_rates, self.base_rate)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.scoring_orders.select(
+            "snapshot_date",
+            "order_id",
+            F.col("account_id").alias("partner_id"),
+            F.col("date_order").alias("order_date"),
+            "amount_gtq",
+            "segment",
+        )
+
+    @cached_property
+    def window_orders(self) -> DataFrame:
+        """Order facts inside their own segment's lookback; the cutoff midnight is in."""
+        windows = self.rules.select("segment", "window_days")
+        cutoff = F.date_sub(F.col("snapshot_date"), F.col("window_days")).cast("timestamp_ntz")
+        return self.facts.join(F.broadcast(windows), "segment").where(F.col("order_date") >= cutoff)
+
+    @cached_property
+    def converted(self) -> DataFrame:
+        """Every in-scope order with a partner, credited to its account whether that is
+        on the roster or not, and converted."""
+        return self.dated(ords.roll_up_accounts(self.confirmed, self.decoded_partners))
+
+
+class ScoredRun(OrderStages):
     """Every stage of one scoring plan, as DataFrames.
 
-    The upstream stages (orders, rates, roster, managers) are built at once and
-    stay lazy. The per-customer base and everything computed from it are built
-    on first use: the base is materialized once (checkpointed to the session's
-    checkpoint folder when one is set, cached otherwise), which cuts the long
-    lineage that its many consumers would otherwise re-plan and re-run.
+    Stages are built on first use and stay lazy, but for the per-customer base: it is
+    materialized once, which cuts the long lineage that its many consumers would
+    otherwise re-plan and re-run.
     """
 
-    def __init__(self, **stages):
-        self._keys = ("snapshot_date", "segment")
-        self._manager_keys = ("snapshot_date", "segment", "am_name")
-        for name, value in stages.items():
-            setattr(self, name, value)
+    _keys = ("snapshot_date", "segment")
+    _manager_keys = ("snapshot_date", "segment", "am_name")
 
     @cached_property
-    def with_managers(self) -> DataFrame:
-        return materialize(
-            sc.customer_base(self.per_date_customers, self.rules, self.activity, self.assigned)
+    def activity(self) -> DataFrame:
+        return sc.account_activity(sc.account_orders(self.scoring_orders, self.rules), self.config)
+
+    @cached_property
+    def rfm(self) -> DataFrame:
+        """Recency, frequency and spend of every customer with a window order."""
+        customers = self.customers.select(F.col("partner_id").alias("account_id"), "segment")
+        return (
+            self.activity.where(F.col("F") > 0)
+            .join(customers, "account_id")
+            .select("snapshot_date", F.col("account_id").alias("partner_id"), "segment", "last_order", "R_days", "F", "M_gtq")
         )
 
+    @cached_property
+    def active_managers(self) -> DataFrame:
+        return mgr.active_managers(self.exports.employees, self.exports.contracts, self.config)
+
+    @cached_property
+    def assigned(self) -> DataFrame:
+        return mgr.assigned_managers(self.customers, self.decoded_partners)
+
+    @cached_property
+    def with_managers(self) -> DataFrame:
+        per_date = self.customers.withColumn("snapshot_date", F.explode(ords.run_dates_column(self.dates)))
+        return materialize(sc.customer_base(per_date, self.rules, self.activity, self.assigned))
+
     @cached_property
     def filled(self) -> DataFrame:
         return self.with_managers.drop("am_name")
@@ -99,130 +171,23 @@ def snapshot_rows(scored: DataFrame, as_of: date | None = None) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
-def score_runs(
-    exports: Exports,
-    dates,
-    config: ScoringConfig | None = None,
-    lookback_days: int | None = None,
-    confirmed: DataFrame | None = None,
-) -> ScoredRun:
-    """Score and tier every configured roster customer at each run date.
-
-    All dates share one plan: orders are extracted once over the union of the
-    dates' lookbacks and tagged with each run date they fall under, and every
-    later grouping is keyed by ``snapshot_date``. ``lookback_days`` defaults to
-    the longest configured window. ``confirmed`` lets a caller pass an already
-    extracted order set covering all dates.
-    """
-    config = config or ScoringConfig()
-    dates = sorted(set(dates))
-    if lookback_days is None:
-        lookback_days = ords.extract_lookback(exports.rules)
-    first, last = dates[0], dates[-1]
-    roster = load_segments(exports.roster)
-    customers = roster.customers
-    if confirmed is None:
-        span = lookback_days + (last - first).days
-        confirmed = ords.confirmed_orders(exports.orders, last, span, config)
-    decoded = ords.decode_relations(exports.partners)
-    latest = ords.latest_rates_by_date(exports.rates, dates, config)
-    base = ords.base_rates_by_date(exports.currencies, latest, dates, config)
-    # Date-independent work first: credit each order to its account and segment in
-    # one join; only then tag the run dates and convert with each date's rates.
-    rolled_once = ords.roll_up_accounts(confirmed, decoded)
-    roster_orders = confirmed.join(ords.roster_accounts(decoded, customers), "partner_id")
-    scoring_orders = ords.convert_currency_by_date(
-        ords.dated_extract(roster_orders, dates, lookback_days), latest, base
-    )
-    facts = scoring_orders.where(F.col("segment").isNotNull()).select(
-        "snapshot_date",
-        "order_id",
-        F.col("account_id").alias("partner_id"),
-        F.col("date_order").alias("order_date"),
-        "amount_gtq",
-        "segment",
-    )
-    windows = exports.rules.select("segment", "window_days")
-    cutoff = F.date_sub(F.col("snapshot_date"), F.col("window_days")).cast("timestamp_ntz")
-    window_orders = facts.join(F.broadcast(windows), "segment").where(F.col("order_date") >= cutoff)
-    activity = sc.account_activity(sc.account_orders(scoring_orders, exports.rules), config)
-    # Every in-scope order with a partner, for the roll-up and conversion reports.
-    rolled = ords.dated_extract(rolled_once, dates, lookback_days)
-    converted = ords.convert_currency_by_date(rolled, latest, base)
-    rfm = (
-        activity.where(F.col("F") > 0)
-        .join(customers.select(F.col("partner_id").alias("account_id"), "segment"), "account_id")
-        .select(
-            "snapshot_date",
-            F.col("account_id").alias("partner_id"),
-            "segment",
-            "last_order",
-            "R_days",
-            "F",
-            "M_gtq",
-            "M_units",
-        )
-    )
-    active = mgr.active_managers(exports.employees, exports.contracts, config)
-    assigned = mgr.assigned_managers(customers, decoded)
-    last_seller = activity.select(
-        "snapshot_date",
-        "account_id",
-        F.col("last_order_id").alias("order_id"),
-        F.col("last_order_time").alias("date_order"),
-        "seller_name",
-    )
-    managers = mgr.resolve_managers(customers, assigned, last_seller)
-
-    per_date = customers.withColumn("snapshot_date", F.explode(ords.run_dates_column(dates)))
-    return ScoredRun(
-        as_of=last,
-        dates=dates,
-        config=config,
-        rules=exports.rules,
-        customers=customers,
-        per_date_customers=per_date,
-        quarantine=roster.quarantine,
-        confirmed=confirmed,
-        decoded_partners=decoded,
-        rolled=rolled,
-        latest_rates=latest,
-        base_rate=base,
-        converted=converted,
-        scoring_orders=scoring_orders,
-        facts=facts,
-        window_orders=window_orders,
-        activity=activity,
-        rfm=rfm,
-        active_managers=active,
-        assigned=assigned,
-        last_seller=last_seller,
-        managers=managers,
-    )
-
-
-def score_run(
-    exports: Exports,
-    as_of: date,
-    config: ScoringConfig | None = None,
-    lookback_days: int | None = None,
-    confirmed: DataFrame | None = None,
-) -> ScoredRun:
+def score_runs(exports: Exports, dates, config: ScoringConfig | None = None, keep_orders: bool = False) -> ScoredRun:
+    """Score and tier every configured roster customer at each run date, all in one plan
+    keyed by ``snapshot_date``. ``keep_orders`` credits the orders to their accounts once
+    and keeps the result, for callers that run several jobs over them."""
+    return ScoredRun(exports, dates, config or ScoringConfig(), keep_orders)
+
+
+def score_run(exports: Exports, as_of: date, config: ScoringConfig | None = None, keep_orders: bool = False) -> ScoredRun:
     """Score and tier every configured roster customer at ``as_of``."""
-    return score_runs(exports, [as_of], config, lookback_days, confirmed)
+    return score_runs(exports, [as_of], config, keep_orders)
 
 
 def build_order_facts(
     exports: Exports, as_of: date, config: ScoringConfig | None = None
 ) -> DataFrame:
     """The order fact table of a run, without scoring anything."""
-    config = config or ScoringConfig()
-    lookback = ords.extract_lookback(exports.rules)
-    confirmed = ords.confirmed_orders(exports.orders, as_of, lookback, config)
-    latest = ords.latest_rates(exports.rates, as_of, config)
-    base = ords.base_rate(exports.currencies, latest, config)
-    customers = load_segments(exports.roster).customers
-    return ords.order_facts(confirmed, ords.decode_relations(exports.partners), latest, base, customers)
+    return OrderStages(exports, [as_of], config or ScoringConfig()).facts.select(*ORDER_FACT_COLUMNS)
 
 
 def rfm_snapshot(exports: Exports, as_of: date, config: ScoringConfig | None = None) -> DataFrame:

@@ -37,8 +37,9 @@ from tierwise.sources.schemas import ERP_RATES, ORDER_FACT_COLUMNS
 DEFAULT = RunParameters()
 
 
-def _exports(spark: SparkSession, source_dir: str) -> Exports:
-    return load_exports(spark, source_dir)
+def _exports(spark: SparkSession, source_dir: str, *tables: str) -> Exports:
+    """The exports; only the named ones are checked, or all."""
+    return load_exports(spark, source_dir, tables or None)
 
 
 def _run(spark: SparkSession, source_dir: str, params: RunParameters) -> ScoredRun:
@@ -84,17 +85,17 @@ def scan_rates(spark: SparkSession, source_dir: str, params: RunParameters = DEF
 
 def load_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The validated roster: one row per accepted customer."""
-    return load_segments_op(_exports(spark, source_dir).roster).customers
+    return load_segments_op(_exports(spark, source_dir, "roster").roster).customers
 
 
 def roster_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster ids rejected for conflicting rows, with their row counts."""
-    return load_segments_op(_exports(spark, source_dir).roster).quarantine
+    return load_segments_op(_exports(spark, source_dir, "roster").roster).quarantine
 
 
 def decode_relations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each partner's account and salesperson relations split into ids and names."""
-    return ords.decode_relations(_exports(spark, source_dir).partners)
+    return ords.decode_relations(_exports(spark, source_dir, "partners").partners)
 
 
 # ---------------------------------------------------------------- orders
@@ -103,7 +104,7 @@ def decode_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 def confirmed_orders(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """In-scope orders of the run: confirmed, in the order companies, within the
     longest lookback."""
-    ex = _exports(spark, source_dir)
+    ex = _exports(spark, source_dir, "orders", "rules")
     return ords.confirmed_orders(
         ex.orders, params.as_of, ords.extract_lookback(ex.rules), params.config
     )
@@ -111,19 +112,20 @@ def confirmed_orders(spark: SparkSession, source_dir: str, params: RunParameters
 
 def roll_up_accounts(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """In-scope orders credited to their account, one hop up."""
-    return _run(spark, source_dir, params).rolled.select("order_id", "partner_id", "account_id")
+    return _run(spark, source_dir, params).converted.select("order_id", "partner_id", "account_id")
 
 
 def latest_rates(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """The latest usable rate per currency at the run date."""
-    return ords.latest_rates(_exports(spark, source_dir).rates, params.as_of, params.config)
+    rates = _exports(spark, source_dir, "rates").rates
+    return ords.latest_rates(rates, [params.as_of], params.config).drop("snapshot_date")
 
 
 def base_rate(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """The reporting currency's latest rate (1.0 when missing)."""
-    ex = _exports(spark, source_dir)
-    latest = ords.latest_rates(ex.rates, params.as_of, params.config)
-    return ords.base_rate(ex.currencies, latest, params.config)
+    ex = _exports(spark, source_dir, "currencies", "rates")
+    latest = ords.latest_rates(ex.rates, [params.as_of], params.config)
+    return ords.base_rate(ex.currencies, latest, [params.as_of], params.config).drop("snapshot_date")
 
 
 def convert_currency(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
@@ -136,7 +138,8 @@ def convert_currency(spark: SparkSession, source_dir: str, params: RunParameters
 def attach_segment(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Rolled-up orders tagged with their account's roster segment."""
     run = _run(spark, source_dir, params)
-    return ords.attach_segment(run.rolled, run.customers).select("order_id", "account_id", "segment")
+    tagged = ords.attach_segment(run.confirmed, run.decoded_partners, run.customers)
+    return tagged.select("order_id", "account_id", "segment")
 
 
 def order_facts(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
@@ -153,17 +156,17 @@ def segment_window_orders(spark: SparkSession, source_dir: str, params: RunParam
 
 def recency_days(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Whole days from every distinct order to the run date's midnight."""
-    return ords.order_recency(_exports(spark, source_dir).orders, params.as_of)
+    return ords.order_recency(_exports(spark, source_dir, "orders").orders, params.as_of)
 
 
 def window_bounds(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Each segment's lookback bounds for the run date."""
-    return ords.window_bounds(_exports(spark, source_dir).rules, params.as_of)
+    return ords.window_bounds(_exports(spark, source_dir, "rules").rules, params.as_of)
 
 
 def distinct_keys(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Distinct employees with open contracts and distinct ordering partners."""
-    ex = _exports(spark, source_dir)
+    ex = _exports(spark, source_dir, "contracts", "orders", "rules")
     confirmed = ords.confirmed_orders(
         ex.orders, params.as_of, ords.extract_lookback(ex.rules), params.config
     )
@@ -175,26 +178,26 @@ def distinct_keys(spark: SparkSession, source_dir: str, params: RunParameters =
 
 def active_managers(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Names of managers with an open contract."""
-    ex = _exports(spark, source_dir)
+    ex = _exports(spark, source_dir, "employees", "contracts")
     return mgr.active_managers(ex.employees, ex.contracts, params.config)
 
 
 def assigned_managers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each roster customer's own assigned manager."""
-    ex = _exports(spark, source_dir)
+    ex = _exports(spark, source_dir, "roster", "partners")
     customers = load_segments_op(ex.roster).customers
     return mgr.assigned_managers(customers, ords.decode_relations(ex.partners))
 
 
 def last_order_seller(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """The seller on each account's latest in-scope order."""
-    return mgr.last_order_seller(_run(spark, source_dir, params).rolled)
+    return mgr.last_order_seller(_run(spark, source_dir, params).converted)
 
 
 def resolve_managers(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """The manager of every roster customer, with fallbacks."""
     run = _run(spark, source_dir, params)
-    return mgr.resolve_managers(run.customers, run.assigned, mgr.last_order_seller(run.rolled))
+    return mgr.resolve_managers(run.customers, run.assigned, mgr.last_order_seller(run.converted))
 
 
 def flag_active_manager(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
@@ -205,7 +208,7 @@ def flag_active_manager(spark: SparkSession, source_dir: str, params: RunParamet
 def manager_coverage(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Distinct managers and customers with a manager against roster size."""
     run = _run(spark, source_dir, params)
-    managers = mgr.resolve_managers(run.customers, run.assigned, mgr.last_order_seller(run.rolled))
+    managers = mgr.resolve_managers(run.customers, run.assigned, mgr.last_order_seller(run.converted))
     return rep.manager_coverage(managers)
 
 
@@ -214,8 +217,7 @@ def manager_coverage(spark: SparkSession, source_dir: str, params: RunParameters
 
 def customer_rfm(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Recency, frequency and spend of every customer with a window order."""
-    run = _run(spark, source_dir, params)
-    return sc.customer_rfm(run.window_orders, params.as_of, params.config).drop("M_units")
+    return _run(spark, source_dir, params).rfm.drop("snapshot_date")
 
 
 def fill_inactive(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
@@ -228,7 +230,7 @@ def fill_inactive(spark: SparkSession, source_dir: str, params: RunParameters =
 def customer_universe(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Active and inactive customers of the run, each once."""
     run = _run(spark, source_dir, params)
-    active = sc.customer_rfm(run.window_orders, params.as_of, params.config).select(
+    active = run.rfm.select(
         "partner_id", "segment", F.lit(True).alias("active_in_window")
     )
     inactive = (
@@ -309,7 +311,7 @@ def snapshot_rows(spark: SparkSession, source_dir: str, params: RunParameters =
 def with_default(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
     """Roster customers with missing metrics filled as the sink fills them."""
     run = _run(spark, source_dir, params)
-    rfm = sc.customer_rfm(run.window_orders, params.as_of, params.config).select(
+    rfm = run.rfm.select(
         F.col("partner_id").alias("_rfm_partner_id"), "F", "M_gtq", "R_days"
     )
     joined = run.customers.join(rfm, F.col("partner_id") == F.col("_rfm_partner_id"), "left")
@@ -461,7 +463,7 @@ def order_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_by_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster rows per segment value, largest first."""
-    roster = _exports(spark, source_dir).roster
+    roster = _exports(spark, source_dir, "roster").roster
     counts = roster.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
     return hist.order_by_count(counts, "segment").select("segment", "n", "position")
 

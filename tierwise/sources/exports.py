@@ -98,37 +98,38 @@ class Exports:
     rates: DataFrame
 
 
-def load_exports(spark: SparkSession, base: str, check: bool = True) -> Exports:
+#: Field of :class:`Exports` -> name of the export.
+EXPORT_NAMES = {
+    "orders": "erp_orders",
+    "partners": "erp_partners",
+    "roster": "segment_roster",
+    "rules": "segment_config",
+    "employees": "erp_employees",
+    "contracts": "erp_contracts",
+    "currencies": "erp_currencies",
+    "rates": "erp_rates",
+}
+
+
+def load_exports(spark: SparkSession, base: str, tables: Iterable[str] | None = None) -> Exports:
     """Scan the eight ERP exports stored as ``<base>/<name>.parquet``.
 
-    The footer checks are independent small jobs, so they run concurrently.
+    ``tables`` names the fields of :class:`Exports` that the caller reads; only their
+    files are checked (default: all). The checks are independent small jobs, so they run
+    concurrently.
     """
-    names = [
-        "erp_orders", "erp_partners", "segment_roster", "segment_config",
-        "erp_employees", "erp_contracts", "erp_currencies", "erp_rates",
-    ]
-    if check:
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            checks = [
-                pool.submit(check_schema, spark, export_path(base, n), schemas.EXPORTS[n])
-                for n in names
-            ]
-            for done in checks:
-                done.result()
+    names = [EXPORT_NAMES[t] for t in (EXPORT_NAMES if tables is None else tables)]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        checks = [
+            pool.submit(check_schema, spark, export_path(base, n), schemas.EXPORTS[n]) for n in names
+        ]
+        for done in checks:
+            done.result()
 
     def read(name: str) -> DataFrame:
         return spark.read.schema(schemas.EXPORTS[name]).parquet(export_path(base, name))
 
-    return Exports(
-        orders=read("erp_orders"),
-        partners=read("erp_partners"),
-        roster=read("segment_roster"),
-        rules=read("segment_config"),
-        employees=read("erp_employees"),
-        contracts=read("erp_contracts"),
-        currencies=read("erp_currencies"),
-        rates=read("erp_rates"),
-    )
+    return Exports(**{field: read(name) for field, name in EXPORT_NAMES.items()})
 
 
 def load_history(spark: SparkSession, base: str, check: bool = True) -> DataFrame:
@@ -136,3 +137,10 @@ def load_history(spark: SparkSession, base: str, check: bool = True) -> DataFram
     return read_export(
         spark, export_path(base, "score_history"), schemas.EXPORTS["score_history"], check
     )
+
+
+def load_threshold_history(spark: SparkSession, base: str) -> DataFrame:
+    """Scan a stored threshold history export (``threshold_history``)."""
+    return read_export(
+        spark, export_path(base, "threshold_history"), schemas.EXPORTS["threshold_history"]
+    )

@@ -85,6 +85,7 @@ EXPORTS = {
     "erp_currencies": ERP_CURRENCIES,
     "erp_rates": ERP_RATES,
     "score_history": RFM_SNAPSHOTS,
+    "threshold_history": AM_THRESHOLDS,
 }
 
 SNAPSHOT_COLUMNS = tuple(RFM_SNAPSHOTS.fieldNames())

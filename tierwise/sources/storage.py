@@ -1,7 +1,8 @@
-"""Published tables: the snapshot history, the threshold history and the order
-fact table, as Parquet tables in a Spark catalog database.
+"""Published tables: the snapshot history, the threshold history, the order fact
+table, rejected roster ids and every run's row counts, as Parquet tables in a Spark
+catalog database.
 
-Both histories are partitioned by ``snapshot_date``. A run replaces its own date
+All but the order facts are partitioned by ``snapshot_date``. A run replaces its own date
 with a *static* partition overwrite, which clears the date even when the new
 result is empty (a dynamic overwrite would leave old rows behind). Rerunning a
 run, or running it again after a stop part-way through a write, leaves the same
@@ -11,6 +12,7 @@ order table, and the inputs never depend on these tables.
 
 from __future__ import annotations
 
+import tempfile
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,10 @@ THRESHOLDS = "am_m_thresholds"
 ORDER_FACT_TABLE = "order_facts"
 QUARANTINE = "roster_quarantine"
 
+FUNNEL = "run_funnel"
+
 QUARANTINE_SCHEMA = schema("snapshot_date date, partner_id bigint, n_rows bigint")
+FUNNEL_SCHEMA = schema("snapshot_date date, stage string, stage_pos int, n bigint")
 
 
 def _ddl(schema: StructType, partition: str | None) -> str:
@@ -56,7 +61,7 @@ def _exists(spark: SparkSession, folder: str) -> bool:
 
 
 def init_tables(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database and the four published tables when missing.
+    """Create the database and the published tables when missing.
 
     ``location`` is a shared folder every executor can write; each table lives
     in its own subfolder. A table created over files of earlier runs, as after a
@@ -69,6 +74,7 @@ def init_tables(spark: SparkSession, database: str, location: str) -> None:
         (THRESHOLDS, AM_THRESHOLDS, "snapshot_date"),
         (ORDER_FACT_TABLE, ORDER_FACTS, None),
         (QUARANTINE, QUARANTINE_SCHEMA, "snapshot_date"),
+        (FUNNEL, FUNNEL_SCHEMA, "snapshot_date"),
     ]
     for name, schema, partition in tables:
         partitioned = f" PARTITIONED BY (`{partition}`)" if partition else ""
@@ -117,6 +123,11 @@ def write_quarantine(spark: SparkSession, database: str, rows: DataFrame, as_of:
     )
 
 
+def write_funnel(spark: SparkSession, database: str, rows: DataFrame, as_of: date) -> None:
+    """Replace the row counts recorded for the run of ``as_of``."""
+    _overwrite_date(spark, database, FUNNEL, rows, FUNNEL_SCHEMA.fieldNames(), as_of)
+
+
 def replace_order_facts(spark: SparkSession, database: str, facts: DataFrame) -> None:
     """Truncate and reload the order fact table."""
     typed = facts.select(
@@ -142,6 +153,11 @@ def load_thresholds(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(table_name(database, THRESHOLDS)).select(*THRESHOLD_COLUMNS)
 
 
+def load_funnel(spark: SparkSession, database: str) -> DataFrame:
+    """The row counts of every published run, stage by stage."""
+    return spark.table(table_name(database, FUNNEL)).select(*FUNNEL_SCHEMA.fieldNames())
+
+
 def load_order_facts(spark: SparkSession, database: str) -> DataFrame:
     """The published order facts, order times as zone-free wall-clock values."""
     facts = spark.table(table_name(database, ORDER_FACT_TABLE))
@@ -153,12 +169,23 @@ def load_order_facts(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data that every executor can reach: the session's
+    checkpoint folder. A local session without one gets a temporary folder; a cluster
+    without one is an error, since each machine would write to its own disk."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tierwise-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut a long lineage: checkpoint to the session's shared checkpoint folder
-    when one is configured, otherwise keep the rows cached (lost blocks are then
-    recomputed from lineage)."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    from pyspark.storagelevel import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Compute ``df`` once and keep it in the :func:`shared_folder`, for results with
+    several readers. It cuts the lineage and survives lost executors."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
