@@ -126,3 +126,65 @@ def order_by_count(counts: DataFrame, label: str, n: str = "n") -> DataFrame:
     label value."""
     order = Window.orderBy(F.col(n).desc(), F.col(label).asc_nulls_last())
     return counts.withColumn("position", F.row_number().over(order).cast("int"))
+
+
+def published_dates(stored: DataFrame) -> DataFrame:
+    """Every stored date with its place in the sequence (``date_no``) and the one before
+    it (``previous_date``, NULL for the first). One row per run, so ordering them as a
+    whole is cheap."""
+    order = Window.orderBy("snapshot_date")
+    return stored.select("snapshot_date").distinct().select(
+        "snapshot_date",
+        F.row_number().over(order).alias("date_no"),
+        F.lag("snapshot_date").over(order).alias("previous_date"),
+    )
+
+
+def tier_spells(history: DataFrame) -> DataFrame:
+    """From when to when each customer held a tier, one row per spell.
+
+    A spell is a longest run of successive stored dates with the same tier; another tier,
+    or a date on which the customer is not stored, ends it. Identical repeats count once.
+    Along a spell the place in the sequence of all dates and the place among the
+    customer's own dates with that tier rise together, so their difference names it.
+    """
+    rows = history.select("snapshot_date", "partner_id", "tier").distinct()
+    numbered = rows.join(F.broadcast(published_dates(history)), "snapshot_date")
+    own_place = F.row_number().over(Window.partitionBy("partner_id", "tier").orderBy("date_no"))
+    spells = numbered.withColumn("spell", F.col("date_no") - own_place).groupBy("partner_id", "tier", "spell").agg(
+        F.min("snapshot_date").alias("valid_from"),
+        F.max("snapshot_date").alias("valid_to"),
+        F.count(F.lit(1)).cast("bigint").alias("n_dates"),
+    )
+    return spells.select(
+        "partner_id", "tier", "valid_from", "valid_to", "n_dates",
+        (F.col("valid_to") == latest_date(history)).alias("is_current"),
+    )
+
+
+def tier_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Customers whose tier differs between two snapshot series, date by date, or who are
+    in only one of them (the other side's tier is then NULL)."""
+    keys = ["snapshot_date", "partner_id"]
+    left = stored.select(*keys, F.col("tier").alias("tier_stored")).distinct()
+    right = rebuilt.select(*keys, F.col("tier").alias("tier_rebuilt"))
+    return left.join(right, keys, "full").where(~F.col("tier_stored").eqNullSafe(F.col("tier_rebuilt")))
+
+
+def threshold_trend(thresholds: DataFrame) -> DataFrame:
+    """Every stored threshold with that of the same segment and manager on the previous
+    stored date, and the change since.
+
+    The previous date is that of the whole table, so a manager who is missing there has
+    no previous threshold, whatever older dates hold. Identical repeats count once.
+    """
+    rows = thresholds.distinct()
+    before = rows.select(
+        F.col("snapshot_date").alias("previous_date"), "segment", "am_name", F.col("m_threshold_gtq").alias("m_threshold_prev")
+    )
+    dates = published_dates(thresholds).drop("date_no")
+    joined = rows.join(F.broadcast(dates), "snapshot_date").join(before, ["previous_date", "segment", "am_name"], "left")
+    return joined.select(
+        "snapshot_date", "segment", "am_name", "m_threshold_gtq", "n_active_clients", "n_above_threshold", "m_threshold_prev",
+        (F.col("m_threshold_gtq") - F.col("m_threshold_prev")).alias("change_gtq"),
+    )

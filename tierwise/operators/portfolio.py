@@ -63,30 +63,34 @@ def attach_period_metrics(
     date_to: date,
     today: date,
     config: ScoringConfig,
+    first_day: date | None = None,
 ) -> DataFrame:
     """Add M_periodo, F_periodo and R_periodo to the compared snapshot.
 
     Customers without a period order get 0, 0 and the days from the earliest
-    order date of the whole fact table to ``date_to``. One pass over the orders gives
-    both: it leaves one row per account, which is kept for the join and the minimum.
+    order date of the whole fact table to ``date_to``. A caller who knows that date
+    passes it as ``first_day``; then only the period's orders are read. Otherwise one
+    pass over all orders gives both: it leaves one row per account, which is kept for
+    the join and for the minimum.
     """
-    inside = (F.col("order_date") >= day_start(date_from)) & (F.col("order_date") < next_day_start(date_to))
-    accounts = materialize(
-        facts.groupBy(F.col("partner_id").alias("_period_partner_id")).agg(
-            F.min("order_date").alias("first_order"), *_period_totals(inside)
+    account = F.col("partner_id").alias("_period_partner_id")
+    if first_day is not None:
+        accounts = period_orders(facts, date_from, date_to).groupBy(account).agg(*_period_totals())
+        start = F.lit(first_day)
+    else:
+        inside = (F.col("order_date") >= day_start(date_from)) & (F.col("order_date") < next_day_start(date_to))
+        accounts = materialize(facts.groupBy(account).agg(F.min("order_date").alias("first_order"), *_period_totals(inside)))
+        start = F.coalesce(
+            accounts.agg(F.to_date(F.min("first_order"))).scalar(),
+            F.lit(today - timedelta(days=config.empty_lookback_days)),
         )
-    )
-    first_day = F.coalesce(
-        accounts.agg(F.to_date(F.min("first_order"))).scalar(),
-        F.lit(today - timedelta(days=config.empty_lookback_days)),
-    )
     joined = compared.join(accounts, F.col("partner_id") == F.col("_period_partner_id"), "left")
     return joined.select(
         *compared.columns,
         F.coalesce(F.col("M_periodo"), F.lit(0.0)).alias("M_periodo"),
         F.coalesce(F.col("F_periodo"), F.lit(0).cast("bigint")).alias("F_periodo"),
         F.coalesce(
-            recency_days(date_to, "last_order"), F.datediff(F.lit(date_to), first_day).cast("bigint")
+            recency_days(date_to, "last_order"), F.datediff(F.lit(date_to), start).cast("bigint")
         ).alias("R_periodo"),
     )
 

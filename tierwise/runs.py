@@ -19,6 +19,7 @@ from tierwise.functions.formatting import share_pct as share_pct_expr
 from tierwise.functions.formatting import with_default as with_default_expr
 from tierwise.functions.scoring import assign_tier as assign_tier_expr
 from tierwise.functions.scoring import score_bucket as score_bucket_expr
+from tierwise.operators import follow_up as follow
 from tierwise.operators import history as hist
 from tierwise.operators import managers as mgr
 from tierwise.operators import orders as ords
@@ -29,8 +30,15 @@ from tierwise.plans.backfill import snapshot_backfill as backfill_plan
 from tierwise.plans.backfill import fortnightly_dates
 from tierwise.plans.portfolio import PortfolioRun, portfolio_run
 from tierwise.plans.publish import run_counts as run_counts_plan
-from tierwise.plans.snapshot import ScoredRun, score_run
-from tierwise.sources.exports import Exports, export_path, load_exports, load_history, scan_source
+from tierwise.plans.snapshot import OrderStages, ScoredRun, score_run
+from tierwise.sources.exports import (
+    Exports,
+    export_path,
+    load_exports,
+    load_history,
+    load_threshold_history,
+    scan_source,
+)
 from tierwise.sources.roster import load_segments as load_segments_op
 from tierwise.sources.schemas import ERP_RATES, ORDER_FACT_COLUMNS
 
@@ -391,9 +399,47 @@ def snapshot_backfill(spark: SparkSession, source_dir: str, params: RunParameter
     return backfill_plan(_exports(spark, source_dir), dates, params.config)
 
 
+def stored_tier_audit(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
+    """Customers whose stored tier no longer follows from today's exports: every stored
+    date is scored again and compared. Late orders and corrections show up here; the
+    stored history stays as it is."""
+    history = load_history(spark, source_dir)
+    dates = [row[0] for row in history.select("snapshot_date").distinct().collect()]
+    if not dates:
+        return hist.tier_differences(history, history)
+    return hist.tier_differences(history, backfill_plan(_exports(spark, source_dir), dates, params.config))
+
+
+def unscored_buyers(spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT) -> DataFrame:
+    """Accounts that buy but are not scored, with the reason and their spend, so that the
+    roster can be completed."""
+    ex = _exports(spark, source_dir, "orders", "partners", "roster", "rules", "currencies", "rates")
+    run = OrderStages(ex, [params.as_of], params.config)
+    return follow.unscored_buyers(run.converted, ex.partners, run.customers, run.quarantine, run.rules, params.config)
+
+
+def recalibrate_recency(
+    spark: SparkSession, source_dir: str, params: RunParameters = DEFAULT, q: float = 0.9
+) -> DataFrame:
+    """Every scored customer's tier under recency limits taken from the segments' own
+    purchase cycles, beside the present one. The rules stay as configured."""
+    run = score_run(_exports(spark, source_dir), params.as_of, params.config, keep_orders=True)
+    return follow.recalibrated_tiers(run.scored, rep.purchase_cycle(_facts(run), run.rules, q), run.rules)
+
+
 # ---------------------------------------------------------------- history
 
 
+def tier_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each customer held each tier."""
+    return hist.tier_spells(load_history(spark, source_dir))
+
+
+def threshold_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored spend threshold and its change since the previous stored date."""
+    return hist.threshold_trend(load_threshold_history(spark, source_dir))
+
+
 def tier_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordinal rank of every stored tier label."""
     return hist.tier_ranks(load_history(spark, source_dir))
