@@ -36,8 +36,14 @@ QUARANTINE = "roster_quarantine"
 
 FUNNEL = "run_funnel"
 
+DAILY_TOTALS = "daily_account_totals"
+
 QUARANTINE_SCHEMA = schema("snapshot_date date, partner_id bigint, n_rows bigint")
 FUNNEL_SCHEMA = schema("snapshot_date date, stage string, stage_pos int, n bigint")
+DAILY_TOTALS_SCHEMA = schema(
+    "partner_id bigint, order_day date, currency_id bigint, n_orders bigint, amount_untaxed double, "
+    "last_order timestamp_ntz"
+)
 
 
 def _ddl(schema: StructType, partition: str | None) -> str:
@@ -75,6 +81,7 @@ def init_tables(spark: SparkSession, database: str, location: str) -> None:
         (ORDER_FACT_TABLE, ORDER_FACTS, None),
         (QUARANTINE, QUARANTINE_SCHEMA, "snapshot_date"),
         (FUNNEL, FUNNEL_SCHEMA, "snapshot_date"),
+        (DAILY_TOTALS, DAILY_TOTALS_SCHEMA, "order_day"),
     ]
     for name, schema, partition in tables:
         partitioned = f" PARTITIONED BY (`{partition}`)" if partition else ""
@@ -143,6 +150,25 @@ def replace_order_facts(spark: SparkSession, database: str, facts: DataFrame) ->
     )
 
 
+def replace_days(spark: SparkSession, database: str, totals: DataFrame) -> None:
+    """Replace every day of the daily totals that ``totals`` has rows of, in one commit;
+    other days stay as stored. Rows are dealt by day over all cores, so a day is one file."""
+    columns = [c for c in DAILY_TOTALS_SCHEMA.fieldNames() if c != "order_day"]
+    rows = totals.select(*columns, "order_day").repartition(spark.sparkContext.defaultParallelism, "order_day")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.write.insertInto(table_name(database, DAILY_TOTALS), overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+
+
+def load_daily_totals(spark: SparkSession, database: str) -> DataFrame:
+    """The stored daily totals of every account."""
+    return spark.table(table_name(database, DAILY_TOTALS)).select(*DAILY_TOTALS_SCHEMA.fieldNames())
+
+
 def load_snapshots(spark: SparkSession, database: str) -> DataFrame:
     """The snapshot history in its stored column order."""
     return spark.table(table_name(database, SNAPSHOTS)).select(*SNAPSHOT_COLUMNS)
