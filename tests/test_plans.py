@@ -6,6 +6,7 @@ from datetime import date
 
 from plans import has_python_udf, plan_text
 from tierwise import runs
+from tierwise.operators.reports import consecutive_gaps
 from tierwise.plans.snapshot import build_order_facts, score_run
 from tierwise.sources.exports import load_exports
 
@@ -40,6 +41,24 @@ def test_portfolio_plan_has_no_python(spark, sf001):
     assert not has_python_udf(plan)
 
 
+def order_scans(plan):
+    """The pushed filters of every scan of the orders in an initial plan."""
+    scans = re.findall(r"\) Scan parquet.*?\n\n", plan, flags=re.S)
+    return [s for s in scans if "erp_orders" in s]
+
+
+def test_the_period_reaches_the_scan(spark, sf001):
+    (scan,) = order_scans(plan_text(runs.period_metrics(spark, sf001)))
+    assert "GreaterThanOrEqual(date_order,2026-06-01" in scan and "LessThan(date_order,2026-12-01" in scan
+
+
+def test_gaps_need_no_join_back(spark, sf001):
+    facts = build_order_facts(load_exports(spark, sf001), date(2026, 12, 1))
+    plan = plan_text(consecutive_gaps(facts, "partner_id", "order_date", "order_id"))
+    joins = plan_text(facts).count("Join")
+    assert plan.count("Join") <= 2 * joins
+
+
 def test_a_partner_with_very_many_orders_is_split(spark, data_root):
     """With broadcasts off and low limits for skew, the join that credits orders to
     accounts must be dealt over several tasks."""
