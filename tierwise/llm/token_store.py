@@ -20,13 +20,15 @@ little-endian arrays:
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,9 +36,10 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 21
 MIN_PAIRS = 8
-#: Pair replacement goes on while a round removes this share of the symbols.
-MIN_GAIN = 0.05
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+#: Letters and sentence marks of most words in Latin script.
+LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (170, 181, 186))
+MARKS = ".,;:!?"
 BLOCK = pa.schema(
     [
         ("shard", pa.int32()),
@@ -63,8 +66,24 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self.tokenizer, self.end_id = tokenizer, end_id
+        # How the tokenizer spells each letter for its model. If it spells all of them in a
+        # row as one piece, then words of these letters need no more than its model.
+        spelled = {c: "".join(self.pieces(c)) for c in LETTERS}
+        plain = self.pieces(LETTERS) == ["".join(spelled.values())]
+        self.plain = re.compile(f"([{LETTERS}]+)([{MARKS}]?)" if plain else "(?!)").fullmatch
+        self.spelling = str.maketrans(spelled)
+        self.marks = {"": []} | {c: self.model_ids(*self.pieces(c)) for c in MARKS if self.pieces("a" + c) == [*self.pieces("a"), *self.pieces(c)]}
         self.clear()
 
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text that the tokenizer's model gets to see."""
+        text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        splitter = self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def model_ids(self, *pieces: str) -> list[int]:
+        return [token.id for piece in pieces for token in self.tokenizer.model.tokenize(piece)]
+
     def clear(self) -> None:
         self.codes: dict[str | None, int] = {self.END: 0}
         self.ids = np.array([self.end_id], np.int32)
@@ -82,84 +101,109 @@ class WordEncoder:
         self.uses = np.zeros(len(self.codes), np.int64)
 
     def learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        """Keep the ids of new words. Those of known letters, which one mark may follow, go
+        straight to the model, each stem once; the others pass the whole tokenizer."""
+        tokenize, spelling, marks = self.tokenizer.model.tokenize, self.spelling, self.marks
+        stems: dict[str, list[int]] = {}
+        found: list[list[int]] = []
+        others = []
+        for n, match in enumerate(map(self.plain, words)):
+            if match is None or (mark := marks.get(match[2])) is None:
+                others.append(n)
+                found.append([])
+                continue
+            stem = match[1].translate(spelling)
+            if (ids := stems.get(stem)) is None:
+                ids = stems[stem] = [token.id for token in tokenize(stem)]
+            found.append(ids + mark if mark else ids)
+        encoded = self.tokenizer.encode([words[n] for n in others], is_pretokenized=True, add_special_tokens=False)
+        ends = np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(others)))
+        ids = encoded.ids
+        for n, start, end in zip(others, [0, *ends], ends, strict=False):
+            found[n] = ids[start:end]
         self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words)), strict=True))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.array(encoded.ids, np.int32)))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32)))
 
-    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text ends in them, its end id included."""
-        words: list[str | None] = []
-        n_words = []
-        for text in texts:
-            words += (text or "").replace("\n", " ").split(" ")
-            words.append(self.END)
-            n_words.append(len(words))
         if len(self.codes) > CACHED_WORDS:
             self.forget()
             if len(self.codes) > CACHED_WORDS // 2:
                 self.clear()
+        lists = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        found = lists.flatten().dictionary_encode()
+        words = found.dictionary.to_pylist()
         codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
         if len(unknown := np.flatnonzero(codes < 0)):
-            missing = [words[k] for k in unknown]
-            self.learn(list(set(missing)))
-            codes[unknown] = [self.codes[w] for w in missing]
-            self.uses = np.concatenate((self.uses, np.zeros(len(self.codes) - len(self.uses), np.int64)))
-        self.uses += np.bincount(codes, minlength=len(self.uses))
+            codes[unknown] = np.arange(len(self.codes), len(self.codes) + len(unknown))
+            self.learn([words[k] for k in unknown])
+            self.uses = np.concatenate((self.uses, np.zeros(len(unknown), np.int64)))
+        places = found.indices.to_numpy()
+        self.uses[codes] += np.bincount(places, minlength=len(words))
+        text_ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+        codes = np.insert(codes[places], text_ends, self.codes[self.END])
         sizes = self.ends[codes + 1] - self.ends[codes]
         after = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.ends[codes] - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
-        return ids, after[np.array(n_words, np.int64) - 1]
+        return ids, after[text_ends + np.arange(len(text_ends))]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair on one block: symbols, where each text ends in them, rules, and
     the rules' expansion lengths. No rule spans two texts. Each round replaces
-    the pairs that then occur ``MIN_PAIRS`` times or more, until it gains little."""
+    the pairs that then occur ``MIN_PAIRS`` times or more, until there is none.
+
+    A pair that is rare stays so until one of its symbols is replaced, so a round looks
+    only at the places that are still ``open``."""
     symbols = ids.astype(np.int64)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
+    open_ = ~last
     sizes = np.ones(first_rule, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
-    before = np.inf
-    while len(symbols) > 1 and len(symbols) < before * (1 - MIN_GAIN):
-        before = len(symbols)
-        pairs = np.where(last[:-1], -1, symbols[:-1] << 32 | symbols[1:])
+    while len(at := np.flatnonzero(open_)):
+        pairs = symbols[at] << 32 | symbols[at + 1]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
         frequent = ordered[edges[:-1]][np.diff(edges) >= MIN_PAIRS]
-        frequent = frequent[frequent >= 0]
         if not len(frequent):
             break
-        rule = lookup(frequent, pairs)
-        chosen = rule >= 0
-        runs = np.maximum.accumulate(np.where(chosen, 0, np.arange(1, len(chosen) + 1)))
-        chosen &= (np.arange(len(chosen)) - runs) % 2 == 0
-        used = np.bincount(rule[chosen], minlength=len(frequent)) >= MIN_PAIRS // 2
-        chosen &= used[rule]
-        number = len(sizes) + np.cumsum(used) - 1
+        rule, rare = lookup(frequent, pairs)
+        open_[at[rare]] = False
+        at, rule = at[rule >= 0], rule[rule >= 0]
+        # Of pairs that overlap in a row, every second one.
+        steps = np.arange(len(at))
+        heads = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, steps, 0))
+        free = (steps - heads) % 2 == 0
+        at, rule = at[free], rule[free]
+        used = np.bincount(rule, minlength=len(frequent)) >= MIN_PAIRS // 2
+        if not used.any():
+            break
+        at, rule = at[used[rule]], rule[used[rule]]
         new = np.stack((frequent[used] >> 32, frequent[used] & 0xFFFFFFFF), 1)
-        at = np.flatnonzero(chosen)
-        symbols[at] = number[rule[at]]
+        symbols[at] = (len(sizes) + np.cumsum(used) - 1)[rule]
         last[at] |= last[at + 1]
+        open_[at] = open_[np.maximum(at - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        symbols, last, open_ = symbols[keep], last[keep], open_[keep]
+        open_ &= ~last
         rules.append(new)
         sizes = np.concatenate((sizes, sizes[new].sum(1)))
     return symbols, np.flatnonzero(last) + 1, np.concatenate(rules), sizes[first_rule:]
 
 
-def lookup(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Position in ``table`` of each value, -1 where absent. Of table entries that
-    share a hash slot only one is found; a later round replaces the others."""
+def lookup(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position in ``table`` of each value, -1 where not found, and which values are
+    surely absent. Of table entries that share a hash slot only one is found; a later
+    round replaces the others."""
     bits = max(10, int(len(table) * 4).bit_length())
     slot = lambda x: ((x * 0x9E3779B97F4A7C1 + (x >> 32) * 0x61C8864680B583EB) >> (63 - bits)) & ((1 << bits) - 1)
     places = np.full(1 << bits, -1, np.int32)
     places[slot(table)] = np.arange(len(table), dtype=np.int32)
     found = places[slot(values)]
-    return np.where(table[found] == values, found, -1)
+    return np.where(table[found] == values, found, -1), found < 0
 
 
 def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray, rule_sizes: np.ndarray) -> np.ndarray:
@@ -227,7 +271,7 @@ def write_token_store(
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
                 keys += some.column(0).to_pylist()
-                parts.append(encoder.encode(some.column(1).to_pylist()))
+                parts.append(encoder.encode(some.column(1)))
                 if sum(len(ids) for ids, _ in parts) >= BLOCK_IDS:
                     yield packed()
                     keys, parts, block = [], [], block + 1
