@@ -109,8 +109,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labelled documents; the others, marked ``held_out``, show how good it is."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    learned = labels.select(F.col("doc_id").alias("id"), "toxic").where(F.col("toxic").isNotNull())
-    model = toxicity.fit_toxicity(docs.where(~held_out).join(learned, F.col("doc_id") == F.col("id")))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     scored = docs.select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model, docs).alias("score"), "lang"
     )
