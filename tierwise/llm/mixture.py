@@ -1,8 +1,10 @@
 """Mixing sources to target weights with Pareto order sampling.
 
-Every source gets a target in words. A document is first taken as many whole
-times as its expected copies allow; the rest of the target is a sample. For it,
-documents are ranked by their random odds divided by their inclusion odds, and
+Every source gets a target in words. All its documents are first taken as many whole
+times as the target allows; the rest of it is a sample of single copies. A document's
+chance to be in the sample grows with its size, so that the expected words meet the
+target. Long documents can so become certain; they come first, and short ones fill what
+is left. The others are ranked by their random odds divided by their inclusion odds, and
 the lowest ranks are taken until the source's words reach the target. A document that
 is too long for the words still missing is left out, and the next ranks go on.
 
@@ -58,8 +60,28 @@ def draw(key: Column, seed: int) -> Column:
     return (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
+def chances_per_word(rows: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Per source (s) of ``drawn`` (s, rest) the factor ``per_word`` that gives documents
+    the chance min(1, per_word * size), with ``rest`` as the expected sum of sizes.
+
+    Going down the sizes, those for which the factor would pass 1 are certain; the first
+    for which it does not settles it. Only the distinct sizes of a source are ordered."""
+    sizes = rows.where("size > 0").groupBy("source", "size").agg(F.count("*").cast("double").alias("n"))
+    sizes = sizes.join(F.broadcast(drawn), F.col("source").eqNullSafe(F.col("s")))
+    down = Window.partitionBy("source").orderBy(F.col("size").desc())
+    certain = F.coalesce(F.sum(F.col("n") * F.col("size")).over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    squares = F.sum(F.col("n") * F.col("size") * F.col("size")).over(down.rowsBetween(0, Window.unboundedFollowing))
+    factors = sizes.select("s", "size", ((F.col("rest") - certain) / squares).alias("per_word"))
+    return factors.where(F.col("per_word") * F.col("size") < 1).groupBy("s").agg(F.max_by("per_word", "size").alias("per_word"))
+
+
+def inclusion(size: Column, per_word: Column) -> Column:
+    return F.least(F.lit(1.0), per_word * size)
+
+
 def pareto_rank(key: Column, chance: Column, seed: int) -> Column:
-    """Random odds over inclusion odds, as x / (1 + x), which keeps the order."""
+    """Random odds over inclusion odds, as x / (1 + x), which keeps the order. Certain
+    documents rank 0."""
     u = draw(key, seed)
     return u * (1 - chance) / (u * (1 - chance) + (1 - u) * chance)
 
@@ -69,8 +91,8 @@ def mixture_plan(
     key: str = "doc_id", source: str = "source", text: str = "text",
 ) -> DataFrame:
     """How to mix ``docs``: per source its ``source_size``, ``target``, ``whole``
-    copies of every document, the ``chance`` of one more, and the ``steps`` that say who
-    gets it: ranks from ``first`` to ``last`` with at most ``most`` words.
+    copies of every document, the chance ``per_word`` of one more, and the ``steps`` that
+    say who gets it: ranks from ``first`` to ``last`` with at most ``most`` words.
 
     ``weights`` has one row per source (source, weight > 0); null is a source of its
     own. A null text has no words. Rows that share a key share their draw. An empty
@@ -82,19 +104,18 @@ def mixture_plan(
     weighted = sizes.join(weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s")))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(weighted.select("source", "weight", "source_size"), share, ceiling)
-    targets = targets.withColumn("whole", F.floor(expected + 1e-12)).withColumn(
-        "chance", F.greatest(expected - F.col("whole"), F.lit(0.0))
-    )
-    targets = stored(targets, "mixture-targets")
-
-    drawn = targets.where("chance > 0").select(
-        F.col("source").alias("s"), "chance", (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest")
-    )
-    ranked = rows.where("size > 0").join(drawn, F.col("source").eqNullSafe(F.col("s"))).select(
-        "source", "size", pareto_rank(F.col("id"), F.col("chance"), seed).alias("rank")
+    targets = stored(targets.withColumn("whole", F.floor(expected + 1e-12)), "mixture-targets")
+
+    rest = F.col("target") - F.col("whole") * F.col("source_size")
+    drawn = targets.select(F.col("source").alias("s"), rest.alias("rest")).where("rest > 0")
+    drawn = drawn.join(chances_per_word(rows, drawn).withColumnRenamed("s", "t"), F.col("s").eqNullSafe(F.col("t"))).drop("t")
+    drawn = stored(drawn, "mixture-chances")
+    targets = targets.join(drawn.drop("rest"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+    ranked = rows.where("size > 0").join(F.broadcast(drawn), F.col("source").eqNullSafe(F.col("s"))).select(
+        "source", "size", pareto_rank(F.col("id"), inclusion(F.col("size"), F.col("per_word")), seed).alias("rank")
     )
     ranked = stored(ranked.withColumn("bin", F.floor(F.col("rank") * BINS)), "mixture-ranks")
-    state = drawn.select("s", F.col("rest").alias("gap"), F.lit(0.0).alias("after"), F.array().cast(STEPS).alias("steps"))
+    state = drawn.select("s", F.col("rest").alias("gap"), F.lit(-1.0).alias("after"), F.array().cast(STEPS).alias("steps"))
     state, done = stored(state, "mixture-steps"), []
     while not state.isEmpty():
         state = stored(next_steps(ranked, state), "mixture-steps")
@@ -155,15 +176,17 @@ def next_steps(ranked: DataFrame, state: DataFrame) -> DataFrame:
 
 def copies(key: Column, size: Column, plan: DataFrame, seed: int = 7) -> Column:
     """Copies of a document, given its key, its words and its source's plan row."""
-    rank = pareto_rank(key, plan["chance"], seed)
+    rank = pareto_rank(key, inclusion(size, plan["per_word"]), seed)
     own = F.filter(plan["steps"], lambda s: (rank > s["first"]) & (rank <= s["last"]) | (rank == s["last"]))
-    return plan["whole"] + F.when((plan["chance"] > 0) & (size <= F.get(own, F.lit(0))["most"]), 1).otherwise(0)
+    return plan["whole"] + F.when((size > 0) & (size <= F.get(own, F.lit(0))["most"]), 1).otherwise(0)
 
 
 def mixed(
     docs: DataFrame, plan: DataFrame, seed: int = 7, key: str = "doc_id", source: str = "source", text: str = "text"
 ) -> DataFrame:
     """``docs`` as the plan mixes them: each row as often as it is taken."""
-    taken = docs.join(plan, docs[source].eqNullSafe(plan["source"]))
-    times = copies(docs[key], word_count(docs[text]), plan, seed).cast("int")
-    return taken.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(1), times)).alias("copy")).drop("copy")
+    sized = docs.withColumn("mixture size", word_count(docs[text]))
+    taken = sized.join(plan, sized[source].eqNullSafe(plan["source"]))
+    times = copies(sized[key], sized["mixture size"], plan, seed).cast("int")
+    again = F.explode(F.array_repeat(F.lit(1), times)).alias("mixture copy")
+    return taken.select(*(sized[c] for c in docs.columns), again).drop("mixture copy")
