@@ -91,6 +91,22 @@ def test_mixture_passes_over_documents_that_do_not_fit(spark, docs):
     assert 0.99 <= taken / plan.first().target <= 1
 
 
+def test_long_documents_are_more_likely(spark, docs):
+    """In a small source nearly all of which is wanted, the longest document is certain,
+    and short ones fill the gap. A column named copy stays."""
+    rows = docs(*("w " * size for size in [1200, *range(20, 120, 4), *range(20, 120, 4)]), None).withColumn("copy", F.lit("own"))
+    plan = mixture.mixture_plan(rows, spark.createDataFrame([("a", 1)], "source string, weight int"), share=0.93)
+    mixed = mixture.mixed(rows, plan)
+    sizes = [r.text.count("w") for r in mixed.collect()]
+    assert 0.95 <= sum(sizes) / plan.first().target <= 1 and max(sizes) == 1200
+    assert mixed.columns == rows.columns and len(set(mixed.select("doc_id").collect())) == len(sizes)
+    # Over many draws, a document is taken as often as its size asks for.
+    rows = docs(*("w " * (10 if n % 2 else 30) for n in range(4000)))
+    plan = mixture.mixture_plan(rows, spark.createDataFrame([("a", 1)], "source string, weight int"), share=0.3)
+    taken = [r.text.count("w") for r in mixture.mixed(rows, plan).collect()]
+    assert 2.6 < taken.count(30) / taken.count(10) < 3.5 and abs(sum(taken) - plan.first().target) <= 30
+
+
 def test_removed_documents_give_lines_back(spark, docs):
     rows = docs("A shared line here\nown one", "  a SHARED line here\t\nother text", "short\nshort", None)
     store = line_dedup.LineStore(spark, work_folder(spark, "lines"), shards=4)
@@ -115,12 +131,46 @@ def test_every_link_of_a_group_counts(docs, monkeypatch):
     """Texts that each change one word of the same text, in one block and in several."""
     base = prose(1, 300).split()
     texts = [" ".join([*base[: 7 * n], "changed", *base[7 * n + 1 :]]) for n in range(40)]
-    for block in (ngram_join.BLOCK, 600):
+    for block in (ngram_join.BLOCK, 3000):
         monkeypatch.setattr(ngram_join, "BLOCK", block)
         found = ngram_join.similar_texts(docs(*texts, texts[3], prose(2, 300))).collect()
         assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {**dict.fromkeys(range(41), (0, 39)), 41: (41, 0)}
 
 
+def test_groups_equal_a_full_comparison(docs):
+    """Chains of texts that drift apart word by word, so that groups hold pairs below the
+    threshold, next to texts just below it; in random order, with repeats and odd rows."""
+    texts = []
+    for chain in range(12):
+        words = prose(chain, 120).split()
+        for step in range(14):
+            texts.append(" ".join(words))
+            for at in range(1 + chain % 4):
+                words[(7 * step + 31 * at) % 120] = f"x{chain}y{step}z{at}"
+    texts = [*sorted(texts, key=hash), texts[5], None, "", "word " * 9000]
+    sets = [set(ngram_join.ngrams((t or "").encode()).tolist()) for t in texts]
+    known = list(map(frozenset, sets))
+    alike = [[m for m, b in enumerate(sets) if a and b and len(a & b) >= 0.8 * len(a | b)] for a in sets]
+    wanted = {}
+    for n in range(len(texts)):
+        if n not in wanted:
+            group, todo = {n}, [n]
+            while todo:
+                new = set(alike[todo.pop()]) - group
+                group |= new
+                todo += new
+            wanted |= dict.fromkeys(group, n)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.similar_texts(docs(*texts)).collect()}
+    links = [len({known[m] for m in alike[n]} - {known[n]}) for n in range(len(texts))]
+    assert found == {n: (wanted[n], links[n]) for n in range(len(texts))}
+
+
+def test_bands_suit_the_threshold():
+    for threshold in (0.3, 0.5, 0.8, 0.95, 1.0):
+        bands, rows = ngram_join.banding(threshold, 0.999)
+        assert bands <= 32 and 1 - (1 - threshold**rows) ** bands >= 0.999 or threshold == 1.0
+
+
 def test_linked_nodes_find_the_smallest(spark):
     """A long chain, a star with a large centre, and a pair."""
     links = [(n, n + 1) for n in range(10, 40)] + [(99, n) for n in range(50, 60)] + [(3, 2)]
@@ -198,3 +248,21 @@ def test_empty_tables(spark, docs):
     path = work_folder(spark, "tokens")
     token_store.write_token_store(empty, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
     assert token_store.read_token_store(spark, path).count() == 0
+
+
+def test_toxicity_from_tables(spark, docs):
+    """Training picks its rows by label; scores and thresholds come back per document."""
+    texts = [prose(n, 30) + " nastyword" * (n % 4 == 0) for n in range(1600)]
+    rows = docs(*texts, None, "", "word " * 20_000).withColumn("id", F.lit("own"))
+    labels = spark.createDataFrame([(n, int(n % 4 == 0), "own") for n in range(1500)] + [(None, 1, ""), (7, None, "")], "doc_id long, toxic int, lang string")
+    model = toxicity.fit_toxicity(rows, labels)
+    assert set(model.thresholds) == {"en"}
+    score = toxicity.toxicity_score(F.col("text"), model, rows)
+    found = rows.select("doc_id", score.alias("score"), toxicity.over_threshold(score, F.col("lang"), model).alias("over")).collect()
+    assert len(found) == 1603 and all(0 <= r.score <= 1 for r in found)
+    unseen = [r for r in found if 1500 <= r.doc_id < 1600]
+    for hit in (lambda r: r.score >= 0.5, lambda r: r.over):
+        assert sum(hit(r) == (r.doc_id % 4 == 0) for r in unseen) >= 95
+    one_kind = toxicity.fit_toxicity(rows, labels.where("toxic = 1"))
+    assert rows.select(toxicity.toxicity_score(F.col("text"), one_kind, rows)).distinct().count() == 1
+    assert toxicity.fit_toxicity(rows, labels.where("false")).bias < 0

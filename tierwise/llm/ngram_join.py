@@ -3,8 +3,9 @@
 Texts with equal sets form one node. Nodes that share the hash of a band of MinHash
 values are candidates. In each such bucket all nodes are compared with one of them,
 the hub, so that a group of n near copies costs n comparisons and not n squared. Only
-where a bucket still holds nodes of different groups are those compared with each
-other, after a look at short sketches. Every link is verified on the full n-gram sets.
+where a bucket still holds nodes of different groups are those compared with all its
+nodes, in blocks; a task gives out no more links than it takes to join the groups. Every
+link is verified on the full n-gram sets.
 
 That finds the groups, not all links inside them. To count these, every two nodes of a
 group are compared, in blocks, and only the counts leave a task.
@@ -20,20 +21,18 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 from tierwise.llm.common import stored, text_bytes
 
 WORDS = 5
-ROWS = 6
-SKETCHES = 16
-#: A sketch has four bits of 256 MinHash values. At a similarity of 0.8, 48 of them
-#: differ on average; only 1 pair in 30,000 that is as similar differs in more than this.
-MOST_APART = 73
-#: N-grams in a block of texts whose links are counted together.
-BLOCK = 1 << 18
+#: A band matches with at least this chance at the threshold; that sets its rows.
+BAND_CHANCE = 0.25
+MOST_ROWS = 32
+#: N-grams in a block of texts that are compared in one task.
+BLOCK = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _DRAW = np.random.default_rng(5)
 _BYTE = _DRAW.integers(1, 2**63, 256, dtype=np.uint64)
@@ -42,9 +41,12 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x5851F42D4C957F2D
 
 
-def bands_for(threshold: float, recall: float) -> int:
-    """Bands of ROWS values that find a pair at the threshold with this probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**ROWS))
+def banding(threshold: float, recall: float) -> tuple[int, int]:
+    """How many bands of how many MinHash values find a pair at the threshold with this
+    probability. More rows make a band stricter, so they are as many as BAND_CHANCE allows."""
+    rows = MOST_ROWS if threshold >= 1 else min(MOST_ROWS, max(1, int(math.log(BAND_CHANCE) / math.log(threshold))))
+    chance = min(threshold**rows, 1 - 1e-9)
+    return math.ceil(math.log(1 - recall) / math.log(1 - chance)), rows
 
 
 @lru_cache(maxsize=1)
@@ -87,40 +89,30 @@ def multipliers(count: int) -> np.ndarray:
     return np.random.default_rng(11).integers(0, 2**63, (count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def signature(grams: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per band, and SKETCHES longs with four bits per MinHash value."""
-    factors = multipliers(max(bands * ROWS, SKETCHES * 16))
+def signature(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One hash per band of MinHash values."""
+    factors = multipliers(bands * rows)
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(grams), 1024):
         least = np.minimum(least, (factors * grams[None, at : at + 1024]).min(1))
-    least = mixed(least)
-    rows = least[: bands * ROWS].reshape(bands, ROWS)
-    hashes = mixed((rows * multipliers(len(factors))[:ROWS, 0]).sum(1, dtype=np.uint64))
-    nibbles = (least[: SKETCHES * 16] & np.uint64(15)).astype(np.uint8)
-    bits = (nibbles[::2] << 4 | nibbles[1::2]).view(np.int64)
-    return hashes.view(np.int64), bits
+    values = mixed(least).reshape(bands, rows)
+    return mixed((values * factors[:rows, 0]).sum(1, dtype=np.uint64)).view(np.int64)
 
 
-SIGNED = "id long, grams_key binary, bands array<long>, sketch array<long>"
-
-
-def signed(docs: DataFrame, bands: int) -> DataFrame:
-    """Per document its n-gram set's key, band hashes and sketch; null without words."""
+def signed(docs: DataFrame, bands: int, band_rows: int) -> DataFrame:
+    """Per document its n-gram set's key and band hashes; null without words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, hashes, sketches = [], [], []
+            keys, hashes = [], []
             for text in text_bytes(batch.column(1)):
                 grams = ngrams(text)
-                own = signature(grams, bands) if len(grams) else (None, None)
                 keys.append(hashlib.blake2b(grams, digest_size=16).digest() if len(grams) else None)
-                hashes.append(own[0])
-                sketches.append(own[1])
-            kinds = pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())
-            columns = [pa.array(v, k) for v, k in zip((keys, hashes, sketches), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "grams_key", "bands", "sketch"])
+                hashes.append(signature(grams, bands, band_rows) if len(grams) else None)
+            columns = [pa.array(keys, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "grams_key", "bands"])
 
-    return docs.mapInArrow(rows, SIGNED)
+    return docs.mapInArrow(rows, "id long, grams_key binary, bands array<long>")
 
 
 @F.arrow_udf(BinaryType())
@@ -195,13 +187,13 @@ def grouped(docs: DataFrame, threshold: float, recall: float, key: str, text: st
     """All rows as (id, node, class_id), the (node, root) rows of linked nodes without
     the roots, and the n-gram sets of all nodes that may have links."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    marked = stored(signed(texts, bands_for(threshold, recall)), "signatures")
+    marked = stored(signed(texts, *banding(threshold, recall)), "signatures")
     known = marked.where("grams_key is not null and id is not null")
     copies = known.groupBy("grams_key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = stored(copies.select(F.col("grams_key").alias("k"), "first"), "copies")
     members = known.join(copies, F.col("grams_key") == F.col("k"), "left")
-    members = members.select("id", F.coalesce("first", "id").alias("node"), "bands", "sketch")
-    rows = members.where("id = node").select("node", F.posexplode("bands").alias("band", "hash"), "sketch")
+    members = members.select("id", F.coalesce("first", "id").alias("node"), "bands")
+    rows = members.where("id = node").select("node", F.posexplode("bands").alias("band", "hash"))
     hubs = rows.groupBy("band", "hash").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     hubs = stored(hubs.select(F.col("band").alias("n"), F.col("hash").alias("h"), "hub"), "buckets")
     shared = stored(rows.join(hubs, (F.col("band") == F.col("n")) & (F.col("hash") == F.col("h"))).drop("n", "h"), "bucket-rows")
@@ -212,8 +204,8 @@ def grouped(docs: DataFrame, threshold: float, recall: float, key: str, text: st
 
     pairs = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     groups = components(verified(pairs, grams, threshold))
-    for further in (other_hub_pairs, cross_pairs):
-        more = verified(further(open_rows(shared, groups)), grams, threshold)
+    for further in (other_hub_links, bucket_links):
+        more = further(open_rows(shared, groups), grams, threshold)
         groups = components(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more.select("a", "b")))
 
     roots = groups.withColumnRenamed("node", "g")
@@ -223,21 +215,46 @@ def grouped(docs: DataFrame, threshold: float, recall: float, key: str, text: st
     return named.union(alone), groups, grams
 
 
-def link_counts(groups: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
-    """(node, n_links): with how many nodes of its group a node is similar.
+class NgramSets:
+    """Packed n-gram sets, none of them empty, for comparing one with many."""
+
+    def __init__(self, packed: pa.ChunkedArray):
+        sets = [np.frombuffer(g, np.uint64) for g in packed.to_pylist()]
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        self.held = np.zeros(len(self.codes), np.int32)
+
+    def similarity(self, n: int, first: int = 0) -> np.ndarray:
+        """Jaccard similarity of set ``n`` with each set from ``first`` on."""
+        own = self.codes[self.starts[n] : self.starts[n] + self.sizes[n]]
+        self.held[own] = 1
+        both = np.add.reduceat(self.held[self.codes[self.starts[first] :]], self.starts[first:] - self.starts[first])
+        self.held[own] = 0
+        return both / (self.sizes[n] + self.sizes[first:] - both)
 
-    The nodes of a group are dealt into blocks of about BLOCK n-grams, and each task
-    compares the nodes of two blocks, or of one, with each other."""
+
+def in_blocks(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` (node, grams and others) of equal keys dealt into blocks of about BLOCK
+    n-grams. Every row comes once per block of its group, with ``i`` and ``j``, the two
+    blocks to compare, and its own ``block``."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.sum(F.length("grams")) / (8 * BLOCK)).alias("blocks"))
+    sizes = stored(sizes.select(*(F.col(k).alias(f"of_{k}") for k in keys), "blocks"), "block-counts")
+    own = reduce(operator.and_, (F.col(k) == F.col(f"of_{k}") for k in keys))
+    dealt = rows.join(sizes, own).drop(*(f"of_{k}" for k in keys)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks")
+
+
+def link_counts(groups: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """(node, n_links): with how many nodes of its group a node is similar."""
     nodes = groups.union(groups.select("root", "root").distinct()).withColumnRenamed("node", "g")
-    sized = grams.join(nodes, F.col("node") == F.col("g")).select("root", "node", "grams")
-    groups = sized.groupBy("root").agg(F.count("*").alias("n"), F.ceil(F.sum(F.length("grams")) / (8 * BLOCK)).alias("blocks"))
-    groups = stored(groups.withColumnRenamed("root", "r"), "group-sizes")
-    dealt = sized.join(groups, F.col("root") == F.col("r")).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    sizes = nodes.groupBy(F.col("root").alias("r")).agg(F.count("*").alias("n"))
+    sized = stored(nodes.join(sizes, F.col("root") == F.col("r")).drop("r"), "group-nodes")
     # Two nodes are a group only if they are linked.
-    pairs = dealt.where("n = 2").select("node", F.lit(1).cast("long").alias("n_links"))
-    met = dealt.where("n > 2").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "grams")
-    counted = met.groupBy("root", "i", "j").applyInArrow(lambda rows: links_within(rows, threshold), "node long, n_links long")
+    pairs = sized.where("n = 2").select(F.col("g").alias("node"), F.lit(1).cast("long").alias("n_links"))
+    rows = grams.join(sized.where("n > 2"), F.col("node") == F.col("g")).select("root", "node", "grams")
+    counted = in_blocks(rows, "root").groupBy("root", "i", "j").applyInArrow(lambda t: links_within(t, threshold), "node long, n_links long")
     return pairs.union(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")))
 
 
@@ -245,32 +262,49 @@ def links_within(rows: pa.Table, threshold: float) -> pa.Table:
     """Links of each node to the other block ``j``, or inside the block if it is ``i``
     itself. A block may be empty."""
     rows = rows.sort_by("block")
-    sets = [np.frombuffer(g, np.uint64) for g in rows.column("grams").to_pylist()]
+    sets = NgramSets(rows.column("grams"))
     apart = rows.column("i")[0] != rows.column("j")[0]
     second = int(np.count_nonzero(rows.column("block").to_numpy() == rows.column("i")[0].as_py()))
-    sizes = np.array([len(s) for s in sets])
-    starts = np.cumsum(sizes) - sizes
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    held = np.zeros(len(codes), np.int32)
-    links = np.zeros(len(sets), np.int64)
+    links = np.zeros(len(sets.sizes), np.int64)
     for n in range(second):
         after = second if apart else n + 1
-        if after == len(sets):
+        if after == len(links):
             break
-        own = codes[starts[n] : starts[n] + sizes[n]]
-        held[own] = 1
-        both = np.add.reduceat(held[codes[starts[after] :]], starts[after:] - starts[after])
-        held[own] = 0
-        alike = both / (sizes[n] + sizes[after:] - both) >= threshold
+        alike = sets.similarity(n, after) >= threshold
         links[n] += np.count_nonzero(alike)
         links[after:] += alike
     return pa.table({"node": rows.column("node"), "n_links": links})
 
 
+def bucket_links(rows: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """Links between different groups of a bucket, as many as join them: each node outside
+    the bucket's largest group is compared with all its nodes."""
+    sets = grams.select(F.col("node").alias("g"), "grams")
+    held = rows.select("band", "hash", "node", "root", "main").join(sets, F.col("node") == F.col("g")).drop("g")
+    blocks = in_blocks(held, "band", "hash").groupBy("band", "hash", "i", "j")
+    return stored(blocks.applyInArrow(lambda t: joining_links(t, threshold), "a long, b long").distinct(), "links")
+
+
+def joining_links(rows: pa.Table, threshold: float) -> pa.Table:
+    """The links of one pair of blocks that join groups which no link before them did."""
+    sets = NgramSets(rows.column("grams"))
+    nodes, roots, block = (rows.column(name).to_numpy() for name in ("node", "root", "block"))
+    apart, groups, links = rows.column("i")[0] != rows.column("j")[0], roots.copy(), []
+    for n in np.flatnonzero(roots != rows.column("main").to_numpy()):
+        others = (groups != groups[n]) & ((block != block[n]) | (not apart))
+        if others.any():
+            alike = np.flatnonzero(others & (sets.similarity(n) >= threshold))
+            joined, first = np.unique(groups[alike], return_index=True)
+            links += [(nodes[n], nodes[m]) for m in alike[first]]
+            groups[np.isin(groups, joined)] = groups[n]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": ends.min(1, initial=np.iinfo(np.int64).max), "b": ends.max(1, initial=np.iinfo(np.int64).min)})
+
+
 def open_rows(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of the buckets that still hold nodes of different groups."""
     named = shared.join(groups.withColumnRenamed("node", "g"), F.col("node") == F.col("g"), "left")
-    named = named.select("band", "hash", "node", "hub", "sketch", F.coalesce("root", "node").alias("root"))
+    named = named.select("band", "hash", "node", "hub", F.coalesce("root", "node").alias("root"))
     held = named.groupBy("band", "hash", "root").agg(
         F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "band"), "node")).alias("drawn")
     )
@@ -281,33 +315,11 @@ def open_rows(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(named.join(open_, (F.col("band") == F.col("n")) & (F.col("hash") == F.col("h"))).drop("n", "h"), "open-rows")
 
 
-def other_hub_pairs(rows: DataFrame) -> DataFrame:
-    """Every node with a second hub, which differs from bucket to bucket, so that one
-    node has several chances to join a large group."""
+def other_hub_links(rows: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """Links of every node to a second hub, which differs from bucket to bucket, so that
+    one node has several chances to join a large group."""
     pair = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    return rows.where("node != other and node != hub and other != hub").select(*pair).distinct()
-
-
-def differing_nibbles(x: Column) -> Column:
-    """Groups of four bits that are not all zero."""
-    pairs = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-    return F.bit_count(pairs.bitwiseOR(F.shiftrightunsigned(pairs, 2)).bitwiseAND(F.lit(0x1111111111111111)))
-
-
-def cross_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of one bucket that belong to different groups, if their sketches do not
-    rule out that they are similar. Pairs with the first hub were compared before.
-    One side is always outside the bucket's largest group, whose own nodes never meet."""
-    rest = rows.where("node != hub")
-    left, right = rest.where("root != main").alias("l"), rest.alias("r")
-    # A plain sum, since Spark compiles it, while functions over arrays are interpreted.
-    apart = reduce(
-        operator.add,
-        (differing_nibbles(F.get("l.sketch", F.lit(n)).bitwiseXOR(F.get("r.sketch", F.lit(n)))) for n in range(SKETCHES)),
-    )
-    near = F.expr("l.band = r.band and l.hash = r.hash and l.root != r.root and (r.root = r.main or l.node < r.node)")
-    pair = F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")
-    return left.join(right, near & (apart <= MOST_APART)).select(*pair).distinct()
+    return verified(rows.where("node != other and node != hub and other != hub").select(*pair).distinct(), grams, threshold)
 
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
