@@ -55,14 +55,14 @@ def test_publish_twice_equals_once(spark, scratch):
     orders = [(1, at(2026, 11, 1), 1, 10), (2, at(2026, 11, 2), 2, 20)]
     ex = exports(spark, orders, [company(1), company(2)], [(1, "A", "S"), (2, "B", "S")])
     as_of = date(2026, 12, 1)
-    first = publish_run(spark, ex, as_of, "t_pub", scratch)
+    publish_run(spark, ex, as_of, "t_pub", scratch)
     snap1 = sorted(tuple(r) for r in storage.load_snapshots(spark, "t_pub").collect())
     publish_run(spark, ex, as_of, "t_pub", scratch)
     snap2 = sorted(tuple(r) for r in storage.load_snapshots(spark, "t_pub").collect())
     assert snap1 == snap2 and len(snap1) == 2
     assert storage.load_order_facts(spark, "t_pub").count() == 2
     assert storage.load_thresholds(spark, "t_pub").count() == 1
-    funnel = {r["stage"]: r["n"] for r in first.counts.collect()}
+    funnel = {r["stage"]: r["n"] for r in storage.load_funnel(spark, "t_pub").collect()}
     assert funnel == {"roster": 2, "active_managers": 1, "raw_orders": 2, "segmented_orders": 2,
                       "snapshot_rows": 2, "order_rows": 2, "threshold_rows": 1}
 
