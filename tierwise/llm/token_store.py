@@ -34,9 +34,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 MIN_PAIRS = 8
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 #: Letters and sentence marks of most words in Latin script.
 LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (170, 181, 186))
 MARKS = ".,;:!?"
