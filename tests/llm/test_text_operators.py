@@ -198,6 +198,26 @@ def test_license_headers_and_short_notices(spark, docs):
     ]
 
 
+def test_sister_licenses_are_told_apart(spark, docs):
+    start = """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met: 1. Redistributions of source code must retain the notice."""
+    third = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission."""
+    title = "GNU {}GENERAL PUBLIC LICENSE Version 3, 29 June 2007"
+    texts = [start, f"{start} {third}", "Licensed under the MIT License.", "licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0."]
+    found = license_scan.license_matches(docs(*texts, title.format(""), title.format("LESSER ")), license_scan.notices(spark))
+    assert [r.template_id for r in found.orderBy("doc_id").collect()] == [
+        "BSD-2-Clause", "BSD-3-Clause", "MIT", "CC-BY-4.0", "CC-BY-SA-4.0", "GPL-3.0", "LGPL-3.0",
+    ]
+
+
+def test_no_short_notice_is_missed(spark, docs):
+    """A notice of one shingle at every place of a text: at its start, its end, and between."""
+    texts = [f"{prose(n, n % 9)} Released under the MIT License. {prose(-n, n // 9 % 9)}" for n in range(600)]
+    found = license_scan.license_matches(docs(*texts, texts[0], "word " * 20_000), license_scan.notices(spark)).collect()
+    assert sorted((r.doc_id, r.template_id) for r in found) == [(n, "MIT") for n in range(601)]
+
+
 def test_toxicity_on_unseen_texts():
     bad = ["nastyword", "vileword"]
     texts = [(prose(n, 30) + (f" {bad[n % 2]} " if n % 4 == 0 else " ") + prose(-n, 9)).encode() for n in range(1, 1200)]
