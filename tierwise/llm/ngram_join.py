@@ -133,7 +133,10 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def verified(pairs: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
-    """The (a, b) pairs whose full n-gram sets are similar enough."""
+    """The (a, b) pairs whose full n-gram sets are similar enough. The pairs are stored
+    first: where they are few, Spark then sends them to the sets and not the sets over the
+    network."""
+    pairs = stored(pairs, "pairs")
     left = grams.select(F.col("node").alias("a"), F.col("grams").alias("left"))
     right = grams.select(F.col("node").alias("b"), F.col("grams").alias("right"))
     both = pairs.join(left, "a").join(right, "b")
@@ -198,7 +201,8 @@ def grouped(docs: DataFrame, threshold: float, recall: float, key: str, text: st
     hubs = stored(hubs.select(F.col("band").alias("n"), F.col("hash").alias("h"), "hub"), "buckets")
     shared = stored(rows.join(hubs, (F.col("band") == F.col("n")) & (F.col("hash") == F.col("h"))).drop("n", "h"), "bucket-rows")
 
-    nodes = shared.select("node").distinct()
+    # Stored, so that Spark knows their size and moves whole texts only if it must.
+    nodes = stored(shared.select("node").distinct(), "nodes")
     grams = texts.join(nodes, F.col("id") == F.col("node")).select("node", packed_ngrams("text").alias("grams"))
     grams = stored(grams, "ngram-sets")
 
