@@ -1,6 +1,7 @@
 """The training-text operators on small made-up rows, against plain versions."""
 
 import os
+import random
 import re
 import zlib
 
@@ -118,6 +119,32 @@ def test_removed_documents_give_lines_back(spark, docs):
     assert kept()[1][1] == 0
 
 
+def test_lines_equal_a_plain_version(spark, docs):
+    """Three deliveries into a store that outgrows its shards, then one taken back."""
+    draw = random.Random(3)
+    lines = [*(prose(n, 2 + n % 3) for n in range(60)), "", "short", "  ÄÖÜäöüßé ", "ÉÉÉÉÉÉÉÉÉÉ", "\t" + prose(1, 3).upper()]
+    texts = ["\n".join(draw.choices(lines, k=draw.randrange(1, 9))) for _ in range(120)] + [None, "", "same long line\n" * 4000]
+    rows = docs(*texts).withColumn("key", F.lit("own"))
+    store = line_dedup.LineStore(spark, work_folder(spark, "lines"), shards=2, shard_keys=40)
+    for n in range(3):
+        store.add(rows.where(F.col("doc_id") % 3 == n))
+    assert store.shards >= 8
+
+    def plain(held):
+        keys = lambda n: [re.sub("[A-Z]", lambda c: c[0].lower(), line.strip(" \t\n\v\f\r")) for line in (texts[n] or "").split("\n")]
+        holders = {}
+        for n in held:
+            for key in keys(n):
+                holders.setdefault(key, set()).add(n)
+        stays = lambda n, key: len(key) < 10 or min(holders[key]) == n
+        return {n: "\n".join(line for line, key in zip((texts[n] or "").split("\n"), keys(n)) if stays(n, key)) for n in held}
+
+    kept = lambda held: {r.doc_id: r.text for r in line_dedup.drop_shared_lines(held, store).collect()}
+    assert kept(rows) == plain(range(len(texts)))
+    store.remove(rows.where("doc_id % 3 = 0"))
+    assert kept(rows.where("doc_id % 3 > 0")) == plain([n for n in range(len(texts)) if n % 3])
+
+
 def test_similar_texts_share_a_class(docs):
     base = prose(1, 200).split()
     near = base[:100] + ["changed"] + base[101:]

@@ -10,14 +10,14 @@ that loses its other holders comes back.
 A key is a line without outer white space and with A-Z lower-cased. Keys of fewer
 than ``MIN_CHARS`` code points are never removed.
 
-Folders of a store, per delivery: ``references`` (shard, key, doc_id, change) and
+Folders of a store, per delivery: ``references`` (key, doc_id, change) and
 ``filters`` (shard, and either a key to look up exactly or the shard's filter).
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,7 @@ from tierwise.llm.cuckoo import CuckooFilter
 
 MIN_CHARS = 10
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-REFERENCES = "shard int, key binary, doc_id long, change int"
+REFERENCES = "key binary, doc_id long, change int"
 FILTERS = "shard int, key binary, filter binary"
 
 
@@ -45,7 +45,7 @@ def line_keys(text: bytes) -> list[bytes | None]:
     return keys
 
 
-def references(docs: DataFrame, shards: int, change: int, key: str, text: str) -> DataFrame:
+def references(docs: DataFrame, change: int, key: str, text: str) -> DataFrame:
     """One row per document and distinct line key. Rows without an id have none."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,16 +55,8 @@ def references(docs: DataFrame, shards: int, change: int, key: str, text: str) -
                 own = set(line_keys(body)) - {None}
                 keys += sorted(own)
                 ids += [doc_id] * len(own)
-            shard = np.frombuffer(b"".join(k[:8] for k in keys), "<u8") % np.uint64(shards)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(shard.astype(np.int32)),
-                    pa.array(keys, pa.binary()),
-                    pa.array(ids, pa.int64()),
-                    pa.array(np.full(len(ids), change, np.int32)),
-                ],
-                ["shard", "key", "doc_id", "change"],
-            )
+            columns = [pa.array(keys, pa.binary()), pa.array(ids, pa.int64()), pa.array(np.full(len(ids), change, np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "change"])
 
     named = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     return named.mapInArrow(rows, REFERENCES)
@@ -102,13 +94,14 @@ def shard_rows(shard: pa.ChunkedArray, exact: pa.Array, known: CuckooFilter) ->
 
 @dataclass
 class LineStore:
-    """The deliveries in ``folder``. ``shards`` is fixed for a store's life: a task
-    handles the keys of one shard, so choose it for some million keys each."""
+    """The deliveries in ``folder``. A task handles the keys of one shard. Before a shard
+    could hold more than ``shard_keys``, the store doubles its ``shards``."""
 
     spark: SparkSession
     folder: str
     shards: int = 64
     deliveries: int = 0
+    shard_keys: int = 1 << 20
 
     def table(self, kind: str, schema: str, last: bool = False) -> DataFrame:
         numbers = range(self.deliveries)[-1:] if last else range(self.deliveries)
@@ -117,17 +110,33 @@ class LineStore:
 
     def _deliver(self, docs: DataFrame, change: int, key: str, text: str) -> None:
         path = f"{self.folder}/references/{self.deliveries}"
-        references(docs, self.shards, change, key, text).write.parquet(path)
+        references(docs, change, key, text).write.parquet(path)
         new = self.spark.read.schema(REFERENCES).parquet(path)
-        keys = new.groupBy("shard", "key").agg((F.min("doc_id") != F.max("doc_id")).alias("repeated"))
+        filters = self._filters(new.count())
+        keys = new.groupBy("key").agg((F.min("doc_id") != F.max("doc_id")).alias("repeated"))
         if change < 0:
             shared = self.table("filters", FILTERS).where("key is not null").select("key")
             keys = keys.join(shared, "key", "left_anti")
-        filters = self.table("filters", FILTERS, last=True).where("filter is not null").select("shard", "filter")
-        both = keys.select("shard", "key", "repeated").groupBy("shard").cogroup(filters.groupBy("shard"))
-        both.applyInArrow(insert if change > 0 else remove, FILTERS).write.parquet(f"{self.folder}/filters/{self.deliveries}")
+        self._updated(keys, filters, insert if change > 0 else remove).write.parquet(f"{self.folder}/filters/{self.deliveries}")
         self.deliveries += 1
 
+    def _updated(self, keys: DataFrame, filters: DataFrame, change: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        shard = F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int").alias("shard")
+        return keys.select(shard, "key", "repeated").groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(change, FILTERS)
+
+    def _filters(self, added: int) -> DataFrame:
+        """The filters as the last delivery left them. A store that outgrows its shards
+        gets more, and filters made anew from the reference counts."""
+        last, shards = self.table("filters", FILTERS, last=True), self.shards
+        earlier = self.table("references", REFERENCES)
+        rows = added + earlier.count()
+        while rows > self.shards * self.shard_keys:
+            self.shards *= 2
+        if self.deliveries and self.shards > shards:
+            live = earlier.groupBy("key").agg(F.sum("change").alias("n")).where("n > 0").withColumn("repeated", F.lit(False))
+            last = stored(self._updated(live, last.where("false").select("shard", "filter"), insert), "line-filters")
+        return last.where("filter is not null").select("shard", "filter")
+
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> None:
         """Count the lines of new documents. An id must not be added twice."""
         self._deliver(docs, 1, key, text)
