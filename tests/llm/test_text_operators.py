@@ -292,6 +292,12 @@ def test_empty_tables(spark, docs):
     assert ngram_join.similar_texts(empty).count() == 0
     assert license_scan.license_matches(empty, license_scan.notices(spark)).count() == 0
     assert mixture.mixture_plan(empty, spark.createDataFrame([("a", 1)], "source string, weight int"), 1.5).count() == 0
+    store = line_dedup.LineStore(spark, work_folder(spark, "lines"), shards=2)
+    store.add(empty)
+    assert line_dedup.drop_shared_lines(empty, store).count() == 0
+    assert line_dedup.drop_shared_lines(docs("never added"), store).first().text == "never added"
+    bench = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.drop_contaminated(docs("any text", None), bench).count() == 2
     path = work_folder(spark, "tokens")
     token_store.write_token_store(empty, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
     assert token_store.read_token_store(spark, path).count() == 0
