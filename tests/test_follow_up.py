@@ -108,3 +108,11 @@ def test_text_exports_keep_every_value(spark, scratch, file_format):
     assert all("n/a" in r.raw_record and "S" in r.raw_record for r in bad)
     # Few columns asked for, and still nothing malformed passes.
     assert loaded.where("not rejected").select("order_ref").count() == len(good)
+
+
+def test_loaded_exports_are_kept_as_columns(spark, scratch):
+    orders = spark.createDataFrame([(n, *[None] * (len(ERP_ORDERS) - 1)) for n in range(9)], ERP_ORDERS)
+    orders.write.json(f"{scratch}/orders", compression="gzip")
+    loaded = load_text_export(spark, f"{scratch}/orders", ERP_ORDERS, "json")
+    assert loaded.where("not rejected").count() == 9
+    assert loaded.inputFiles() and all(file.endswith(".parquet") for file in loaded.inputFiles())

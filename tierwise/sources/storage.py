@@ -13,6 +13,7 @@ order table, and the inputs never depend on these tables.
 from __future__ import annotations
 
 import tempfile
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,3 +216,11 @@ def materialize(df: DataFrame) -> DataFrame:
     several readers. It cuts the lineage and survives lost executors."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet files, for results as large as an export:
+    they take a fraction of the space, and readers load only the columns they need."""
+    path = f"{shared_folder(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

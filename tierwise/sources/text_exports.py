@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierwise.sources.storage import materialize
+from tierwise.sources.storage import store_columns
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 #: How a quoted empty value is told from a missing one: a character that no export holds.
@@ -58,4 +58,4 @@ def load_text_export(spark: SparkSession, path: str, declared: StructType, file_
             value = F.when(value == EMPTY, F.lit("")).otherwise(value)
         return F.when(~rejected, value).alias(field.name)
 
-    return materialize(records.select(rejected.alias("rejected"), *map(accepted, declared.fields), RAW))
+    return store_columns(records.select(rejected.alias("rejected"), *map(accepted, declared.fields), RAW))
