@@ -319,3 +319,9 @@ def test_toxicity_from_tables(spark, docs):
     one_kind = toxicity.fit_toxicity(rows, labels.where("toxic = 1"))
     assert rows.select(toxicity.toxicity_score(F.col("text"), one_kind, rows)).distinct().count() == 1
     assert toxicity.fit_toxicity(rows, labels.where("false")).bias < 0
+
+
+def test_ngram_sets_pack_small():
+    grams = ngram_join.ngrams(prose(1, 500).encode())
+    data = ngram_join.packed(grams)
+    assert len(grams) == 496 and len(data) == 6 * 496 and (ngram_join.unpacked(data) == grams).all()

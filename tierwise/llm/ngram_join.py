@@ -33,6 +33,9 @@ BAND_CHANCE = 0.25
 MOST_ROWS = 32
 #: N-grams in a block of texts that are compared in one task.
 BLOCK = 1 << 16
+#: Bytes of an n-gram's hash. Sets travel between tasks, and their hashes do not compress.
+#: Two texts of a thousand words share a hash by chance once in 10**8 pairs.
+HASH_BYTES = 6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _DRAW = np.random.default_rng(5)
 _BYTE = _DRAW.integers(1, 2**63, 256, dtype=np.uint64)
@@ -81,7 +84,7 @@ def ngrams(text: bytes) -> np.ndarray:
     runs = words[:n] * _PLACE[0]
     for k in range(1, size):
         runs = runs + words[k : k + n] * _PLACE[k]
-    return np.unique(mixed(runs))
+    return np.unique(mixed(runs) >> np.uint64(64 - 8 * HASH_BYTES))
 
 
 @lru_cache(maxsize=1)
@@ -115,9 +118,19 @@ def signed(docs: DataFrame, bands: int, band_rows: int) -> DataFrame:
     return docs.mapInArrow(rows, "id long, grams_key binary, bands array<long>")
 
 
+def packed(grams: np.ndarray) -> bytes:
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    grams = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    grams[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return grams.view("<u8").ravel()
+
+
 @F.arrow_udf(BinaryType())
 def packed_ngrams(text: pa.Array) -> pa.Array:
-    return pa.array([ngrams(t).tobytes() for t in text_bytes(text)], pa.binary())
+    return pa.array([packed(ngrams(t)) for t in text_bytes(text)], pa.binary())
 
 
 @F.arrow_udf(DoubleType())
@@ -125,7 +138,7 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Similarity of two packed n-gram sets."""
     out = []
     for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        a, b = unpacked(a), unpacked(b)
         both = np.sort(np.concatenate((a, b)))
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
         out.append(shared / (len(both) - shared))
@@ -222,8 +235,8 @@ def grouped(docs: DataFrame, threshold: float, recall: float, key: str, text: st
 class NgramSets:
     """Packed n-gram sets, none of them empty, for comparing one with many."""
 
-    def __init__(self, packed: pa.ChunkedArray):
-        sets = [np.frombuffer(g, np.uint64) for g in packed.to_pylist()]
+    def __init__(self, rows: pa.ChunkedArray):
+        sets = [unpacked(g) for g in rows.to_pylist()]
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -242,7 +255,7 @@ def in_blocks(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` (node, grams and others) of equal keys dealt into blocks of about BLOCK
     n-grams. Every row comes once per block of its group, with ``i`` and ``j``, the two
     blocks to compare, and its own ``block``."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.sum(F.length("grams")) / (8 * BLOCK)).alias("blocks"))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.sum(F.length("grams")) / (HASH_BYTES * BLOCK)).alias("blocks"))
     sizes = stored(sizes.select(*(F.col(k).alias(f"of_{k}") for k in keys), "blocks"), "block-counts")
     own = reduce(operator.and_, (F.col(k) == F.col(f"of_{k}") for k in keys))
     dealt = rows.join(sizes, own).drop(*(f"of_{k}" for k in keys)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
