@@ -321,6 +321,16 @@ def test_toxicity_from_tables(spark, docs):
     assert toxicity.fit_toxicity(rows, labels.where("false")).bias < 0
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    """Made-up texts of 44,000 bytes, which differ in one word."""
+    rows = spark.range(240).selectExpr(
+        "id doc_id", "'en' lang", "cast(id % 4 = 0 as int) toxic", "repeat(concat('w', id % 7, 'x '), 11000) || if(id % 4 = 0, 'nastyword', 'word') text"
+    )
+    model = toxicity.fit_toxicity(rows, rows.select("doc_id", "toxic"))
+    scored = rows.select("toxic", (toxicity.toxicity_score(F.col("text"), model, rows) >= 0.5).cast("int").alias("found"))
+    assert scored.where("toxic != found").isEmpty()
+
+
 def test_ngram_sets_pack_small():
     grams = ngram_join.ngrams(prose(1, 500).encode())
     data = ngram_join.packed(grams)
