@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +50,19 @@ def test_token_store_round_trip(spark, docs):
             assert token_store.text_slice(block, n, a, b).tolist() == whole[a:b]
 
 
+def test_words_share_their_letters():
+    """Capitals and marks make no new words, and ids stay those of whole texts."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = token_store.WordEncoder(tokenizer, 2)
+    texts = ["Word word, WORD. word!? word### Été été, ÉTÉ;", ",", ".x", "", None, "a", "é,", "J\u030c, j\u030c H\u0331. E\u0301;", "it's IT'S, ×, ÷. ß; İ, Σ. ΑΣ, 5, x2. 你好, ñ'll a'", "x<|endoftext|>, <|ENDOFTEXT|>."]
+    ids, ends = encoder.encode(pa.array(["skipped", *texts]).slice(1))
+    whole = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert [part.tolist() for part in np.split(ids, ends)[:-1]] == whole
+    encoder.clear()
+    encoder.encode(pa.array(texts[:1]))
+    assert {w for w in encoder.codes if w and w.isascii() and w.isalpha()} == {"word"}
+
+
 def test_rule_ledger(docs):
     shout = "WHAT! NOW! " * 20
     ledger = rule_ledger.rule_ledger(docs(None, prose(1, 100), prose(2, 10) + " " + prose(2, 10), shout)).orderBy("doc_id")

@@ -21,10 +21,12 @@ little-endian arrays:
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, repeat
+from itertools import compress as pick
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,11 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 20
 MIN_PAIRS = 8
 CACHED_WORDS = 400_000
-#: Letters and sentence marks of most words in Latin script.
+#: Letters of most words in Latin script, and the marks that may follow them.
 LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (170, 181, 186))
-MARKS = ".,;:!?"
+MARKS = string.punctuation
+#: Whether a letter of ``LETTERS`` ends with a byte, and from 256 on, with one after 0xC3.
+LETTER_ENDS = np.array([chr(n) in LETTERS for n in range(128)] + [False] * 256 + [chr(n + 64) in LETTERS for n in range(128, 192)] + [False] * 64)
 BLOCK = pa.schema(
     [
         ("shard", pa.int32()),
@@ -70,9 +74,15 @@ class WordEncoder:
         # row as one piece, then words of these letters need no more than its model.
         spelled = {c: "".join(self.pieces(c)) for c in LETTERS}
         plain = self.pieces(LETTERS) == ["".join(spelled.values())]
-        self.plain = re.compile(f"([{LETTERS}]+)([{MARKS}]?)" if plain else "(?!)").fullmatch
+        self.plain = re.compile(f"[{LETTERS}]+" if plain else "(?!)").fullmatch
         self.spelling = str.maketrans(spelled)
-        self.marks = {"": []} | {c: self.model_ids(*self.pieces(c)) for c in MARKS if self.pieces("a" + c) == [*self.pieces("a"), *self.pieces(c)]}
+        # Marks that always begin a new piece after a letter, and whether capitals count.
+        apart = [c for c in MARKS if plain and all(self.pieces(a + c) == [*self.pieces(a), *self.pieces(c)] for a in "aZé")]
+        self.marks = bytes(chr(n) in apart for n in range(256))
+        self.caseless = all(spelled[c] == spelled[c.lower()] for c in string.ascii_uppercase)
+        # Control tokens are found letter by letter in the text itself.
+        control = [re.escape(token.content.encode().lower()) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.control = re.compile(b"|".join(control) or b"(?!)").finditer
         self.clear()
 
     def pieces(self, text: str) -> list[str]:
@@ -81,49 +91,61 @@ class WordEncoder:
         splitter = self.tokenizer.pre_tokenizer
         return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def model_ids(self, *pieces: str) -> list[int]:
-        return [token.id for piece in pieces for token in self.tokenizer.model.tokenize(piece)]
-
     def clear(self) -> None:
         self.codes: dict[str | None, int] = {self.END: 0}
         self.ids = np.array([self.end_id], np.int32)
         self.ends = np.array([0, 1], np.int64)
-        self.uses = np.zeros(1, np.int64)
+        self.uses = np.zeros(1, np.int32)
 
     def forget(self) -> None:
         """Drop the words that were seen only once since they were learned."""
         kept = self.uses > 1
         kept[0] = True
         sizes = np.diff(self.ends)
-        self.codes = dict(zip((w for w, k in zip(self.codes, kept, strict=True) if k), range(kept.sum()), strict=True))
+        self.codes = dict(zip(pick(self.codes, kept), range(kept.sum()), strict=True))
         self.ids = self.ids[np.repeat(kept, sizes)]
         self.ends = np.concatenate(([0], np.cumsum(sizes[kept])))
-        self.uses = np.zeros(len(self.codes), np.int64)
+        self.uses = np.zeros(len(self.codes), np.int32)
 
     def learn(self, words: list[str]) -> None:
-        """Keep the ids of new words. Those of known letters, which one mark may follow, go
-        straight to the model, each stem once; the others pass the whole tokenizer."""
-        tokenize, spelling, marks = self.tokenizer.model.tokenize, self.spelling, self.marks
-        stems: dict[str, list[int]] = {}
-        found: list[list[int]] = []
-        others = []
-        for n, match in enumerate(map(self.plain, words)):
-            if match is None or (mark := marks.get(match[2])) is None:
-                others.append(n)
-                found.append([])
-                continue
-            stem = match[1].translate(spelling)
-            if (ids := stems.get(stem)) is None:
-                ids = stems[stem] = [token.id for token in tokenize(stem)]
-            found.append(ids + mark if mark else ids)
-        encoded = self.tokenizer.encode([words[n] for n in others], is_pretokenized=True, add_special_tokens=False)
-        ends = np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(others)))
-        ids = encoded.ids
-        for n, start, end in zip(others, [0, *ends], ends, strict=False):
-            found[n] = ids[start:end]
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words)), strict=True))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32)))
+        """Keep the ids of new words. Those of known letters go straight to the model; the
+        others pass the whole tokenizer."""
+        plain = np.fromiter((match is not None for match in map(self.plain, words)), bool, len(words))
+        stems, others = list(pick(words, plain)), list(pick(words, ~plain))
+        tokenize, spelling = self.tokenizer.model.tokenize, self.spelling
+        found = [[token.id for token in tokenize(stem.translate(spelling))] for stem in stems]
+        encoded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        sizes = *map(len, found), *np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(others))
+        self.codes.update(zip(stems + others, range(len(self.codes), len(self.codes) + len(words)), strict=True))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain(chain.from_iterable(found), encoded.ids), np.int32)))
+        self.uses = np.concatenate((self.uses, np.zeros(len(words), np.int32)))
+
+    def words(self, texts: pa.Array) -> pa.Array:
+        """The words of each text. Marks are parted from the letters before them, and capitals
+        become small where the tokenizer ignores case, so that fewer words are distinct."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        _, places, data = texts.buffers()
+        places = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        whole = data[places[0] : places[-1]].to_pybytes().replace(b"\n", b" ")
+        places = places - places[0]
+        found = np.frombuffer(whole, np.uint8)
+        if self.caseless:
+            small = np.frombuffer(whole.lower(), np.uint8).copy()
+            # An accent may follow as a character of its own; such letters stay as they are.
+            before = np.maximum(np.flatnonzero(found > 127) - 1, 0)
+            small[before] = found[before]
+            found = small
+        cuts = np.flatnonzero(np.frombuffer(whole.translate(self.marks), bool))
+        cuts = cuts[cuts > 1]
+        cuts = cuts[LETTER_ENDS[found[cuts - 1] + 256 * (found[cuts - 2] == 0xC3)]]
+        for start, end in map(re.Match.span, self.control(whole.lower())):
+            found = found if found.flags.writeable else found.copy()
+            found[start:end] = np.frombuffer(whole[start:end], np.uint8)
+            cuts = cuts[(cuts <= start) | (cuts >= end)]
+        places += np.searchsorted(cuts, places)
+        apart = pa.py_buffer(np.insert(found, cuts, 32))
+        return pc.split_pattern(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(places), apart), " ")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text ends in them, its end id included."""
@@ -131,16 +153,15 @@ class WordEncoder:
             self.forget()
             if len(self.codes) > CACHED_WORDS // 2:
                 self.clear()
-        lists = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        lists = self.words(texts)
         found = lists.flatten().dictionary_encode()
-        words = found.dictionary.to_pylist()
+        words = found.dictionary.to_numpy(zero_copy_only=False)
         codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
         if len(unknown := np.flatnonzero(codes < 0)):
-            codes[unknown] = np.arange(len(self.codes), len(self.codes) + len(unknown))
-            self.learn([words[k] for k in unknown])
-            self.uses = np.concatenate((self.uses, np.zeros(len(unknown), np.int64)))
+            self.learn(words[unknown].tolist())
+            codes[unknown] = np.fromiter(map(self.codes.get, words[unknown]), np.int64, len(unknown))
         places = found.indices.to_numpy()
-        self.uses[codes] += np.bincount(places, minlength=len(words))
+        self.uses[codes] += np.bincount(places, minlength=len(words)).astype(np.int32)
         text_ends = np.cumsum(pc.list_value_length(lists).to_numpy())
         codes = np.insert(codes[places], text_ends, self.codes[self.END])
         sizes = self.ends[codes + 1] - self.ends[codes]
