@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -63,6 +64,16 @@ def test_words_share_their_letters():
     assert {w for w in encoder.codes if w and w.isascii() and w.isalpha()} == {"word"}
 
 
+def test_blocks_compress_in_little_memory():
+    ids = (np.random.default_rng(1).zipf(1.3, 1 << 18) % 40_000).astype(np.int32)
+    tracemalloc.start()
+    try:
+        token_store.compress(ids, np.array([len(ids)]), 50_000)
+        assert tracemalloc.get_traced_memory()[1] < 52 * len(ids)
+    finally:
+        tracemalloc.stop()
+
+
 def test_rule_ledger(docs):
     shout = "WHAT! NOW! " * 20
     ledger = rule_ledger.rule_ledger(docs(None, prose(1, 100), prose(2, 10) + " " + prose(2, 10), shout)).orderBy("doc_id")

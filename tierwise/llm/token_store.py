@@ -38,6 +38,8 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 20
 MIN_PAIRS = 8
+#: How many texts are encoded at a time.
+TEXTS = 256
 CACHED_WORDS = 400_000
 #: Letters of most words in Latin script, and the marks that may follow them.
 LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (170, 181, 186))
@@ -177,17 +179,17 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
 
     A pair that is rare stays so until one of its symbols is replaced, so a round looks
     only at the places that are still ``open``."""
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
     open_ = ~last
     sizes = np.ones(first_rule, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
     while len(at := np.flatnonzero(open_)):
-        pairs = symbols[at] << 32 | symbols[at + 1]
-        ordered = np.sort(pairs)
-        edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
-        frequent = ordered[edges[:-1]][np.diff(edges) >= MIN_PAIRS]
+        pairs = symbols[at].astype(np.int64)
+        pairs <<= 32
+        pairs |= symbols[at + 1]
+        frequent = repeated(pairs)
         if not len(frequent):
             break
         rule, rare = lookup(frequent, pairs)
@@ -215,12 +217,27 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     return symbols, np.flatnonzero(last) + 1, np.concatenate(rules), sizes[first_rule:]
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """The values that occur ``MIN_PAIRS`` times or more, in order."""
+    ordered = np.sort(values)
+    edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
+    return ordered[edges[:-1]][np.diff(edges) >= MIN_PAIRS]
+
+
 def lookup(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position in ``table`` of each value, -1 where not found, and which values are
     surely absent. Of table entries that share a hash slot only one is found; a later
     round replaces the others."""
     bits = max(10, int(len(table) * 4).bit_length())
-    slot = lambda x: ((x * 0x9E3779B97F4A7C1 + (x >> 32) * 0x61C8864680B583EB) >> (63 - bits)) & ((1 << bits) - 1)
+
+    def slot(x: np.ndarray) -> np.ndarray:
+        mixed = x >> 32
+        mixed *= 0x61C8864680B583EB
+        mixed += x * 0x9E3779B97F4A7C1
+        mixed >>= 63 - bits
+        mixed &= (1 << bits) - 1
+        return mixed
+
     places = np.full(1 << bits, -1, np.int32)
     places[slot(table)] = np.arange(len(table), dtype=np.int32)
     found = places[slot(values)]
@@ -286,11 +303,14 @@ def write_token_store(
         def packed() -> pa.RecordBatch:
             before = np.cumsum([0] + [len(ids) for ids, _ in parts])
             ends = np.concatenate([e + b for (_, e), b in zip(parts, before, strict=False)])
-            return block_row(shard, block, keys, np.concatenate([ids for ids, _ in parts]), ends, first_rule)
+            row = block_row(shard, block, keys, np.concatenate([ids for ids, _ in parts]), ends, first_rule)
+            # The worker outlives the task; what Arrow no longer needs goes back to the machine.
+            pa.default_memory_pool().release_unused()
+            return row
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
                 keys += some.column(0).to_pylist()
                 parts.append(encoder.encode(some.column(1)))
                 if sum(len(ids) for ids, _ in parts) >= BLOCK_IDS:
@@ -301,7 +321,14 @@ def write_token_store(
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
     ordered = rows.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie").select("key", "text")
-    ordered.mapInArrow(blocks, BLOCK_DDL).write.option("compression", "zstd").parquet(path)
+    # Workers get as many texts at a time as they encode at a time, not a whole partition.
+    conf, setting = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(setting)
+    conf.set(setting, TEXTS)
+    try:
+        ordered.mapInArrow(blocks, BLOCK_DDL).write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(setting, before)
 
 
 def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
