@@ -346,6 +346,12 @@ def test_toxicity_from_tables(spark, docs):
     assert toxicity.fit_toxicity(rows, labels.where("false")).bias < 0
 
 
+def test_only_labelled_texts_move(spark, docs):
+    rows = docs(*(f"text {n}" for n in range(4000))).selectExpr("doc_id id", "lang", "text")
+    found = {r.id for r in toxicity.words_of_labelled(rows, spark.range(0, 4000, 10).withColumnRenamed("id", "k")).collect()}
+    assert found >= set(range(0, 4000, 10)) and len(found) < 800
+
+
 def test_toxicity_learns_from_long_texts(spark):
     """Made-up texts of 44,000 bytes, which differ in one word."""
     rows = spark.range(240).selectExpr(

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from tierwise.llm.common import stored, text_bytes
 from tierwise.llm.decontamination import NORMAL
@@ -40,6 +40,9 @@ MIN_POSITIVES = 20
 #: Tasks report their models in units of 2**-32, as whole numbers: their sum does not
 #: depend on the order of the tasks.
 UNIT = 2.0**32
+#: Bits per labelled key, and at most, of the sketch that tells which texts may have a label.
+KEY_BITS = 16
+MOST_BITS = 1 << 28
 #: Calibration counts texts by raw score, in steps of 1 / STEPS.
 STEPS = 256
 
@@ -222,12 +225,38 @@ def calibrate(
             model.thresholds[lang] = float(scores[order][f1.argmax()])
 
 
-@F.arrow_udf(BinaryType())
 def packed_words(texts: pa.Array) -> pa.Array:
     """The bucket numbers of each text's words, two bytes each."""
     return pa.array([buckets(t)[: 1 - WIDTHS[-1]].astype("<u2").tobytes() for t in text_bytes(texts)], pa.binary())
 
 
+def key_sketch(keys: DataFrame) -> np.ndarray:
+    """A bit for every hash in column ``h``, modulo the number of bits."""
+    size = min(MOST_BITS, 1 << max(15, (KEY_BITS * keys.count()).bit_length()))
+    bit = F.pmod("h", F.lit(size)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    sketch = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        sketch[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return sketch.ravel()
+
+
+def words_of_labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The words of all texts whose key ``id`` is among the keys ``k`` of ``known``, and of
+    the few others that share a bit with one. So only these need to move for a join."""
+    shared = rows.sparkSession.sparkContext.broadcast(key_sketch(known.select(F.xxhash64("k").alias("h"))))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("h").to_numpy() & (8 * len(shared.value) - 1)
+            some = batch.filter(pa.array((shared.value[place >> 3] >> (place & 7) & 1).astype(bool)))
+            columns = [some.column("id"), some.column("lang"), packed_words(some.column("text"))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "lang", "words"])
+
+    kinds = StructType([*rows.select("id", "lang").schema, StructField("words", BinaryType())])
+    return rows.select("id", "lang", "text", F.xxhash64("id").alias("h")).mapInArrow(packed, kinds)
+
+
 def unpacked(words: pa.Array) -> Iterator[np.ndarray]:
     for text in words:
         ids = np.frombuffer(text.as_buffer(), "<u2").reshape(-1, 2)
@@ -286,11 +315,13 @@ def fit_toxicity(
     one label present, or no rows, every score is the share of toxic rows, smoothed.
 
     ``labels`` gives (key, label) alone. The words become bucket numbers, two for each."""
-    known = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).where("k is not null and y is not null")
-    rows = docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    rows = rows.join(known, F.col("id") == F.col("k")).select(F.xxhash64("id").alias("h"), "y", "lang", packed_words("text").alias("words"))
-    # Dealt by hash, so that every task learns from a fair mix.
-    rows = stored(rows.repartition("h").sortWithinPartitions("h", "y", F.xxhash64("words")), "labelled-words")
+    kind = docs.select(key).union(labels.select(key)).schema[0].dataType
+    known = labels.select(F.col(key).cast(kind).alias("k"), F.col(label).cast("int").alias("y")).where("k is not null and y is not null")
+    rows = docs.select(F.col(key).cast(kind).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("id is not null and text is not null")
+    # Dealt by key, so that every task learns from a fair mix. The join needs no other order.
+    rows = words_of_labelled(rows, known).repartition("id").join(known, F.col("id") == F.col("k"))
+    rows = rows.select(F.xxhash64("id").alias("h"), "y", "lang", "words").sortWithinPartitions("h", "y", F.xxhash64("words"))
+    rows = stored(rows, "labelled-words")
     held = F.pmod("h", F.lit(4)) == 3
     totals = np.zeros((2, 2), np.int64)
     for row in rows.groupBy(held.cast("int").alias("held"), "y").count().collect():
@@ -305,6 +336,8 @@ def fit_toxicity(
     learned, kept = rows, rows
     if totals[:, 1].min() >= MIN_POSITIVES:
         learned, kept, totals = rows.where(~held), rows.where(held), totals[:1]
+    # As many copies of the model as there are cores: what they report does not grow with the texts.
+    learned = learned.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     trainer = Trainer(new_model(count_buckets(learned), totals.sum(0), np.random.default_rng(3)))
     for n in range(EPOCHS):
         train_pass(learned, trainer, n)
