@@ -1,5 +1,6 @@
 """The training-text operators on small made-up rows, against plain versions."""
 
+import gc
 import os
 import random
 import re
@@ -74,6 +75,19 @@ def test_blocks_compress_in_little_memory():
         tracemalloc.stop()
 
 
+def test_waiting_workers_keep_no_words(spark, docs):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_token_store(docs(*(prose(n, 60) for n in range(40))), work_folder(spark, "tokens"), tokenizer, 2)
+
+    def kept(batches):
+        for _ in batches:
+            sizes = [len(x.codes) for x in gc.get_objects() if type(x) is token_store.WordEncoder]
+            yield pa.RecordBatch.from_pydict({"words": pa.array(sizes, pa.int64())})
+
+    rows = spark.range(0, 32, 1, 32).mapInArrow(kept, "words long").collect()
+    assert {row.words for row in rows} == {1}
+
+
 def test_rule_ledger(docs):
     shout = "WHAT! NOW! " * 20
     ledger = rule_ledger.rule_ledger(docs(None, prose(1, 100), prose(2, 10) + " " + prose(2, 10), shout)).orderBy("doc_id")

@@ -40,6 +40,8 @@ BLOCK_IDS = 1 << 20
 MIN_PAIRS = 8
 #: How many texts are encoded at a time.
 TEXTS = 256
+#: How many pairs are looked up at a time.
+LOOKUPS = 1 << 16
 CACHED_WORDS = 400_000
 #: Letters of most words in Latin script, and the marks that may follow them.
 LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (170, 181, 186))
@@ -220,8 +222,8 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
 def repeated(values: np.ndarray) -> np.ndarray:
     """The values that occur ``MIN_PAIRS`` times or more, in order."""
     ordered = np.sort(values)
-    edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
-    return ordered[edges[:-1]][np.diff(edges) >= MIN_PAIRS]
+    found = ordered[MIN_PAIRS - 1 :][ordered[MIN_PAIRS - 1 :] == ordered[: 1 - MIN_PAIRS]]
+    return found[np.concatenate(([True], found[1:] != found[:-1]))[: len(found)]]
 
 
 def lookup(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,8 +242,14 @@ def lookup(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     places = np.full(1 << bits, -1, np.int32)
     places[slot(table)] = np.arange(len(table), dtype=np.int32)
-    found = places[slot(values)]
-    return np.where(table[found] == values, found, -1), found < 0
+    found = np.empty(len(values), np.int32)
+    absent = np.empty(len(values), bool)
+    for at in range(0, len(values), LOOKUPS):
+        some = slice(at, at + LOOKUPS)
+        place = places[slot(values[some])]
+        absent[some] = place < 0
+        found[some] = np.where(table[place] == values[some], place, -1)
+    return found, absent
 
 
 def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray, rule_sizes: np.ndarray) -> np.ndarray:
@@ -263,10 +271,16 @@ def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray, rule_sizes:
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str, end_id: int) -> WordEncoder:
-    """The encoder of this Python worker; it keeps its words from task to task."""
+    """The encoder of this Python worker, which stays for later tasks."""
     return WordEncoder(Tokenizer.from_str(definition), end_id)
 
 
+def free_memory() -> None:
+    """Give memory that is no longer used back to the machine: a worker outlives its task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def block_row(shard: int, block: int, keys: list[int | None], ids: np.ndarray, ends: np.ndarray, first_rule: int) -> pa.RecordBatch:
     symbols, symbol_ends, rules, sizes = compress(ids, ends, first_rule)
     arrays = (
@@ -304,8 +318,7 @@ def write_token_store(
             before = np.cumsum([0] + [len(ids) for ids, _ in parts])
             ends = np.concatenate([e + b for (_, e), b in zip(parts, before, strict=False)])
             row = block_row(shard, block, keys, np.concatenate([ids for ids, _ in parts]), ends, first_rule)
-            # The worker outlives the task; what Arrow no longer needs goes back to the machine.
-            pa.default_memory_pool().release_unused()
+            free_memory()
             return row
 
         for batch in batches:
@@ -318,6 +331,10 @@ def write_token_store(
                     keys, parts, block = [], [], block + 1
         if keys:
             yield packed()
+        # An executor may hold more workers than it runs tasks, so none keeps its words while it waits.
+        keys, parts = [], []
+        encoder.clear()
+        free_memory()
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
     ordered = rows.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie").select("key", "text")
@@ -342,6 +359,7 @@ def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> D
         for batch in batches:
             for row in range(batch.num_rows):
                 yield decoded(batch.slice(row, 1).to_pylist()[0], with_ids)
+        free_memory()
 
     shards = store.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
