@@ -65,6 +65,28 @@ def test_words_share_their_letters():
     assert {w for w in encoder.codes if w and w.isascii() and w.isalpha()} == {"word"}
 
 
+def test_the_next_task_knows_frequent_words():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = token_store.WordEncoder(tokenizer, 2)
+    encoder.take_out()
+    encoder.encode(pa.array(["ñandú quaggas 12 ñandú quaggas 12 once"]))
+    encoder.put_away()
+    assert len(encoder.codes) == 1
+    encoder.take_out()
+    assert set(encoder.codes) == {None, "ñandú", "quaggas", "12"}
+    ids, _ = encoder.encode(pa.array(["12 new quaggas, once ñandú"]))
+    assert ids.tolist() == [*tokenizer.encode("12 new quaggas, once ñandú", add_special_tokens=False).ids, 2]
+
+
+@pytest.mark.parametrize("largest", [40, 2**31 - 1])
+def test_frequent_pairs_are_found_in_order(largest):
+    symbols = np.random.default_rng(2).integers(largest - 9, largest, 1000, np.int32, endpoint=True)
+    every = [*zip(symbols[:-1].tolist(), symbols[1:].tolist(), strict=True)]
+    at, pair, pairs = token_store.frequent_pairs(symbols, np.arange(999))
+    assert at.tolist() == [n for n, p in enumerate(every) if every.count(p) >= token_store.MIN_PAIRS]
+    assert [tuple(p) for p in pairs[pair].tolist()] == [every[n] for n in at]
+
+
 def test_blocks_compress_in_little_memory():
     ids = (np.random.default_rng(1).zipf(1.3, 1 << 18) % 40_000).astype(np.int32)
     tracemalloc.start()

@@ -20,13 +20,16 @@ little-endian arrays:
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
+import tempfile
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
 from itertools import compress as pick
+from itertools import repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +39,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-BLOCK_IDS = 1 << 20
+#: Bytes of text in a block, which is encoded at a time.
+BLOCK_BYTES = 3 << 20
 MIN_PAIRS = 8
-#: How many texts are encoded at a time.
+#: How many texts a worker gets at a time.
 TEXTS = 256
-#: How many pairs are looked up at a time.
-LOOKUPS = 1 << 16
 CACHED_WORDS = 400_000
+TOKEN_ID = attrgetter("id")
 #: Letters of most words in Latin script, and the marks that may follow them.
 LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (170, 181, 186))
 MARKS = string.punctuation
@@ -87,6 +90,7 @@ class WordEncoder:
         # Control tokens are found letter by letter in the text itself.
         control = [re.escape(token.content.encode().lower()) for token in tokenizer.get_added_tokens_decoder().values()]
         self.control = re.compile(b"|".join(control) or b"(?!)").finditer
+        self.file = tempfile.TemporaryFile()
         self.clear()
 
     def pieces(self, text: str) -> list[str]:
@@ -102,28 +106,53 @@ class WordEncoder:
         self.uses = np.zeros(1, np.int32)
 
     def forget(self) -> None:
-        """Drop the words that were seen only once since they were learned."""
+        """Drop the words that were seen only once. Uses count half from now on, so that a
+        word that is no longer seen goes later."""
         kept = self.uses > 1
         kept[0] = True
         sizes = np.diff(self.ends)
         self.codes = dict(zip(pick(self.codes, kept), range(kept.sum()), strict=True))
         self.ids = self.ids[np.repeat(kept, sizes)]
         self.ends = np.concatenate(([0], np.cumsum(sizes[kept])))
-        self.uses = np.zeros(len(self.codes), np.int32)
+        self.uses = self.uses[kept] // 2
+
+    def put_away(self) -> None:
+        """Move the words seen more than once from memory to a file, which the system
+        removes when this process ends."""
+        self.forget()
+        self.file.seek(0)
+        pickle.dump((list(self.codes), self.ids, self.ends, self.uses), self.file, pickle.HIGHEST_PROTOCOL)
+        self.file.truncate()
+        self.file.flush()
+        self.clear()
 
-    def learn(self, words: list[str]) -> None:
-        """Keep the ids of new words. Those of known letters go straight to the model; the
-        others pass the whole tokenizer."""
-        plain = np.fromiter((match is not None for match in map(self.plain, words)), bool, len(words))
+    def take_out(self) -> None:
+        """Know again the words that were put away, if any."""
+        self.file.seek(0)
+        if self.file.read(1):
+            self.file.seek(0)
+            words, self.ids, self.ends, self.uses = pickle.load(self.file)
+            self.codes = dict(zip(words, range(len(words)), strict=True))
+
+    def learn(self, words: np.ndarray) -> np.ndarray:
+        """Keep the ids of new words and return the words' codes. Those of known letters go
+        straight to the model; the others pass the whole tokenizer."""
+        plain = np.fromiter(map(self.plain, words), bool, len(words))
+        codes = len(self.codes) + np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
         stems, others = list(pick(words, plain)), list(pick(words, ~plain))
         tokenize, spelling = self.tokenizer.model.tokenize, self.spelling
-        found = [[token.id for token in tokenize(stem.translate(spelling))] for stem in stems]
+        ids, ends = [], []
+        for stem in stems:
+            ids += map(TOKEN_ID, tokenize(stem.translate(spelling)))
+            ends.append(len(ids))
         encoded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
-        sizes = *map(len, found), *np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(others))
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(others))
+        ends = np.concatenate((np.array(ends, np.int64), len(ids) + np.cumsum(sizes)))
         self.codes.update(zip(stems + others, range(len(self.codes), len(self.codes) + len(words)), strict=True))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain(chain.from_iterable(found), encoded.ids), np.int32)))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + ends))
+        self.ids = np.concatenate((self.ids, np.array(ids + encoded.ids, np.int32)))
         self.uses = np.concatenate((self.uses, np.zeros(len(words), np.int32)))
+        return codes
 
     def words(self, texts: pa.Array) -> pa.Array:
         """The words of each text. Marks are parted from the letters before them, and capitals
@@ -154,16 +183,14 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text ends in them, its end id included."""
         if len(self.codes) > CACHED_WORDS:
-            self.forget()
-            if len(self.codes) > CACHED_WORDS // 2:
-                self.clear()
+            while len(self.codes) > CACHED_WORDS // 2:
+                self.forget()
         lists = self.words(texts)
         found = lists.flatten().dictionary_encode()
         words = found.dictionary.to_numpy(zero_copy_only=False)
         codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
         if len(unknown := np.flatnonzero(codes < 0)):
-            self.learn(words[unknown].tolist())
-            codes[unknown] = np.fromiter(map(self.codes.get, words[unknown]), np.int64, len(unknown))
+            codes[unknown] = self.learn(words[unknown])
         places = found.indices.to_numpy()
         self.uses[codes] += np.bincount(places, minlength=len(words)).astype(np.int32)
         text_ends = np.cumsum(pc.list_value_length(lists).to_numpy())
@@ -181,75 +208,65 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
 
     A pair that is rare stays so until one of its symbols is replaced, so a round looks
     only at the places that are still ``open``."""
-    symbols = ids.astype(np.int32)
-    last = np.zeros(len(ids), bool)
-    last[ends - 1] = True
-    open_ = ~last
+    symbols, ends = ids.astype(np.int32), ends.copy()
+    open_ = np.ones(len(ids), bool)
     sizes = np.ones(first_rule, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
-    while len(at := np.flatnonzero(open_)):
-        pairs = symbols[at].astype(np.int64)
-        pairs <<= 32
-        pairs |= symbols[at + 1]
-        frequent = repeated(pairs)
-        if not len(frequent):
-            break
-        rule, rare = lookup(frequent, pairs)
-        open_[at[rare]] = False
-        at, rule = at[rule >= 0], rule[rule >= 0]
+    while True:
+        open_[ends - 1] = False
+        at, rule, pairs = frequent_pairs(symbols, np.flatnonzero(open_))
         # Of pairs that overlap in a row, every second one.
         steps = np.arange(len(at))
         heads = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, steps, 0))
-        free = (steps - heads) % 2 == 0
-        at, rule = at[free], rule[free]
-        used = np.bincount(rule, minlength=len(frequent)) >= MIN_PAIRS // 2
+        free = np.flatnonzero((steps - heads) & 1 == 0)
+        used = np.bincount(rule[free], minlength=len(pairs)) >= MIN_PAIRS // 2
         if not used.any():
             break
-        at, rule = at[used[rule]], rule[used[rule]]
-        new = np.stack((frequent[used] >> 32, frequent[used] & 0xFFFFFFFF), 1)
-        symbols[at] = (len(sizes) + np.cumsum(used) - 1)[rule]
-        last[at] |= last[at + 1]
-        open_[at] = open_[np.maximum(at - 1, 0)] = True
+        free = free[used[rule[free]]]
+        left = at[free]
+        symbols[left] = (len(sizes) + np.cumsum(used) - 1)[rule[free]]
+        open_[:] = False
+        open_[at] = open_[np.maximum(left - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        symbols, last, open_ = symbols[keep], last[keep], open_[keep]
-        open_ &= ~last
-        rules.append(new)
-        sizes = np.concatenate((sizes, sizes[new].sum(1)))
-    return symbols, np.flatnonzero(last) + 1, np.concatenate(rules), sizes[first_rule:]
-
-
-def repeated(values: np.ndarray) -> np.ndarray:
-    """The values that occur ``MIN_PAIRS`` times or more, in order."""
-    ordered = np.sort(values)
-    found = ordered[MIN_PAIRS - 1 :][ordered[MIN_PAIRS - 1 :] == ordered[: 1 - MIN_PAIRS]]
-    return found[np.concatenate(([True], found[1:] != found[:-1]))[: len(found)]]
-
-
-def lookup(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Position in ``table`` of each value, -1 where not found, and which values are
-    surely absent. Of table entries that share a hash slot only one is found; a later
-    round replaces the others."""
-    bits = max(10, int(len(table) * 4).bit_length())
-
-    def slot(x: np.ndarray) -> np.ndarray:
-        mixed = x >> 32
-        mixed *= 0x61C8864680B583EB
-        mixed += x * 0x9E3779B97F4A7C1
-        mixed >>= 63 - bits
-        mixed &= (1 << bits) - 1
-        return mixed
-
-    places = np.full(1 << bits, -1, np.int32)
-    places[slot(table)] = np.arange(len(table), dtype=np.int32)
-    found = np.empty(len(values), np.int32)
-    absent = np.empty(len(values), bool)
-    for at in range(0, len(values), LOOKUPS):
-        some = slice(at, at + LOOKUPS)
-        place = places[slot(values[some])]
-        absent[some] = place < 0
-        found[some] = np.where(table[place] == values[some], place, -1)
-    return found, absent
+        keep[left + 1] = False
+        keep = np.flatnonzero(keep)
+        symbols, open_ = symbols[keep], open_[keep]
+        ends -= np.searchsorted(left + 1, ends)
+        rules.append(pairs[used])
+        sizes = np.concatenate((sizes, sizes[pairs[used]].sum(1)))
+    return symbols, ends, np.concatenate(rules), sizes[first_rule:]
+
+
+def frequent_pairs(symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the places ``at``, in order, those where a pair begins that occurs ``MIN_PAIRS``
+    times or more at them; the number of each one's pair; and these pairs."""
+    wide, place = int(symbols.max(initial=0)).bit_length(), len(symbols).bit_length()
+    pairs = symbols[at].astype(np.int64)
+    pairs <<= wide
+    pairs |= symbols[at + 1]
+    if 2 * wide + place < 64:
+        # Pair and place fit into one number, which sorts faster than an index.
+        pairs <<= place
+        pairs |= at
+        pairs.sort()
+        at = pairs & ((1 << place) - 1)
+        pairs >>= place
+    else:
+        order = np.argsort(pairs)
+        at, pairs = at[order], pairs[order]
+    # Whether a pair is the same as the one MIN_PAIRS - 1 further on: true in a row from its first place.
+    same = np.zeros(max(len(pairs) - MIN_PAIRS + 1, 0) + 2, bool)
+    same[1:-1] = pairs[MIN_PAIRS - 1 :] == pairs[: len(same) - 2]
+    starts = np.flatnonzero(same[1:] & ~same[:-1])
+    counts = np.flatnonzero(same[:-1] & ~same[1:]) - starts + MIN_PAIRS - 1
+    found = np.repeat(starts - np.cumsum(counts) + counts, counts)
+    found += np.arange(len(found))
+    pairs = pairs[starts]
+    ordered = at[found]
+    ordered <<= 32
+    ordered |= np.repeat(np.arange(len(starts)), counts)
+    ordered.sort()
+    return ordered >> 32, ordered & 0xFFFFFFFF, np.stack((pairs >> wide, pairs & ((1 << wide) - 1)), 1)
 
 
 def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray, rule_sizes: np.ndarray) -> np.ndarray:
@@ -312,33 +329,32 @@ def write_token_store(
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, block = word_encoder(shared.value, end_id), TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        texts: list[pa.Array] = []
+        held = 0
+        encoder.take_out()
 
         def packed() -> pa.RecordBatch:
-            before = np.cumsum([0] + [len(ids) for ids, _ in parts])
-            ends = np.concatenate([e + b for (_, e), b in zip(parts, before, strict=False)])
-            row = block_row(shard, block, keys, np.concatenate([ids for ids, _ in parts]), ends, first_rule)
+            row = block_row(shard, block, keys, *encoder.encode(pa.concat_arrays(texts)), first_rule)
             free_memory()
             return row
 
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                some = batch.slice(at, TEXTS)
-                keys += some.column(0).to_pylist()
-                parts.append(encoder.encode(some.column(1)))
-                if sum(len(ids) for ids, _ in parts) >= BLOCK_IDS:
-                    yield packed()
-                    keys, parts, block = [], [], block + 1
+            keys += batch.column(0).to_pylist()
+            texts.append(batch.column(1).cast(pa.large_string()))
+            held += texts[-1].nbytes
+            if held >= BLOCK_BYTES:
+                yield packed()
+                keys, texts, held, block = [], [], 0, block + 1
         if keys:
             yield packed()
-        # An executor may hold more workers than it runs tasks, so none keeps its words while it waits.
-        keys, parts = [], []
-        encoder.clear()
+        # An executor may hold more workers than it runs tasks, so none keeps its words in memory while it waits.
+        keys, texts = [], []
+        encoder.put_away()
         free_memory()
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
     ordered = rows.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie").select("key", "text")
-    # Workers get as many texts at a time as they encode at a time, not a whole partition.
+    # Workers get few texts at a time, not a whole partition.
     conf, setting = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = conf.get(setting)
     conf.set(setting, TEXTS)
